@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwork.functions import ColumnOrName, as_column
 
+_EPOCH = date(1970, 1, 1)
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -26,6 +27,16 @@ def hour_of(time: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
+def as_instant(time: ColumnOrName) -> Column:
+    """A time without a zone read as UTC, for watermarks, which accept no other kind."""
+    return F.concat(as_column(time).cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def as_wall_time(instant: ColumnOrName) -> Column:
+    """The inverse of ``as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+
+
 def year_month(day: ColumnOrName) -> Column:
     """The month of a date or time, written ``yyyy-MM``."""
     return F.substring_index(day_of(day).cast("string"), "-", 2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwork.functions import ColumnOrName, as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_XML_PROLOG = r"\A﻿?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
+_XML_PROLOG = r"\A\uFEFF?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
 
 

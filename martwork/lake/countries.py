@@ -132,9 +132,11 @@ def country_gdp_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = sent_by(read_table(spark, data_dir, "landed_files"), COUNTRIES_API)
     from_api = distinct_countries(responses).withColumn("in_api", F.lit(True))
     from_gdp = read_table(spark, data_dir, "country_gdp").withColumn("in_gdp", F.lit(True))
-    found_in = (
-        F.when(F.isnull("in_gdp"), "api_only").when(F.isnull("in_api"), "gdp_only").otherwise("both")
-    )
+    source = F.when(F.isnull("in_gdp"), "api_only").when(F.isnull("in_api"), "gdp_only")
     return from_api.join(from_gdp, "country_name", "full").select(
-        "country_name", found_in.alias("found_in"), "population", "gdp_usd_billion", "gdp_growth_pct"
+        "country_name",
+        source.otherwise("both").alias("found_in"),
+        "population",
+        "gdp_usd_billion",
+        "gdp_growth_pct",
     )

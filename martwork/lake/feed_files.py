@@ -8,16 +8,16 @@ from martwork.sources.files import child, scratch_folder
 from martwork.sources.layout import DatedTable, compact
 from martwork.sources.tables import SCHEMAS, read_table
 
+DAILY_FOLDER = "order_feed_by_day"
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def land_order_feed(order_feed: DataFrame, root: str) -> str:
-    """Store the feed with a folder for each day's deliveries, and return its path."""
-    schema = f"{SCHEMAS['order_feed']}, fetch_date date"
-    path = child(root, "order_feed_by_day")
+def land_order_feed(order_feed: DataFrame, root: str) -> DataFrame:
+    """Replace the copy of the feed that has a folder for each day's deliveries, and return it."""
+    schema, path = f"{SCHEMAS['order_feed']}, fetch_date date", child(root, DAILY_FOLDER)
     table = DatedTable(order_feed.sparkSession, path, schema, "fetch_date", day_folders=True)
     table.replace(order_feed.withColumn("fetch_date", day_of("fetched_at")))
-    return path
+    return table.read()
 
 
 def compact_order_feed(
@@ -43,5 +43,5 @@ def compact_order_feed(
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the contents of the compacted feed and its files before and after."""
     root = scratch_folder(spark, "feed-files")
-    by_day = land_order_feed(read_table(spark, data_dir, "order_feed"), root)
-    return compact_order_feed(spark, by_day, child(root, "order_feed_by_month"))
+    land_order_feed(read_table(spark, data_dir, "order_feed"), root)
+    return compact_order_feed(spark, child(root, DAILY_FOLDER), child(root, "order_feed_by_month"))

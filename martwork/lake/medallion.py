@@ -29,6 +29,11 @@ def load_medallion(shop_orders: DataFrame, root: str) -> DataFrame:
     return gold
 
 
+def inspect_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The rows, files and size of each dataset in a lake's bronze, silver and gold layers."""
+    return Lake(spark, root).inventory()
+
+
 def lake_medallion_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold summary of completed orders per product."""
     return load_medallion(read_table(spark, data_dir, "shop_orders"), scratch_folder(spark, "lake"))
@@ -38,4 +43,4 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and size of each dataset in a freshly loaded lake, found from its root alone."""
     root = scratch_folder(spark, "lake")
     load_medallion(read_table(spark, data_dir, "shop_orders"), root)
-    return Lake(spark, root).inventory()
+    return inspect_lake(spark, root)

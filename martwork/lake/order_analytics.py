@@ -22,6 +22,7 @@ from martwork.sources.lake import Lake
 from martwork.sources.tables import read_table
 
 ORDERS_TABLE = "martwork_shop_orders"
+ANALYTICS_TABLE = "martwork_analytics_orders"
 
 # The trend of an order that is neither above nor below the one before it.
 NO_TREND = "FIRST ORDER"
@@ -86,7 +87,7 @@ def customer_order_features(orders: DataFrame) -> DataFrame:
 
 
 def load_order_analytics(
-    shop_orders: DataFrame, root: str, table_name: str = ORDERS_TABLE
+    shop_orders: DataFrame, root: str, table_name: str = ANALYTICS_TABLE
 ) -> DataFrame:
     """Load the orders table, publish three lake layers from it and return the silver features.
 

@@ -8,7 +8,7 @@ from martwork.operators.dedup import first_per_key
 from martwork.operators.profiling import column_profile
 from martwork.operators.quality import failures_per_rule, flag_repeats, outside, split_by_rules
 from martwork.operators.shaping import stack
-from martwork.session import cached, run_together
+from martwork.session import run_together
 from martwork.sources.csv_files import write_csv
 from martwork.sources.files import child, scratch_folder, store
 from martwork.sources.tables import read_table
@@ -42,10 +42,13 @@ def screen_orders(shop_orders: DataFrame, output: str) -> DataFrame:
         "duplicate_order_id": F.col("is_repeat"),
         "negative_amount": outside("amount", low=0),
     }
-    with cached(flag_repeats(shop_orders, ["order_id"], "row_no", "is_repeat")) as flagged:
-        good, bad = (rows.drop("is_repeat") for rows in split_by_rules(flagged, rules))
-        store(good, child(output, "good"))
-        quarantine = store(bad, child(output, "quarantine"))
+    flagged = flag_repeats(shop_orders, ["order_id"], "row_no", "is_repeat")
+    good, bad = (rows.drop("is_repeat") for rows in split_by_rules(flagged, rules))
+    _, quarantine = run_together(
+        shop_orders.sparkSession,
+        lambda: store(good, child(output, "good")),
+        lambda: store(bad, child(output, "quarantine")),
+    )
     store(failures_per_rule(quarantine, list(rules)), child(output, "rule_counts"))
     return quarantine
 

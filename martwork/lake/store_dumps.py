@@ -17,18 +17,25 @@ from martwork.model.landing import (
 )
 from martwork.operators.joins import lookup_join
 from martwork.operators.quality import FAILED_RULES, split_by_rules
-from martwork.session import cached, run_together
+from martwork.session import run_together
 from martwork.sources.csv_files import land_dumps, parse_lines, read_lines
 from martwork.sources.files import child, scratch_folder, store
 from martwork.sources.tables import read_table
 
 _AGREED_HEADER = ",".join(STORE_COLUMNS)
-_WAREHOUSE_NAMES = {"customer": "customer_name", "product": "product_name", "status": "order_status"}
+_FINAL_NAMES = {"customer": "customer_name", "product": "product_name", "status": "order_status"}
 
 # The staging columns, with what each holds for a dump that lacks it.
 _STAGING_DEFAULTS = {**dict.fromkeys(STORE_COLUMNS), "is_deleted": "0"}
 
 
+def land_store_dumps(landed_files: DataFrame, raw: str) -> DataFrame:
+    """Write the stores' dumps as CSV files to ``<raw>/store_csv``; return the landed lines."""
+    folder = child(raw, STORE_CSV)
+    land_dumps(sent_by(landed_files, STORE_CSV), folder, content="payload", dump_id="file_id")
+    return read_lines(landed_files.sparkSession, folder).select("file", "line")
+
+
 def load_store_dumps(spark: SparkSession, raw: str, curated: str) -> DataFrame:
     """Load the CSV files below ``raw`` into ``<curated>/orders``, replacing it, and return it.
 
@@ -39,24 +46,24 @@ def load_store_dumps(spark: SparkSession, raw: str, curated: str) -> DataFrame:
     lines = read_lines(spark, raw)
     is_header = F.col("line") == _AGREED_HEADER
     headers = lines.groupBy("file").agg(
-        F.min_by("line", "place").alias("header"), F.count_if(is_header).alias("header_lines")
+        F.min_by("line", F.struct("block", "place")).alias("header"),
+        F.count_if(is_header).alias("header_lines"),
     )
     headers = headers.withColumn("is_set_aside", F.col("header") != _AGREED_HEADER)
     used_files = store(headers, child(curated, "files")).where(~F.col("is_set_aside"))
 
     records = lines.drop("place").where((F.col("line") != "") & ~is_header)
-    records = lookup_join(records, used_files, ["file"], "left_semi", spread_by="line")
+    records = lookup_join(records, used_files, ["file"], "left_semi", spread_by="block")
     typed = _typed_values(signed=False)
     rules = {"field_count": F.col("is_malformed")} | {f"bad_{n}": F.isnull(n) for n in typed}
-    with cached(parse_lines(records, STORE_COLUMNS).withColumns(typed)) as parsed:
-        good, bad = split_by_rules(parsed, rules)
-        orders = good.select(*STORE_COLUMNS).withColumnsRenamed(_WAREHOUSE_NAMES)
-        rejected = bad.select("file", "line", FAILED_RULES).union(_repeated_headers(used_files))
-        stored, _ = run_together(
-            spark,
-            lambda: store(orders, child(curated, "orders")),
-            lambda: store(rejected, child(curated, "rejected")),
-        )
+    good, bad = split_by_rules(parse_lines(records, STORE_COLUMNS).withColumns(typed), rules)
+    orders = good.select(*STORE_COLUMNS).withColumnsRenamed(_FINAL_NAMES)
+    rejected = bad.select("file", "line", FAILED_RULES).union(_repeated_headers(used_files))
+    stored, _ = run_together(
+        spark,
+        lambda: store(orders, child(curated, "orders")),
+        lambda: store(rejected, child(curated, "rejected")),
+    )
     return stored
 
 
@@ -75,9 +82,8 @@ def stage_drifted_dumps(landed_files: DataFrame, output: str) -> DataFrame:
 
 def csv_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed orders of the dumps with the agreed header, after landing them as files."""
-    dumps = sent_by(read_table(spark, data_dir, "landed_files"), STORE_CSV)
     folder = scratch_folder(spark, "store-dumps")
-    land_dumps(dumps, child(folder, "raw"), content="payload", dump_id="file_id")
+    land_store_dumps(read_table(spark, data_dir, "landed_files"), child(folder, "raw"))
     return load_store_dumps(spark, child(folder, "raw"), child(folder, "curated"))
 
 

@@ -4,12 +4,12 @@ Each feed row is a whole order or customer after a change. Rows may be delivered
 so the state of a key is its row with the greatest ``VERSION``, not the one that came last.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwork.functions.dates import moment
+from martwork.functions.dates import moment, within_days
 from martwork.operators.dedup import latest_per_key
 from martwork.operators.quality import Rules, outside
 
@@ -17,6 +17,10 @@ VERSION = ("updated_at", "change_id")
 ORDER_KEY = ("order_id",)
 CUSTOMER_KEY = ("customer_id",)
 
+# Spark skips no Parquet data on a timestamp_ntz. A large feed should therefore be partitioned by
+# the day of updated_at under this name; incremental reads then leave all other days unopened.
+UPDATE_DAY = "updated_date"
+
 
 def fetched_before(feed: DataFrame, day: date) -> DataFrame:
     """The feed as it stood when ``day`` began."""
@@ -28,6 +32,20 @@ def fetched_since(feed: DataFrame, day: date) -> DataFrame:
     return feed.where(F.col("fetched_at") >= moment(day))
 
 
+def updated_after(feed: DataFrame, mark: datetime) -> DataFrame:
+    """The changes made strictly after a mark."""
+    if UPDATE_DAY in feed.columns:
+        feed = feed.where(F.col(UPDATE_DAY) >= mark.date())
+    return feed.where(F.col("updated_at") > moment(mark))
+
+
+def updated_on(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The changes made on the whole days from ``first_day`` to ``last_day``."""
+    if UPDATE_DAY in feed.columns:
+        feed = feed.where(F.col(UPDATE_DAY).between(first_day, last_day))
+    return feed.where(within_days("updated_at", first_day, last_day))
+
+
 def order_value() -> Column:
     """An order's ``total_amount``; null if its quantity or price is."""
     return (F.col("quantity") * F.col("price")).alias("total_amount")
@@ -38,6 +56,11 @@ def is_deleted() -> Column:
     return F.col("is_deleted").eqNullSafe(1)
 
 
+def is_completed() -> Column:
+    """Whether a row shows its order as completed and not deleted."""
+    return (F.col("order_status") == "Completed") & ~is_deleted()
+
+
 def delete_flag() -> Column:
     """``is_deleted`` as facts store it, never null."""
     return F.zeroifnull("is_deleted").alias("is_deleted")
@@ -66,7 +89,7 @@ def current_orders(order_feed: DataFrame, *columns: Column | str) -> DataFrame:
 
 def completed_orders(order_feed: DataFrame, *columns: Column | str) -> DataFrame:
     """The current orders that are completed, which leaves out those refunded since."""
-    return _orders_where(order_feed, ~is_deleted() & (F.col("order_status") == "Completed"), columns)
+    return _orders_where(order_feed, is_completed(), columns)
 
 
 def customer_changes(customer_feed: DataFrame, *columns: Column | str) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwork.operators.dedup import latest_per_key
 from martwork.operators.ordering import asc
 from martwork.operators.windows import SplitWindow
+from martwork.sources.files import materialize
 
 
 def as_of_join(
@@ -31,18 +33,19 @@ def as_of_join(
         version_order: The time from which a version holds, and an id of which the greatest wins
             among versions of the same time.
     """
+    version_time, version_id = version_order
     attributes = [column for column in versions.columns if column not in (*keys, *version_order)]
-    version_events = versions.dropna(subset=[*keys, version_order[0]]).select(
+    usable = versions.dropna(subset=[*keys, version_time])
+    version_events = latest_per_key(usable, [*keys, version_time], [version_id]).select(
         *keys,
-        F.col(version_order[0]).alias("_time"),
+        F.col(version_time).alias("_time"),
         F.lit(False).alias("_is_fact"),
-        F.xxhash64(version_order[1]).alias("_id"),
         F.struct(*version_order, *attributes).alias("_version"),
     )
     fact_events = facts.withColumns(
-        {"_time": F.col(fact_order[0]), "_is_fact": F.lit(True), "_id": F.xxhash64(fact_order[1])}
+        {"_time": F.col(fact_order[0]), "_is_fact": F.lit(True), "_id": F.col(fact_order[1])}
     )
-    timeline = fact_events.unionByName(version_events, allowMissingColumns=True)
+    timeline = materialize(fact_events.unionByName(version_events, allowMissingColumns=True))
     return (
         SplitWindow(timeline, by=keys, order=[asc("_time"), asc("_is_fact"), asc("_id")])
         .running_max(name, "_version")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,14 +97,15 @@ def roll_up(
     facts: DataFrame,
     chain: Sequence[tuple[str, DataFrame, str]],
     by: Sequence[str],
-    sums: Sequence[str],
+    measures: Mapping[str, Column],
 ) -> DataFrame:
-    """Total facts ``by`` attributes along a chain of normalised dimensions.
+    """Sum the named ``measures`` of facts ``by`` attributes along a chain of dimensions.
 
     Each link is ``(foreign key, dimension, its unique key)``. The measures are summed per foreign
     key before every join, so each join is smaller than the last and no key can be hot.
     """
-    totals = [F.sum(name).alias(name) for name in sums]
+    facts = facts.withColumns(dict(measures))
+    totals = [F.sum(name).alias(name) for name in measures]
     for foreign_key, dimension, key in chain:
         reached = [name for name in by if name in facts.columns]
         facts = facts.groupBy(foreign_key, *reached).agg(*totals)

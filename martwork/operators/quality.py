@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwork.operators.joins import lookup_join, measured
+from martwork.operators.joins import lookup_join
+from martwork.sources.files import materialize
 
 FAILED_RULES = "failed_rules"
 
@@ -43,7 +44,7 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], position: str, flag: str)
     """
     first_position = F.min(position).alias("_first")
     repeated = repeated_keys(rows.dropna(subset=list(keys)), keys, first_position)
-    firsts = measured(repeated.select(*keys, "_first"))
+    firsts = materialize(repeated.select(*keys, "_first"))
     joined = lookup_join(rows, firsts, keys, "left", spread_by=position)
     is_repeat = (F.col(position) > F.col("_first")).eqNullSafe(True)
     return joined.select(*rows.columns, is_repeat.alias(flag))

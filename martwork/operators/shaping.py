@@ -1,4 +1,4 @@
-"""Reshaping tables: stacking, pivoting, aligning to a schema and stamping."""
+"""Reshaping tables: stacking, pivoting, filling and stamping."""
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
@@ -7,7 +7,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwork.functions.dates import moment
 
@@ -35,20 +34,6 @@ def pivot(
     return grouped.pivot("_heading", [*headings.values(), rest]).agg(aggregate)
 
 
-def align_to_schema(
-    rows: DataFrame, schema: StructType, defaults: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Fit rows from a drifted source to a table, matching columns by name.
-
-    Extra columns are dropped, and missing ones get their default, else null.
-    """
-    defaults = defaults or {}
-    missing = {name: F.lit(defaults.get(name)) for name in schema.names if name not in rows.columns}
-    return rows.withColumns(missing).select(
-        *(F.col(field.name).cast(field.dataType) for field in schema)
-    )
-
-
 def flag_and_fill(rows: DataFrame, column: str, flag: str, default: Any) -> DataFrame:
     """Fill a column's nulls, recording in ``flag`` whether a real value was there."""
     return rows.withColumns({flag: F.isnotnull(column), column: F.coalesce(column, F.lit(default))})

@@ -66,19 +66,20 @@ class Cuts:
             return F.lit(bool(self.points))
         return key_hash_in(keys, (point.prefix_hashes[len(keys) - 1] for point in self.points))
 
-    def count_before(self) -> Column:
-        """The number of cuts that precede a row, by binary search."""
-        as_json = f"[{','.join(point.key for point in self.points)}]"
-        points = F.from_json(F.lit(as_json), ArrayType(self.key_type), _EXACT_JSON)
+    def number_segments(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts that precede each row, by a binary search in generated code."""
         key = F.struct(*self.key_type.names)
-
-        def advance(passed: Column, step: Column) -> Column:
-            probe = F.slice(points, passed + step, 1)
-            is_passed = F.exists(probe, lambda point: precedes(point, key, self.order))
-            return F.when(is_passed, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(len(self.points).bit_length() or 1))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        is_passed = F.isnotnull("_cut") & precedes(F.col("_cut"), key, self.order)
+        # Exploding a list of one keeps the optimizer from substituting each step into the next,
+        # which would take it exponential time.
+        next_step = F.explode(F.array(F.col(name) * 2 + is_passed.cast("int")))
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range(len(self.points).bit_length())):
+            midpoints = self.points[2**power - 1 :: 2 ** (power + 1)]
+            as_json = F.lit(f"[{','.join(point.key for point in midpoints)}]")
+            cut = F.get(F.from_json(as_json, ArrayType(self.key_type), _EXACT_JSON), name)
+            rows = rows.withColumn("_cut", cut).withColumn(name, next_step)
+        return rows.drop("_cut")
 
 
 def choose_cuts(

@@ -50,10 +50,7 @@ class SplitWindow:
         self._order = list(order)
         self._rows = rows
         self._cuts = choose_cuts(rows, by, order, segments)
-        segment = self._cuts.count_before()
-        if by:
-            segment = F.when(self._cuts.passes_through(by), segment).otherwise(0)
-        self._helper_columns = {_SEGMENT: segment, _ONE: F.lit(1)}
+        self._segmented = self._with_segments(rows)
         self._segment_columns: dict[str, Column] = {}
         self._carries: dict[str, tuple[list[str], DataFrame]] = {}
         self._outputs: dict[str, Column] = {}
@@ -166,7 +163,8 @@ class SplitWindow:
         To combine several orders, pass another window's result for the same input as ``onto``.
         """
         base = self._rows if onto is None else onto
-        rows = base.withColumns(self._helper_columns).withColumns(self._segment_columns)
+        rows = self._segmented if onto is None else self._with_segments(onto)
+        rows = rows.withColumns(self._segment_columns)
         for keys, carry in self._carries.values():
             rows = join_on(rows, F.broadcast(carry), [*keys, _SEGMENT], "left", null_safe=True)
         outputs = [column.alias(name) for name, column in self._outputs.items()]
@@ -224,7 +222,10 @@ class SplitWindow:
         return numbered.where(F.col("_number") <= count)
 
     def _cut_rows(self, keys: Sequence[str]) -> DataFrame:
-        return self._rows.where(self._cuts.passes_through(keys)).withColumns(self._helper_columns)
+        return self._segmented.where(self._cuts.passes_through(keys))
+
+    def _with_segments(self, rows: DataFrame) -> DataFrame:
+        return self._cuts.number_segments(rows, _SEGMENT).withColumn(_ONE, F.lit(1))
 
     def _keys(self, through: str | None) -> list[str]:
         """The grouping columns, and the sort columns up to and including ``through``."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwork.functions.dates import day_of, moment, within_days
+from martwork.functions.dates import day_of, moment
 from martwork.model import BUSINESS_DATE
 from martwork.model.feeds import (
     CUSTOMER_KEY,
@@ -14,6 +14,7 @@ from martwork.model.feeds import (
     fetched_before,
     latest_customers,
     order_value,
+    updated_on,
 )
 from martwork.operators.changes import diff_snapshots
 from martwork.operators.dimensions import members_to_version
@@ -22,8 +23,9 @@ from martwork.sources.tables import read_table
 
 def daily_change_slice(spark: SparkSession, data_dir: str, day: date = BUSINESS_DATE) -> DataFrame:
     """The order changes made on one day, whenever they were fetched, each once."""
-    feed = read_table(spark, data_dir, "order_feed").where(within_days("updated_at", day, day))
-    return feed.drop("product_id", "created_at", "fetched_at").distinct()
+    changes = updated_on(read_table(spark, data_dir, "order_feed"), day, day)
+    details = ("customer_id", "quantity", "price", "order_status", "updated_at", "is_deleted")
+    return changes.select("change_id", "order_id", *details).distinct()
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,13 @@ from martwork.model.feeds import (
 from martwork.operators.as_of import as_of_join
 from martwork.operators.ordering import asc, desc
 from martwork.operators.ranking import top_position
-from martwork.sources.files import materialize
 from martwork.sources.tables import read_table
 
 
 def customer_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's completed orders and spend, marking repeat buyers and the top three."""
-    orders = completed_orders(read_table(spark, data_dir, "order_feed"), "customer_id", order_value())
+    feed = read_table(spark, data_dir, "order_feed")
+    orders = completed_orders(feed, "customer_id", order_value())
     customers = latest_customers(read_table(spark, data_dir, "customer_feed"), "customer_name")
     spend = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
@@ -90,11 +90,7 @@ def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = current_orders(feed, "customer_id", "created_at", order_value()).drop(*VERSION)
     versions = customer_changes(read_table(spark, data_dir, "customer_feed"), "city")
     located = as_of_join(
-        materialize(orders),
-        versions,
-        CUSTOMER_KEY,
-        fact_order=("created_at", "order_id"),
-        version_order=VERSION,
+        orders, versions, CUSTOMER_KEY, fact_order=("created_at", "order_id"), version_order=VERSION
     )
     return located.select(
         *orders.columns, "version.city", F.col("version.updated_at").alias("valid_from")

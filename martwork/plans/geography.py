@@ -22,7 +22,7 @@ def snowflake_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_quantity": F.col("l_quantity"),
         "revenue": F.col("l_extendedprice"),
     }
-    lines = read_table(spark, data_dir, "lineitem").withColumns(measures)
+    lines = read_table(spark, data_dir, "lineitem")
     chain = [(foreign, read_table(spark, data_dir, table), key) for foreign, table, key in _CHAIN]
-    totals = roll_up(lines, chain, by=["r_name", "n_name"], sums=list(measures))
+    totals = roll_up(lines, chain, ["r_name", "n_name"], measures)
     return totals.withColumnsRenamed({"r_name": "region_name", "n_name": "nation_name"})

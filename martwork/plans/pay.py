@@ -7,7 +7,8 @@ from martwork.functions.nested import names_that_hold
 from martwork.functions.numbers import against_mean, mean_exceeds, sign_label
 from martwork.operators.joins import overall, with_group_aggregates
 from martwork.operators.ordering import SortKey, asc, desc
-from martwork.operators.ranking import best_value
+from martwork.operators.ranking import best_value, top_rows
+from martwork.operators.shaping import stack
 from martwork.operators.windows import SplitWindow
 from martwork.plans.staff import HOME_CITY, sites
 from martwork.sources.files import materialize
@@ -76,6 +77,21 @@ def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def department_by_total_pay(spark: SparkSession, data_dir: str, position: int = 2) -> DataFrame:
+    """The named department at one position by total pay; by default the second highest."""
+    totals = _paid_departments(read_table(spark, data_dir, "employees"))
+    found = top_rows(totals, [desc("total_salary"), asc("department")], 1, skip=position - 1)
+    return found.select("position", "department", "total_salary")
+
+
+def department_mean_pay_extremes(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
+    """The named departments with the highest and those with the lowest mean salary."""
+    means = _paid_departments(read_table(spark, data_dir, "employees"))
+    ends = {"highest": desc("avg_salary"), "lowest": asc("avg_salary")}
+    lists = {end: top_rows(means, [key, asc("department")], count) for end, key in ends.items()}
+    return stack("extreme", lists).select("extreme", "position", "department", "avg_salary")
+
+
 def staff_in_qualifying_departments(
     spark: SparkSession,
     data_dir: str,
@@ -100,8 +116,10 @@ def staff_in_qualifying_departments(
 def staff_of_picked_groups(
     spark: SparkSession, data_dir: str, colleague: str = "Orvane Teskily"
 ) -> DataFrame:
-    """The members of the best-paid and lowest-paying departments, the largest team and the
-    department of a named colleague.
+    """The members of four chosen groups of staff.
+
+    These are the department with the highest total pay, the one with the lowest salary, the
+    largest team, and the department of a named colleague.
     """
     employees = read_table(spark, data_dir, "employees")
 
@@ -135,9 +153,17 @@ def _pay_figures() -> list[Column]:
     ]
 
 
+def _paid_staff(employees: DataFrame) -> DataFrame:
+    return employees.where(F.isnotnull("department") & F.isnotnull("salary"))
+
+
+def _paid_departments(employees: DataFrame) -> DataFrame:
+    return _paid_staff(employees).groupBy("department").agg(*_pay_figures())
+
+
 def _with_department_pay(employees: DataFrame) -> DataFrame:
-    paid = employees.where(F.isnotnull("department") & F.isnotnull("salary"))
-    return with_group_aggregates(paid, ["department"], *_pay_figures(), spread_by="emp_id")
+    staff = _paid_staff(employees)
+    return with_group_aggregates(staff, ["department"], *_pay_figures(), spread_by="emp_id")
 
 
 def _standing(total: str, count: str) -> Column:

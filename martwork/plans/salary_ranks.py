@@ -43,6 +43,13 @@ def second_highest_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners_up.select(*_LISTED)
 
 
+def top_salary_tier(spark: SparkSession, data_dir: str, tiers: int = 3) -> DataFrame:
+    """The employees in the first of some near-equal tiers by salary; by default the top third."""
+    employees = read_table(spark, data_dir, "employees").select(*_LISTED)
+    by_pay = SplitWindow(employees, by=[], order=[desc("salary"), asc("emp_id")])
+    return by_pay.ntile("tier", tiers).result().where(F.col("tier") == 1).drop("tier")
+
+
 def _three_rankings(employees: DataFrame, by: list[str], salary_order: SortKey) -> DataFrame:
     listed = employees.select("emp_id", "department", "salary")
     return (

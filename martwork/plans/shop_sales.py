@@ -50,9 +50,9 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_orders_by_revenue(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The completed orders with the highest revenue; ties go to the row exported first."""
-    sales = completed(read_table(spark, data_dir, "shop_orders")).select(
-        "row_no", "order_id", "customer_name", "product_name", to_the_cent(revenue()).alias("revenue")
-    )
+    rounded = to_the_cent(revenue()).alias("revenue")
+    sales = completed(read_table(spark, data_dir, "shop_orders"))
+    sales = sales.select("row_no", "order_id", "customer_name", "product_name", rounded)
     return top_rows(sales.where(F.isnotnull("revenue")), [desc("revenue"), asc("row_no")], count)
 
 

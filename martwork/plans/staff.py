@@ -108,6 +108,15 @@ def staff_department_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def site_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site with the headcount of its department, which is 0 where nobody works."""
+    headcounts = read_table(spark, data_dir, "employees").groupBy("department").count()
+    all_sites = sites(read_table(spark, data_dir, "departments"))
+    return headcounts.join(all_sites, "department", "right").select(
+        "dept_id", "department", "dept_location", F.zeroifnull("count").alias("headcount")
+    )
+
+
 def headcount_by_location(
     spark: SparkSession, data_dir: str, cities: Mapping[str, str] = COUNTED_CITIES
 ) -> DataFrame:

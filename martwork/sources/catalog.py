@@ -32,12 +32,14 @@ class NamedTable:
         self._create(source.limit(0))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns by name."""
-        rows.select(*self.read().columns).write.insertInto(self.name)
+        """Add rows by column name. Extra columns are dropped and missing ones get their default."""
+        known = [name for name in self.read().columns if name in rows.columns]
+        self._run("INSERT INTO IDENTIFIER(?) BY NAME SELECT * FROM {rows}", rows=rows.select(known))
 
     def add_column(self, name: str, data_type: str, default_sql: str) -> None:
         """Add a column in which existing rows read a default, without rewriting them."""
-        self._run(f"ALTER TABLE IDENTIFIER(?) ADD COLUMN `{name}` {data_type} DEFAULT {default_sql}")
+        column = f"`{name}` {data_type} DEFAULT {default_sql}"
+        self._run(f"ALTER TABLE IDENTIFIER(?) ADD COLUMN {column}")
 
     def empty(self) -> None:
         """Remove all rows and keep the columns."""
@@ -50,5 +52,5 @@ class NamedTable:
     def _create(self, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.location)
 
-    def _run(self, statement: str) -> None:
-        self.spark.sql(statement, args=[self.name])
+    def _run(self, statement: str, **tables: DataFrame) -> None:
+        self.spark.sql(statement, args=[self.name], **tables)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from martwork.session import parallelism
 
@@ -58,15 +58,17 @@ def land_dumps(dumps: DataFrame, folder: str, content: str, dump_id: str) -> Non
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of every ``file`` below a folder, with its ``place`` in the file.
+    """Every ``line`` of every ``file`` below a folder, ending in LF or CRLF.
 
-    Lines end in LF or CRLF. Files of any size are split across tasks.
+    A large file is split into blocks for several tasks. Its lines are in the order of ``block``
+    and then ``place``.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
     )
 
 
@@ -75,10 +77,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A line is malformed if it has too few or too many fields. Empty fields are null.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*columns, "unparsed")])
-    record = F.from_csv("line", schema.toDDL(), {**_DIALECT, "columnNameOfCorruptRecord": "unparsed"})
-    return lines.withColumn("record", record).select(
-        *lines.columns,
-        *(F.col("record")[name].alias(name) for name in columns),
-        F.isnotnull("record.unparsed").alias("is_malformed"),
-    )
+    schema = ", ".join(f"`{name}` string" for name in (*columns, "_unparsed"))
+    record = F.from_csv("line", schema, {**_DIALECT, "columnNameOfCorruptRecord": "_unparsed"})
+    # As a generator, the parse is not copied into every later filter on one of its columns.
+    parsed = lines.select("*", F.inline(F.array(record)))
+    return parsed.withColumn("is_malformed", F.isnotnull("_unparsed")).drop("_unparsed")

@@ -1,6 +1,5 @@
 """Paths and Parquet folders on any file system that Spark can reach."""
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -23,14 +22,9 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def literal_pattern(path: str) -> str:
-    """A glob pattern that matches just this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a glob pattern below ``folder``, relative to it and sorted."""
-    file_system, path = _locate(spark, child(literal_pattern(folder), pattern))
+    file_system, path = _locate(spark, child(folder, pattern))
     depth = pattern.count("/") + 1
     matches = (status.getPath().toString() for status in file_system.globStatus(path) or [])
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
@@ -54,7 +48,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return folder
+    return file_system.makeQualified(path).toString()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Arranging Parquet files so that readers can skip most of them; a lake's stand-in for indexes."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from martwork.functions.dates import year_month
 from martwork.session import parallelism
-from martwork.sources.files import child, find, verify_row_count
+from martwork.sources.files import child, exists, read_if_present, store, verify_row_count
 
 _MONTH = "year_month"
 
@@ -47,13 +45,10 @@ class DatedTable:
 
         # A dynamic overwrite passes over the days for which it has no rows.
         written = set(rows.agg(F.collect_set(self.date_column)).first()[0])
-        for month in find(self.spark, self.path, f"{_MONTH}=[0-9]*"):
-            if f"{_MONTH}={first_day:%Y-%m}" <= month <= f"{_MONTH}={last_day:%Y-%m}":
-                for folder in find(self.spark, self.path, f"{month}/{self.date_column}=*"):
-                    day = date.fromisoformat(folder.rpartition("=")[2])
-                    if first_day <= day <= last_day and day not in written:
-                        no_rows = rows.drop(self.date_column).limit(0)
-                        no_rows.write.mode("overwrite").parquet(child(self.path, folder))
+        for day in map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1)):
+            folder = child(self.path, f"{_MONTH}={day:%Y-%m}", f"{self.date_column}={day}")
+            if day not in written and exists(self.spark, folder):
+                store(rows.drop(self.date_column).limit(0), folder)
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -67,7 +62,7 @@ class DatedTable:
         return rows.select(*StructType.fromDDL(self.schema).names)
 
     def _read(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {_MONTH} string").parquet(self.path)
+        return read_if_present(self.spark, self.path, f"{self.schema}, {_MONTH} string")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Unlike a repartition, a rebalance splits a day that is too large for one task.
@@ -83,25 +78,20 @@ def place_in_source() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
-def write_clustered(rows: DataFrame, path: str, key: str, spread_by: Column) -> None:
-    """Write rows so that each file and row group covers a narrow range of ``key``.
+def store_clustered(rows: DataFrame, path: str, key: str, spread_by: Column) -> DataFrame:
+    """Store rows so that each file and row group covers a narrow range of ``key``.
 
+    A filter on the key then reads next to nothing, as Parquet's statistics rule out the rest.
     ``spread_by`` varies within a key and lets the rows of a hot key span several files.
     """
     ranges = rows.withColumn("_spread", spread_by).repartitionByRange(key, "_spread")
-    ranges.sortWithinPartitions(key).drop("_spread").write.mode("overwrite").parquet(path)
+    return store(ranges.sortWithinPartitions(key).drop("_spread"), path)
 
 
-def look_up(spark: SparkSession, path: str, key: str, values: Sequence[Any]) -> DataFrame:
-    """The rows of some keys; Parquet's statistics rule out nearly all of a clustered table."""
-    return spark.read.parquet(path).where(F.col(key).isin(list(values)))
-
-
-def write_in_order(rows: DataFrame, path: str, position: str) -> None:
-    """Write files that, taken in name order, hold the rows by a unique ``position``."""
+def store_in_order(rows: DataFrame, path: str, position: str) -> DataFrame:
+    """Store rows in files that, taken in name order, hold them by their unique ``position``."""
     files = min(parallelism(rows.sparkSession), _MAX_ORDERED_FILES)
-    ordered = rows.repartitionByRange(files, position).sortWithinPartitions(position)
-    ordered.write.mode("overwrite").parquet(path)
+    return store(rows.repartitionByRange(files, position).sortWithinPartitions(position), path)
 
 
 def compact(source: DataFrame, target: str, folder_column: str, max_rows: int) -> DataFrame:

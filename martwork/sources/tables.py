@@ -5,7 +5,7 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwork.sources.files import child
+from martwork.sources.files import child, find
 
 SCHEMAS = {
     "order_feed": """
@@ -40,12 +40,15 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return child(data_dir, f"{name}.parquet")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, or with its stored one if none is declared."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(child(data_dir, f"{name}.parquet"))
+
+
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL statement in which every table of the data folder goes by its name."""
+    for file_name in find(spark, data_dir, "*.parquet"):
+        name = file_name.removesuffix(".parquet")
+        read_table(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")
+    return spark.sql(statement)

@@ -1,8 +1,10 @@
-"""Order changes as they arrive: validation, removal of redeliveries, and a current sales fact."""
+"""Order changes as they arrive: validation, deduplication, a current fact and hourly traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from martwork.functions.dates import as_instant, as_wall_time
 from martwork.model.feeds import delete_flag, order_change_rules, order_value
 from martwork.operators.quality import split_by_rules
 from martwork.sources.files import child, scratch_folder
@@ -58,6 +60,25 @@ def maintain_sales_fact(order_feed: DataFrame, root: str) -> list[DataStreamWrit
     return [per_batch(as_sales(order_feed), root, "maintain_sales_fact", load)]
 
 
+def count_hourly_changes(
+    order_feed: DataFrame, root: str, patience: str = "72 hours"
+) -> list[DataStreamWriter]:
+    """Append to ``gold/hourly_changes`` how many feed rows each hour had, once it is closed.
+
+    An hour closes when changes made ``patience`` after its end have arrived. Its count is then
+    final, which suits readers that cannot take corrections, and rows that come later are not in it.
+    """
+    timed = order_feed.select(as_instant("updated_at").alias("changed_at"), "order_status")
+    hours = (
+        timed.where(F.isnotnull("changed_at"))
+        .withWatermark("changed_at", patience)
+        .groupBy(F.window("changed_at", "1 hour"), "order_status")
+        .agg(F.count("*").alias("row_count"))
+        .select(as_wall_time("window.start").alias("hour_start"), "order_status", "row_count")
+    )
+    return [to_parquet(hours, root, "gold", "hourly_changes")]
+
+
 def stream_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of valid order changes once the stream is drained."""
     root = scratch_folder(spark, "order-stream")
@@ -78,3 +99,10 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "order-stream")
     run_streams(maintain_sales_fact(stream_table(spark, data_dir, "order_feed"), root))
     return sales_fact(spark, root).read().drop("change_id")
+
+
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows per hour and status, for the hours that the stream's watermark has closed."""
+    root = scratch_folder(spark, "order-stream")
+    run_streams(count_hourly_changes(stream_table(spark, data_dir, "order_feed"), root))
+    return Lake(spark, root).read("gold", "hourly_changes")

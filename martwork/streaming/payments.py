@@ -14,7 +14,8 @@ from martwork.streaming.sinks import add_to_totals, append_unseen
 
 _KEYS = ("hour_start", "currency")
 _COUNTED_SCHEMA = "payment_id bigint, hour_start timestamp_ntz, currency string, total_cents bigint"
-_TOTALS_SCHEMA = "hour_start timestamp_ntz, currency string, payment_count bigint, total_cents bigint"
+_TOTALS_SCHEMA = """
+    hour_start timestamp_ntz, currency string, payment_count bigint, total_cents bigint"""
 
 
 def hourly_totals(spark: SparkSession, root: str) -> VersionedTable:

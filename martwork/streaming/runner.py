@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwork.sources.files import child, literal_pattern
+from martwork.sources.files import child
 from martwork.sources.tables import SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -18,7 +18,7 @@ def stream_table(
 ) -> DataFrame:
     """A table's files as a stream with its declared schema; a backlog comes in bounded batches."""
     # Spark streams only folders and patterns. The braces make a pattern of a single file too.
-    pattern = child(literal_pattern(data_dir), f"{{{name}.parquet}}")
+    pattern = child(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 

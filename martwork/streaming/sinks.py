@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwork.session import cached
 from martwork.sources.versioned import AppendOnlyTable, VersionedTable
 
 
@@ -19,10 +18,9 @@ def append_unseen(table: AppendOnlyTable, batch: DataFrame, key: str, load_id: s
     Rows with the same key are copies, and the key is never null. Only the batch's range of keys
     is read back, so with keys that grow over time, Parquet's statistics skip the older loads.
     """
-    with cached(batch.distinct()) as rows:
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        seen = table.read().where(F.col(key).between(F.lit(low), F.lit(high))).select(key)
-        return table.append(rows.join(seen, key, "left_anti"), load_id)
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    seen = table.read().where(F.col(key).between(F.lit(low), F.lit(high))).select(key)
+    return table.append(batch.distinct().join(seen, key, "left_anti"), load_id)
 
 
 def add_to_totals(

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwork.functions.dates import day_of, within_days
+from martwork.functions.dates import day_of
 from martwork.functions.numbers import sum_money
-from martwork.model.feeds import order_value
+from martwork.model.feeds import order_value, updated_on
 from martwork.sources.files import child
 from martwork.sources.layout import DatedTable
 
@@ -34,6 +34,13 @@ def as_daily_changes(order_feed: DataFrame, loaded_by: str) -> DataFrame:
     return changes.distinct().withColumn("loaded_by", F.lit(loaded_by))
 
 
+def load_day(order_feed: DataFrame, warehouse: str, day: date) -> DataFrame:
+    """The daily run: replace one day by its changes as known so far, and return them."""
+    target = daily_changes(order_feed.sparkSession, warehouse)
+    target.replace_days(as_daily_changes(updated_on(order_feed, day, day), "daily"), day, day)
+    return target.read_days(day, day)
+
+
 def backfill_days(
     order_feed: DataFrame, warehouse: str, first_day: date, last_day: date
 ) -> DataFrame:
@@ -42,9 +49,11 @@ def backfill_days(
     Running it again gives the same table. Returns the totals of every stored day.
     """
     target = daily_changes(order_feed.sparkSession, warehouse)
-    in_range = order_feed.where(within_days("updated_at", first_day, last_day))
-    target.replace_days(as_daily_changes(in_range, "backfill"), first_day, last_day)
-    totals = target.read().groupBy("change_date", "loaded_by").agg(
-        F.count("*").alias("change_count"), sum_money("total_amount").alias("total_amount")
+    changes = as_daily_changes(updated_on(order_feed, first_day, last_day), "backfill")
+    target.replace_days(changes, first_day, last_day)
+    return (
+        target.read()
+        .groupBy("change_date", "loaded_by")
+        .agg(F.count("*").alias("change_count"), sum_money("total_amount").alias("total_amount"))
+        .select("change_date", "change_count", "total_amount", "loaded_by")
     )
-    return totals.select("change_date", "change_count", "total_amount", "loaded_by")

@@ -1,6 +1,7 @@
 """What loads remember between runs: how far each has read, and how its steps went.
 
-Both tables are only ever appended to, one small file at a time, so jobs can share them.
+Both tables are only ever appended to, and each job writes to its own partition of them, so jobs
+that run at the same time do not disturb each other.
 """
 
 from collections.abc import Iterator
@@ -17,22 +18,10 @@ from martwork.functions.dates import moment
 from martwork.operators.shaping import utc_now
 from martwork.sources.files import child, read_if_present
 
-_MARKS_SCHEMA = "job_name string, mark timestamp_ntz"
+_MARKS_SCHEMA = "mark timestamp_ntz"
 _LOG_SCHEMA = """
-    job_name string, run_id string, attempt int, step_name string, status string,
-    rows_processed bigint, start_time timestamp_ntz, end_time timestamp_ntz, error string"""
-
-
-def changed_after(
-    rows: DataFrame, mark: datetime, time: str = "updated_at", day: str | None = None
-) -> DataFrame:
-    """The rows whose ``time`` is strictly after a mark.
-
-    Spark skips no Parquet data on a ``timestamp_ntz``. If the table also has the ``day`` of that
-    time as a date column, name it, and older folders and row groups are not read at all.
-    """
-    newer = rows.where(F.col(time) > moment(mark))
-    return newer.where(F.col(day) >= mark.date()) if day else newer
+    run_id string, attempt int, step_name string, status string, rows_processed bigint,
+    start_time timestamp_ntz, end_time timestamp_ntz, error string"""
 
 
 @dataclass(frozen=True)
@@ -46,18 +35,17 @@ class Mark:
     def read(self, initial: datetime) -> datetime:
         """The stored mark, or ``initial`` before the job's first load."""
         marks = read_if_present(self.spark, self._path, _MARKS_SCHEMA)
-        own = marks.where(F.col("job_name") == self.job_name)
-        highest = own.orderBy(F.desc("mark")).first()
+        highest = marks.orderBy(F.desc("mark")).first()
         return highest["mark"] if highest else initial
 
     def advance(self, mark: datetime | None) -> None:
         """Move the mark forward. An earlier time, or none after an empty run, leaves it be."""
         if mark is not None:
-            _append_row(self.spark, self._path, _MARKS_SCHEMA, job_name=self.job_name, mark=mark)
+            _append_row(self.spark, self._path, _MARKS_SCHEMA, mark=mark)
 
     @property
     def _path(self) -> str:
-        return child(self.warehouse, "load_marks")
+        return child(self.warehouse, "load_marks", f"job_name={self.job_name}")
 
 
 @dataclass
@@ -72,12 +60,11 @@ class StepLog:
 
     def __init__(self, spark: SparkSession, warehouse: str, job_name: str, run_id: str) -> None:
         self._spark = spark
-        self._warehouse = warehouse
-        of_this_run = (F.col("job_name") == job_name) & (F.col("run_id") == run_id)
+        self._path = child(warehouse, "load_log", f"job_name={job_name}")
+        entries = read_if_present(spark, self._path, _LOG_SCHEMA).where(F.col("run_id") == run_id)
         succeeded = F.when(F.col("status") == "success", F.col("step_name"))
-        entries = read_step_log(spark, warehouse).where(of_this_run)
         attempts, finished = entries.agg(F.max("attempt"), F.collect_set(succeeded)).first()
-        self._identity = {"job_name": job_name, "run_id": run_id, "attempt": (attempts or 0) + 1}
+        self._identity = {"run_id": run_id, "attempt": (attempts or 0) + 1}
         self.finished_before = frozenset(finished)
 
     @contextmanager
@@ -93,17 +80,12 @@ class StepLog:
 
     def _write(self, name: str, start: datetime, **result: Any) -> None:
         entry = {"step_name": name, "start_time": start, "end_time": max(start, utc_now())}
-        path = _log_path(self._warehouse)
-        _append_row(self._spark, path, _LOG_SCHEMA, **self._identity, **entry, **result)
+        _append_row(self._spark, self._path, _LOG_SCHEMA, **self._identity, **entry, **result)
 
 
 def read_step_log(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every logged step of every job, with its status, rows and times in UTC."""
-    return read_if_present(spark, _log_path(warehouse), _LOG_SCHEMA)
-
-
-def _log_path(warehouse: str) -> str:
-    return child(warehouse, "load_log")
+    return read_if_present(spark, child(warehouse, "load_log"), f"{_LOG_SCHEMA}, job_name string")
 
 
 def _append_row(spark: SparkSession, path: str, schema: str, **values: Any) -> None:

@@ -16,13 +16,14 @@ from martwork.model.feeds import (
     order_change_rules,
     order_changes,
     order_value,
+    updated_after,
 )
 from martwork.operators.changes import upsert
 from martwork.operators.quality import split_by_rules
 from martwork.sources.files import child, scratch_folder, store
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import VersionedTable, id_ranges
-from martwork.warehouse.bookkeeping import Mark, StepLog, changed_after
+from martwork.warehouse.bookkeeping import Mark, StepLog
 
 # Changes up to this time predate the warehouse and are never loaded.
 INITIAL_MARK = datetime(2025, 3, 1)
@@ -36,7 +37,8 @@ _FACT_SCHEMA = """
 
 def sales_fact(spark: SparkSession, warehouse: str) -> VersionedTable:
     """The fact with each order's latest state, whatever its status; deletes are flagged."""
-    return VersionedTable(spark, child(warehouse, "fact_sales"), _FACT_SCHEMA, id_ranges("order_id"))
+    path = child(warehouse, "fact_sales")
+    return VersionedTable(spark, path, _FACT_SCHEMA, id_ranges("order_id"))
 
 
 def as_sales(order_feed: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def load_sales_increment(
     log = StepLog(spark, warehouse, SALES_JOB, run_id)
 
     with log.step("stage_changes") as staging:
-        staged = store(changed_after(order_feed, start), child(warehouse, "staging", SALES_JOB))
+        staged = store(updated_after(order_feed, start), child(warehouse, "staging", SALES_JOB))
         staging.rows, newest = staged.agg(F.count("*"), F.max("updated_at")).first()
     if staging.rows:
         good, bad = split_by_rules(staged, order_change_rules())
@@ -92,7 +94,7 @@ def extract_changes(
     """
     mark = Mark(order_feed.sparkSession, warehouse, job_name)
     start = mark.read(initial_mark)
-    changes = changed_after(order_feed, start - timedelta(hours=look_back_hours)).distinct()
+    changes = updated_after(order_feed, start - timedelta(hours=look_back_hours)).distinct()
     changes = changes.withColumn("past_mark", F.col("updated_at") > moment(start))
     staged = store(changes, child(warehouse, "staging", job_name))
     new_mark = max(start, staged.agg(F.max("updated_at")).first()[0] or start)

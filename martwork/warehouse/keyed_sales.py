@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwork.functions.numbers import cents, dollars
 from martwork.model import BUSINESS_DATE
-from martwork.model.feeds import ORDER_KEY, VERSION, fetched_before, is_deleted
+from martwork.model.feeds import ORDER_KEY, VERSION, fetched_before, is_deleted, updated_after
 from martwork.operators.changes import pair_rows
 from martwork.operators.dedup import latest_per_key
 from martwork.operators.dimensions import assign_unique_keys, greatest_key
@@ -16,7 +16,7 @@ from martwork.session import run_together
 from martwork.sources.files import child, scratch_folder, store
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import VersionedTable, id_ranges
-from martwork.warehouse.bookkeeping import Mark, changed_after
+from martwork.warehouse.bookkeeping import Mark
 from martwork.warehouse.customer_dimension import FIRST_LOAD, version_customers
 from martwork.warehouse.incremental import as_sales
 
@@ -46,7 +46,7 @@ def load_keyed_sales(
     spark = order_feed.sparkSession
     mark, fact = Mark(spark, warehouse, KEYED_SALES_JOB), keyed_fact(spark, warehouse)
     staging = child(warehouse, "staging", KEYED_SALES_JOB)
-    changes = as_sales(changed_after(order_feed, mark.read(INITIAL_MARK)))
+    changes = as_sales(updated_after(order_feed, mark.read(INITIAL_MARK)))
     customers, staged, last_sale_key = run_together(
         spark,
         lambda: version_customers(customer_feed, warehouse, run_date),
@@ -73,8 +73,8 @@ def load_keyed_sales(
 def sales_by_city(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders that are not deleted, totalled by the city of the version each is tied to."""
     measures = {"order_count": F.lit(1), "total_cents": cents("total_amount")}
-    sales = fact.where(~is_deleted()).withColumns(measures)
-    totals = roll_up(sales, [("customer_key", customers, "customer_key")], ["city"], list(measures))
+    sales = fact.where(~is_deleted())
+    totals = roll_up(sales, [("customer_key", customers, "customer_key")], ["city"], measures)
     return totals.select("city", "order_count", dollars("total_cents").alias("total_amount"))
 
 

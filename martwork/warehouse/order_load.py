@@ -4,12 +4,11 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwork.model.feeds import is_deleted, latest_orders, order_value
+from martwork.model.feeds import is_completed, latest_orders, order_value, updated_after
 from martwork.sources.files import child, store
 from martwork.sources.versioned import AppendOnlyTable
-from martwork.warehouse.bookkeeping import StepLog, changed_after
+from martwork.warehouse.bookkeeping import StepLog
 from martwork.warehouse.incremental import INITIAL_MARK
 
 ORDER_JOB = "order_load"
@@ -26,7 +25,7 @@ def completed_fact(spark: SparkSession, warehouse: str) -> AppendOnlyTable:
 
 def completed_sales(orders: DataFrame) -> DataFrame:
     """The completed orders that are not deleted, as fact rows."""
-    return orders.where((F.col("order_status") == "Completed") & ~is_deleted()).select(
+    return orders.where(is_completed()).select(
         "order_id", "customer_id", "product_id", "quantity", order_value(), "updated_at"
     )
 
@@ -55,7 +54,7 @@ def load_orders(
 
     details = ("customer_id", "product_id", "quantity", "price", "order_status", "is_deleted")
     steps = {
-        "extract_orders": lambda: keep(changed_after(order_feed, since), "changes"),
+        "extract_orders": lambda: keep(updated_after(order_feed, since), "changes"),
         "remove_duplicates": lambda: keep(latest_orders(kept("changes"), *details), "orders"),
         "transform_data": lambda: keep(transform(kept("orders")), "sales"),
         "load_fact_table": lambda: fact.append(kept("sales"), run_id),

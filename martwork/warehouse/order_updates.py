@@ -29,6 +29,7 @@ from martwork.sources.files import child, scratch_folder
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import VersionedTable, id_ranges
 
+_ORDER_STATE = ("order_id", "customer_id", "order_status", "updated_at")
 _ORDERS_SCHEMA = """
     order_id bigint, customer_id bigint, order_status string, updated_at timestamp_ntz,
     change_id bigint"""
@@ -37,14 +38,29 @@ _REPLICA_SCHEMA = """
     order_id bigint, change_id bigint, customer_id bigint, product_id bigint, quantity bigint,
     price double, order_status string, updated_at timestamp_ntz, is_deleted int"""
 
-_upsert_orders = partial(upsert, keys=ORDER_KEY, version=VERSION)
 
-
-def orders_table(spark: SparkSession, warehouse: str) -> VersionedTable:
-    """The table of each order's customer and status."""
+def original_orders(spark: SparkSession, warehouse: str) -> VersionedTable:
+    """The table of each order's customer and status as it is first loaded, without any flags."""
     return _by_order(spark, child(warehouse, "orders"), _ORDERS_SCHEMA)
 
 
+def flagged_orders(spark: SparkSession, warehouse: str) -> VersionedTable:
+    """The same table with the flags that it gained later; all updates go through this one."""
+    orders = original_orders(spark, warehouse).add_column("is_deleted", "int", default=0)
+    return orders.add_column("refund_applied", "boolean", default=False)
+
+
+def load_original_orders(order_feed: DataFrame, warehouse: str) -> DataFrame:
+    """Fill the orders table with the current orders of the feed. This happens only once."""
+    orders = original_orders(order_feed.sparkSession, warehouse)
+
+    def combine(_stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return current_orders(changes, "customer_id", "order_status")
+
+    orders.merge(order_feed, combine, load_id="original")
+    return orders.read()
+
+
 def merge_order_batch(order_feed: DataFrame, warehouse: str, load_id: str) -> DataFrame:
     """Upsert a batch of changes into the audited fact; return it with this load's ``action``."""
     path = child(warehouse, "fact_orders")
@@ -55,22 +71,28 @@ def merge_order_batch(order_feed: DataFrame, warehouse: str, load_id: str) -> Da
     return fact.read().withColumn("action", action_in_load(load_id, otherwise="untouched"))
 
 
-def apply_delete_requests(orders: VersionedTable, requests: DataFrame) -> DataFrame:
-    """Flag the orders with a later delete request, in a table that has ``is_deleted``."""
-    orders.merge(order_changes(requests), partial(soft_delete, keys=ORDER_KEY, version=VERSION))
+def apply_delete_requests(order_feed: DataFrame, warehouse: str) -> DataFrame:
+    """Flag the stored orders for which the feed has a later delete, and return the table."""
+    orders = flagged_orders(order_feed.sparkSession, warehouse)
+    requests = order_changes(order_feed.where(is_deleted()))
+    orders.merge(requests, partial(soft_delete, keys=ORDER_KEY, version=VERSION))
     return orders.read()
 
 
-def apply_refunds(orders: VersionedTable, payments: DataFrame) -> DataFrame:
-    """Set completed orders with a refund to ``Refund``, in a table that has ``was_updated``."""
-    refunds = refunded(payments).groupBy(*ORDER_KEY).agg(F.max("paid_at").alias("refunded_at"))
+def apply_refunds(payments: DataFrame, warehouse: str) -> DataFrame:
+    """Set the stored completed orders that have a refund to ``Refund``, and return the table."""
+    orders = flagged_orders(payments.sparkSession, warehouse)
     values = {
         "order_status": F.lit("Refund"),
         "updated_at": F.greatest("updated_at", "source.refunded_at"),
-        "was_updated": F.lit(True),
+        "refund_applied": F.lit(True),
     }
-    condition = F.col("order_status") == "Completed"
-    orders.merge(refunds, partial(update_from, keys=ORDER_KEY, condition=condition, values=values))
+
+    def combine(stored: DataFrame, refunds: DataFrame) -> DataFrame:
+        latest = refunds.groupBy(*ORDER_KEY).agg(F.max("paid_at").alias("refunded_at"))
+        return update_from(stored, latest, ORDER_KEY, F.col("order_status") == "Completed", values)
+
+    orders.merge(refunded(payments), combine)
     return orders.read()
 
 
@@ -80,7 +102,8 @@ def replicate_orders(order_feed: DataFrame, warehouse: str) -> DataFrame:
     Only the position in the log counts. A delete stays behind as a tombstone, so that an older
     change in a later batch cannot revive the order.
     """
-    replica = _by_order(order_feed.sparkSession, child(warehouse, "orders_replica"), _REPLICA_SCHEMA)
+    path = child(warehouse, "orders_replica")
+    replica = _by_order(order_feed.sparkSession, path, _REPLICA_SCHEMA)
     entries = order_feed.where(F.isnotnull("order_id"))
     replica.merge(entries, partial(upsert, keys=ORDER_KEY, version=["change_id"]))
     return replica.read().where(~is_deleted()).drop("is_deleted")
@@ -102,20 +125,17 @@ def fact_upsert(
 def soft_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after it has gained a delete flag and the feed's deletes are applied."""
     feed = read_table(spark, data_dir, "order_feed")
-    orders = orders_table(spark, scratch_folder(spark, "soft-delete"))
-    writes = order_changes(feed.where(~is_deleted()), "customer_id", "order_status")
-    orders.merge(writes, _upsert_orders)
-    flagged = orders.add_column("is_deleted", "int", default=0)
-    return apply_delete_requests(flagged, feed.where(is_deleted())).drop("change_id")
+    warehouse = scratch_folder(spark, "soft-delete")
+    load_original_orders(feed.where(~is_deleted()), warehouse)
+    return apply_delete_requests(feed, warehouse).select(*_ORDER_STATE, "is_deleted")
 
 
 def refund_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders after the refunds that only the payment gateway knew of are applied."""
-    feed = read_table(spark, data_dir, "order_feed")
-    orders = orders_table(spark, scratch_folder(spark, "refunds"))
-    orders.merge(feed, lambda _, changes: current_orders(changes, "customer_id", "order_status"))
-    marked = orders.add_column("was_updated", "boolean", default=False)
-    return apply_refunds(marked, read_table(spark, data_dir, "payments")).drop("change_id")
+    warehouse = scratch_folder(spark, "refunds")
+    load_original_orders(read_table(spark, data_dir, "order_feed"), warehouse)
+    orders = apply_refunds(read_table(spark, data_dir, "payments"), warehouse)
+    return orders.select(*_ORDER_STATE, F.col("refund_applied").alias("was_updated"))
 
 
 def change_log_apply(

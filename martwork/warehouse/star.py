@@ -1,8 +1,9 @@
 """A star schema around the current orders, and a monthly mart of completed sales."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwork.functions.dates import day_of
@@ -24,7 +25,6 @@ from martwork.sources.tables import read_table
 _FACT_SCHEMA = """
     order_id bigint, customer_id bigint, product_id bigint, date_id date, quantity bigint,
     total_amount double"""
-_MEASURES = ("order_count", "total_quantity", "total_amount")
 
 
 def star_fact(spark: SparkSession, warehouse: str) -> DatedTable:
@@ -58,9 +58,7 @@ def load_star_schema(
         lambda: load_date_dimension(order_feed, warehouse),
         lambda: fact.replace(star_fact_rows(order_feed).where(F.isnotnull("date_id"))),
     )
-    sales = fact.read().withColumns(_measures())
-    totals = roll_up(sales, [("product_id", dim_product, "product_id")], ["product_name"], _MEASURES)
-    return totals.withColumn("total_amount", dollars("total_amount"))
+    return _totals(fact.read(), dim_product, "product_id", by=["product_name"])
 
 
 def load_sales_mart(
@@ -68,12 +66,11 @@ def load_sales_mart(
 ) -> DataFrame:
     """Replace the mart of completed sales by month, product category and customer city."""
     month = (F.year("created_at").alias("year"), F.month("created_at").alias("month"))
-    orders = completed_orders(order_feed, "customer_id", "product_id", *month, "quantity", order_value())
-    sales = orders.where(F.isnotnull("year")).withColumns(_measures())
-    categorised = lookup_join(sales, products, ["product_id"], spread_by="order_id")
-    cities = [("customer_id", latest_customers(customer_feed, "city"), "customer_id")]
-    totals = roll_up(categorised, cities, ["year", "month", "category", "city"], _MEASURES)
-    mart = totals.withColumn("total_amount", dollars("total_amount"))
+    columns = ("customer_id", "product_id", *month, "quantity", order_value())
+    orders = completed_orders(order_feed, *columns).where(F.isnotnull("year"))
+    categorised = lookup_join(orders, products, ["product_id"], spread_by="order_id")
+    customers = latest_customers(customer_feed, "city")
+    mart = _totals(categorised, customers, "customer_id", by=["year", "month", "category", "city"])
     return store(mart, child(warehouse, "mart_monthly_sales"))
 
 
@@ -101,7 +98,7 @@ def partitioned_range_total(
     first_day: date = date(2025, 3, 1),
     last_day: date = date(2025, 3, 31),
 ) -> DataFrame:
-    """The number and value of the orders in a range of days, read from just that part of the fact."""
+    """The number and value of the orders in a range of days, from just that part of the fact."""
     fact = star_fact(spark, scratch_folder(spark, "dated-fact"))
     fact.replace(star_fact_rows(read_table(spark, data_dir, "order_feed")))
     return fact.read_days(first_day, last_day).agg(
@@ -109,6 +106,12 @@ def partitioned_range_total(
     )
 
 
-def _measures() -> dict[str, Column]:
-    """What each order adds to a total; the amount is in cents until the end."""
-    return dict(zip(_MEASURES, (F.lit(1), F.col("quantity"), cents("total_amount")), strict=True))
+def _totals(orders: DataFrame, dimension: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Orders, quantity and value by some attributes of the orders and of one dimension."""
+    measures = {
+        "order_count": F.lit(1),
+        "total_quantity": F.col("quantity"),
+        "total_cents": cents("total_amount"),
+    }
+    totals = roll_up(orders, [(key, dimension, key)], by, measures)
+    return totals.withColumn("total_amount", dollars("total_cents")).drop("total_cents")
