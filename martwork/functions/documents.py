@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from martwork.functions import ColumnOrName, as_column
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_XML_PROLOG = r"\A\uFEFF?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
+# Spark returns what it could read of a faulty document, and tells of the fault only in this field.
+_NOTE_FAULTS = {"columnNameOfCorruptRecord": "faulty"}
+_STRICT_JSON = {**_NOTE_FAULTS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_XML_DECLARATION = r"""<\?xml(?:\s+(?:version|encoding|standalone)\s*=\s*["'][\w.-]+["'])+\s*\?>"""
+_XML_PROLOG = rf"\A\uFEFF?(?:{_XML_DECLARATION})?(?:\s*<!DOCTYPE[^>\[]*>)?"
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
 
 
 def json_records(document: ColumnOrName, fields: str) -> Column:
     """The objects of a JSON array, with the ``fields`` given in DDL.
 
-    The result is null unless the whole text is one well-formed array. Spark on its own takes a
-    lone object for an array and ignores whatever follows the first value, so the text is read
-    inside an envelope whose last field is reached only if all before it is sound.
+    The result is null unless the whole text is one well-formed array that fits the fields. Spark
+    on its own takes a lone object for an array and ignores whatever follows the first value, so
+    the text is read inside an envelope whose last field comes after all of it.
     """
     envelope = F.concat(F.lit('{"records":'), as_column(document), F.lit(',"sealed":true}'))
-    parsed = F.from_json(envelope, f"records array<struct<{fields}>>, sealed boolean", _STRICT_JSON)
-    return _provided(parsed, lambda read: read["sealed"])["records"]
+    schema = f"records array<struct<{fields}>>, sealed boolean, faulty string"
+    return _if_intact(F.from_json(envelope, schema, _STRICT_JSON), lambda read: read["records"])
 
 
 def xml_records(document: ColumnOrName, root: str, record: str, fields: str) -> Column:
@@ -33,13 +36,13 @@ def xml_records(document: ColumnOrName, root: str, record: str, fields: str) ->
     body = F.regexp_replace(document, _XML_PROLOG, "")
     envelope = F.concat(F.lit("<envelope>"), body, F.lit("<sealed>true</sealed></envelope>"))
     roots = f"array<struct<`{record}`: array<struct<{fields}>>>>"
-    parsed = F.from_xml(envelope, f"`{root}` {roots}, _VALUE string, sealed boolean")
+    schema = f"`{root}` {roots}, _VALUE string, sealed boolean, faulty string"
 
     def records(read: Column) -> Column:
-        is_sound = read["sealed"] & read["_VALUE"].isNull() & (F.size(read[root]) == 1)
-        return F.when(is_sound, F.coalesce(F.get(read[root], 0)[record], F.array()))
+        is_alone = (F.array_size(read[root]) == 1) & read["_VALUE"].isNull()
+        return F.when(is_alone, F.coalesce(F.get(read[root], 0)[record], F.array()))
 
-    return F.transform(F.array(parsed), records)[0]
+    return _if_intact(F.from_xml(envelope, schema, _NOTE_FAULTS), records)
 
 
 def csv_header(document: ColumnOrName) -> Column:
@@ -73,6 +76,10 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _provided(value: Column, condition: Callable[[Column], Column]) -> Column:
-    """The value if it meets the condition, else null, evaluating it only once."""
-    return F.get(F.filter(F.array(value), condition), 0)
+def _if_intact(envelope: Column, contents: Callable[[Column], Column]) -> Column:
+    """The contents of a parsed envelope, or null. Binding it in a lambda parses it only once."""
+
+    def opened(read: Column) -> Column:
+        return F.when(read["sealed"] & read["faulty"].isNull(), contents(read))
+
+    return F.transform(F.array(envelope), opened)[0]

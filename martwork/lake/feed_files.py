@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwork.functions.dates import day_of, year_month
+from martwork.operators.compaction import compact
 from martwork.sources.files import child, scratch_folder
-from martwork.sources.layout import DatedTable, compact
+from martwork.sources.layout import DatedTable
 from martwork.sources.tables import SCHEMAS, read_table
 
 DAILY_FOLDER = "order_feed_by_day"
@@ -26,18 +27,15 @@ def compact_order_feed(
     """Rewrite the feed's small files as few per fetch month, and report on each month."""
     small = spark.read.schema(SCHEMAS["order_feed"]).parquet(source, recursiveFileLookup=True)
     small = small.withColumn("fetch_month", year_month("fetched_at"))
-    large = compact(small, target, "fetch_month", max_rows)
-
-    def files_per_month(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("fetch_month").agg(F.count_distinct("_metadata.file_path").alias(name))
-
+    months = compact(small, target, "fetch_month", max_rows)
+    large = spark.read.schema(small.schema).parquet(target)
     contents = large.groupBy("fetch_month").agg(
-        F.count("*").alias("row_count"),
         F.count_distinct("change_id").alias("change_count"),
         F.sum("quantity").alias("total_quantity"),
     )
-    with_before = contents.join(files_per_month(small, "files_before"), "fetch_month")
-    return with_before.join(files_per_month(large, "files_after"), "fetch_month")
+    return months.join(contents, "fetch_month").select(
+        "fetch_month", "row_count", "change_count", "total_quantity", "files_before", "files_after"
+    )
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:

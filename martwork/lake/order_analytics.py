@@ -17,7 +17,7 @@ from martwork.operators.ordering import asc, desc
 from martwork.operators.windows import SplitWindow
 from martwork.session import run_together
 from martwork.sources.catalog import NamedTable
-from martwork.sources.files import child, scratch_folder
+from martwork.sources.files import child, materialize, scratch_folder
 from martwork.sources.lake import Lake
 from martwork.sources.tables import read_table
 
@@ -51,8 +51,8 @@ def ask(table: NamedTable, question: str) -> DataFrame:
 
 def customer_order_features(orders: DataFrame) -> DataFrame:
     """Each completed, dated and priced order in the context of the same customer's other orders."""
-    sales = dated(completed(orders)).where(F.isnotnull("revenue"))
-    sales = sales.select("row_no", "customer_name", "order_date", cents("revenue").alias("cents"))
+    priced = dated(completed(orders)).withColumn("cents", cents("revenue")).dropna(subset="cents")
+    sales = materialize(priced.select("row_no", "customer_name", "order_date", "cents"))
 
     def mean_in_dollars(total: Column, count: Column) -> Column:
         return rounded_ratio(total, count * 100, half_even=True)

@@ -17,24 +17,28 @@ from martwork.sources.tables import read_table
 def resolve_identities(records: DataFrame, record_id: str, keys: Sequence[str]) -> DataFrame:
     """Group the records that share a non-null value in any key, directly or through a chain.
 
-    Each record gets ``master_id``, the smallest id of its group, and ``group_size``. A record is
-    linked only to the first holder of each of its values, so a placeholder that millions share
-    makes as many links as it has holders, and not a link for every pair of them.
+    Each record gets ``master_id``, the smallest id of its group, and ``group_size``.
+
+    A shared value is represented by its first holder. Only records whose values have different
+    first holders link anything, so a placeholder that millions share is a single node of the
+    graph, and no pairs are ever formed among its holders.
     """
     records = materialize(records.select(record_id, *keys))
-    holdings = records.unpivot(record_id, list(keys), "key", "value").where("value IS NOT NULL")
-    shared = repeated_keys(holdings, ["key", "value"], F.min(record_id).alias("first_holder"))
-    links = lookup_join(holdings, measured(shared), ["key", "value"], spread_by=record_id)
-
-    roots = component_roots(links, record_id, "first_holder")
-    members = roots.union(roots.select("root", "root").distinct()).toDF(record_id, "master_id")
+    holders = [f"_first_{key}" for key in keys]
+    held = records
+    for key, holder in zip(keys, holders, strict=True):
+        shared = repeated_keys(records.dropna(subset=key), [key], F.min(record_id).alias(holder))
+        lookup = measured(shared.select(key, holder))
+        held = lookup_join(held, lookup, [key], "left", spread_by=record_id)
+    anchor = F.least(record_id, *holders).alias("node")
+    anchored = materialize(held.select(record_id, anchor, *holders))
+
+    links = anchored.select("node", F.explode(F.array(*holders)).alias("holder"))
+    roots = component_roots(links, "node", "holder")
+    rooted = lookup_join(anchored, roots, ["node"], "left", spread_by=record_id)
+    members = rooted.select(record_id, F.coalesce("root", "node").alias("master_id"))
     group_size = F.count("*").alias("group_size")
-    members = with_group_aggregates(members, ["master_id"], group_size, spread_by=record_id)
-    return records.join(members, record_id, "left").select(
-        record_id,
-        F.coalesce("master_id", record_id).alias("master_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    return with_group_aggregates(members, ["master_id"], group_size, spread_by=record_id)
 
 
 def customer_identity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet dataset at ``path``, replacing it, and read it back."""
+    """Write ``rows`` as the Parquet dataset at ``path``, replacing it, and read it back.
+
+    The rows must not themselves be read from ``path``; ``VersionedTable`` serves for that.
+    """
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

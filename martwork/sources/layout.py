@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from martwork.functions.dates import year_month
 from martwork.session import parallelism
-from martwork.sources.files import child, exists, read_if_present, store, verify_row_count
+from martwork.sources.files import child, exists, read_if_present, store
 
 _MONTH = "year_month"
 
@@ -92,23 +92,3 @@ def store_in_order(rows: DataFrame, path: str, position: str) -> DataFrame:
     """Store rows in files that, taken in name order, hold them by their unique ``position``."""
     files = min(parallelism(rows.sparkSession), _MAX_ORDERED_FILES)
     return store(rows.repartitionByRange(files, position).sortWithinPartitions(position), path)
-
-
-def compact(source: DataFrame, target: str, folder_column: str, max_rows: int) -> DataFrame:
-    """Copy a Parquet dataset to a new place as few large files, and return the verified copy.
-
-    No file mixes values of ``folder_column`` or exceeds ``max_rows``, and a value gets at most
-    twice as many files as it needs. The source is only read; an existing target is an error.
-    """
-    # One entry per output folder, each of which Spark has to track here in any case.
-    folder = F.coalesce(F.col(folder_column).cast("string"), F.lit(""))
-    sizes = dict(source.groupBy(folder).count().collect())
-    needed = [-(-rows // max_rows) for rows in sizes.values()]
-    files = F.map_from_arrays(F.lit(list(sizes)), F.lit(needed))[folder] if sizes else F.lit(1)
-
-    dealt = source.withColumn("_file", F.pmod(place_in_source(), files))
-    writer = dealt.repartition(folder_column, "_file").drop("_file").write
-    writer.partitionBy(folder_column).option("maxRecordsPerFile", max_rows).parquet(target)
-    copy = source.sparkSession.read.schema(source.schema).parquet(target)
-    verify_row_count(target, expected=sum(sizes.values()), found=copy.count())
-    return copy

@@ -76,7 +76,9 @@ def load_sales_increment(
         with log.step("upsert_fact") as loading:
             upsert_sales(fact, as_sales(good))
             loading.rows = staging.rows - screening.rows
-        mark.advance(newest)
+        with log.step("advance_mark") as marking:
+            mark.advance(newest)
+            marking.rows = 1
     return fact.read()
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from martwork.functions.dates import day_of
 from martwork.functions.numbers import cents, dollars, sum_money
 from martwork.model.feeds import (
+    CUSTOMER_KEY,
     VERSION,
     completed_orders,
     current_orders,
     latest_customers,
     order_value,
 )
+from martwork.operators.dedup import latest_per_key
 from martwork.operators.dimensions import calendar_spanning
 from martwork.operators.joins import lookup_join, roll_up
 from martwork.session import run_together
@@ -50,7 +52,9 @@ def load_star_schema(
     """Replace the fact of dated orders and its three dimensions; return sales by product."""
     spark = order_feed.sparkSession
     fact = star_fact(spark, warehouse)
-    customers = latest_customers(customer_feed, "customer_name", "city").drop(*VERSION)
+    # A customer with only undated changes still gets a row, so that their orders can be joined.
+    changes = customer_feed.select(*CUSTOMER_KEY, *VERSION, "customer_name", "city")
+    customers = latest_per_key(changes, CUSTOMER_KEY, VERSION).drop(*VERSION)
     dim_product, *_ = run_together(
         spark,
         lambda: store(products, child(warehouse, "dim_product")),

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 import math
+from contextlib import suppress
 from datetime import date, datetime
 from fractions import Fraction
 
@@ -90,6 +92,17 @@ def test_json_must_be_one_whole_array(spark):
     assert on_texts(spark, sound + broken, sizes) == [2, 0, *[None] * len(broken)]
 
 
+def test_json_with_a_character_missing_is_judged_as_python_judges_it(spark):
+    def size(document):
+        with suppress(ValueError):
+            return len(json.loads(document))
+
+    whole = '[{"n": 1, "list": [null, "a"], "other": {"b": true}}, {"n": null, "list": []}]'
+    damaged = [whole[:index] + whole[index + 1 :] for index in range(len(whole))]
+    sizes = F.array_size(documents.json_records("text", "n int, list array<string>"))
+    assert on_texts(spark, damaged, sizes) == [size(document) for document in damaged]
+
+
 def test_first_key_is_the_first_written(spark):
     record = documents.json_records("text", "codes map<string, string>")[0]
     texts = ['[{"codes": {"Z": {}, "A": {}}}]', '[{"codes": {}}]', "[{}]"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwork.lake.landing_zone import read_received_files
 from martwork.model.feeds import UPDATE_DAY, updated_after, updated_on
 from martwork.operators.changes import upsert
+from martwork.operators.compaction import compact
 from martwork.sources import files, layout
 from martwork.sources.catalog import NamedTable
 from martwork.sources.csv_files import read_csv, write_csv
@@ -144,13 +145,13 @@ def test_compaction_bounds_file_sizes_even_for_identical_rows(spark, tmp_path):
     part = F.when(F.col("id") < 950, "big").when(F.col("id") < 990, "small")
     rows = spark.range(0, 1000, 1, 40).select(F.lit(1).alias("n"), part.alias("part"))
     source = files.store(rows, f"{tmp_path}/in")
-    copy = layout.compact(source, f"{tmp_path}/out", "part", max_rows=100)
-    assert rows_of(copy) == rows_of(source)
+    report = compact(source, f"{tmp_path}/out", "part", max_rows=100)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(source)
     sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path / "out" / "part=big")]
     assert max(sizes) <= 100 and len(sizes) <= 20
-    assert len(data_files(tmp_path / "out" / "part=small")) == 1
+    assert rows_of(report) == [("big", 950, 38, len(sizes)), ("small", 40, 2, 1), (None, 10, 1, 1)]
     with pytest.raises(AnalysisException, match="already exists"):
-        layout.compact(source, f"{tmp_path}/in", "part", max_rows=100)
+        compact(source, f"{tmp_path}/in", "part", max_rows=100)
 
 
 def test_lake_inventory_finds_nested_files_under_any_root(spark, tmp_path):

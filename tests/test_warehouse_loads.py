@@ -191,7 +191,7 @@ def test_a_star_rerun_leaves_nothing_of_the_first_run(spark, orders, customers,
     in_april = order_change(1, 10, 2, created_at=datetime(2025, 4, 1))
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         for feed in ([in_april], [order_change(2, 11, 2), order_change(3, 12, 4, product_id=9)]):
-            people = customers(customer_change(1, len(feed), 1, "Velmora"))
+            people = customers(customer_change(1, len(feed), 1, "Velmora", updated_at=None))
             report = load_star_schema(orders(*feed), people, products, warehouse)
     assert rows_of(report) == [("Lamp", 1, 2, 10.0)]
     tables = ("fact_star_sales", "dim_date", "dim_customer", "dim_product")
