@@ -26,5 +26,5 @@ def first_key(entries: ColumnOrName, default: Any) -> Column:
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that are true, as a list in the given order."""
-    labels = (F.when(condition, name) for name, condition in conditions.items())
-    return F.array_compact(F.array(*labels))
+    labels = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*labels), "")

@@ -53,7 +53,8 @@ def load_store_dumps(spark: SparkSession, raw: str, curated: str) -> DataFrame:
     used_files = store(headers, child(curated, "files")).where(~F.col("is_set_aside"))
 
     records = lines.drop("place").where((F.col("line") != "") & ~is_header)
-    records = lookup_join(records, used_files, ["file"], "left_semi", spread_by="block")
+    within_file = F.struct("block", "line")
+    records = lookup_join(records, used_files, ["file"], "left_semi", spread_by=within_file)
     typed = _typed_values(signed=False)
     rules = {"field_count": F.col("is_malformed")} | {f"bad_{n}": F.isnull(n) for n in typed}
     good, bad = split_by_rules(parse_lines(records, STORE_COLUMNS).withColumns(typed), rules)

@@ -42,7 +42,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     null_safe: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.

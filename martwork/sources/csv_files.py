@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwork.session import parallelism
-
 # Inner quotes are doubled, and white space is data.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WITH_HEADER = {**_DIALECT, "header": "true", "dateFormat": "yyyy-MM-dd"}
@@ -33,26 +31,22 @@ def read_csv(
 def land_dumps(dumps: DataFrame, folder: str, content: str, dump_id: str) -> None:
     """Write CSV texts that are held in a column as files, replacing those of an earlier run.
 
-    Dumps with the same header are packed into shared files under a single header line, because
-    one file per dump would bury a lake in small files.
+    The dumps of an input partition that have the same header are packed into one file under a
+    single header line, because one file per dump would bury a lake in small files.
     """
     text = F.col(content)
     header = F.substring_index(text, "\n", 1)
-    packs = dumps.where(text != "").withColumns(
-        {
-            "layout": F.md5(header),
-            "pack": F.pmod(F.xxhash64(dump_id), F.lit(parallelism(dumps.sparkSession))),
-        }
-    )
-    opens_file = F.row_number().over(Window.partitionBy("layout", "pack").orderBy(dump_id)) == 1
+    folders = {"layout": F.md5(header), "pack": F.spark_partition_id()}
+    packs = dumps.where(text != "").withColumns(folders)
+    opens_file = F.row_number().over(Window.partitionBy(*folders).orderBy(dump_id)) == 1
     records = F.substr(text, F.length(header) + 2)
     (
         packs.withColumn("text", F.when(opens_file, text).otherwise(records))
-        .sortWithinPartitions("layout", "pack", dump_id)
-        .select("layout", "pack", "text")
+        .sortWithinPartitions(*folders, dump_id)
+        .select(*folders, "text")
         .write.mode("overwrite")
         .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .partitionBy("layout", "pack")
+        .partitionBy(*folders)
         .text(folder)
     )
 

@@ -1,5 +1,6 @@
 """Paths and Parquet folders on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -22,6 +23,13 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def plain_name(name: str) -> str:
+    """Check that the name of a job, run or load can safely become the name of a folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"{name!r} may hold only letters and digits, and after them also _ . -")
+    return name
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a glob pattern below ``folder``, relative to it and sorted."""
     file_system, path = _locate(spark, child(folder, pattern))
@@ -36,12 +44,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def depth_of(spark: SparkSession, path: str) -> int:
-    """How many names the absolute form of a path has below the root of its file system."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).depth()
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors share; it goes away when the application ends."""
     folder = child(_shared_folder(spark), f"martwork-{purpose}-{uuid.uuid4().hex}")

@@ -90,5 +90,5 @@ def store_clustered(rows: DataFrame, path: str, key: str, spread_by: Column) ->
 
 def store_in_order(rows: DataFrame, path: str, position: str) -> DataFrame:
     """Store rows in files that, taken in name order, hold them by their unique ``position``."""
-    files = min(parallelism(rows.sparkSession), _MAX_ORDERED_FILES)
-    return store(rows.repartitionByRange(files, position).sortWithinPartitions(position), path)
+    limit = [_MAX_ORDERED_FILES] if parallelism(rows.sparkSession) > _MAX_ORDERED_FILES else []
+    return store(rows.repartitionByRange(*limit, position).sortWithinPartitions(position), path)

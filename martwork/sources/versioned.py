@@ -12,7 +12,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from martwork.sources.files import child, exists, find, read_folders
+from martwork.sources.files import child, exists, find, plain_name, read_folders
 
 IDS_PER_SHARD = 2**24
 MAX_SHARDS = 4096
@@ -57,7 +57,10 @@ class VersionedTable:
         return self._read(list(self._current_shards().values()))
 
     def add_column(self, name: str, data_type: str, default: Any) -> Self:
-        """The table with one more column, without rewriting any data."""
+        """The table with one more column, without rewriting any data.
+
+        Make all later merges through the result, since a merge writes only the columns it knows.
+        """
         schema = f"{self.schema}, {name} {data_type}"
         return replace(self, schema=schema, defaults={**self.defaults, name: default})
 
@@ -72,7 +75,7 @@ class VersionedTable:
         ``combine`` must return a row for every stored key, so deletes are kept as flags. A merge
         with a ``load_id`` happens only once, however often it is called.
         """
-        if load_id and find(self.spark, self.path, f"v{'?' * 8}-{load_id}/{_MARKER}"):
+        if load_id and plain_name(load_id) in self._finished_loads():
             return
         shard = F.coalesce(F.pmod(self.shard_by, F.lit(MAX_SHARDS)), F.lit(0))
         touched = batch.agg(F.collect_set(shard)).first()[0]
@@ -97,6 +100,9 @@ class VersionedTable:
         rows = read_folders(self.spark, folders, self.schema)
         return rows.fillna(dict(self.defaults)) if self.defaults else rows
 
+    def _finished_loads(self) -> set[str]:
+        return {version.partition("-")[2] for version in _finished_folders(self.spark, self.path)}
+
     def _current_shards(self) -> dict[int, str]:
         finished = set(_finished_folders(self.spark, self.path))
         current = {}
@@ -127,7 +133,7 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add ``rows`` unless this load has finished before, and return the load as stored."""
-        folder = child(self.path, f"load-{load_id}")
+        folder = child(self.path, f"load-{plain_name(load_id)}")
         if not exists(self.spark, child(folder, _MARKER)):
             _marking_writer(rows).mode("overwrite").parquet(folder)
         return read_folders(self.spark, [folder], self.schema)

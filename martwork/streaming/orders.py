@@ -104,5 +104,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows per hour and status, for the hours that the stream's watermark has closed."""
     root = scratch_folder(spark, "order-stream")
-    run_streams(count_hourly_changes(stream_table(spark, data_dir, "order_feed"), root))
+    # Every shuffle partition keeps a state store of its own, and a few days of hours need few.
+    stream_session = spark.newSession()
+    stream_session.conf.set("spark.sql.shuffle.partitions", "4")
+    run_streams(count_hourly_changes(stream_table(stream_session, data_dir, "order_feed"), root))
     return Lake(spark, root).read("gold", "hourly_changes")

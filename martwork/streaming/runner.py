@@ -33,8 +33,17 @@ def to_parquet(stream: DataFrame, root: str, *table: str) -> DataStreamWriter:
 def per_batch(
     stream: DataFrame, root: str, job_name: str, load: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """Call ``load(rows, load_id)`` for each batch. A replayed batch gets the same id again."""
-    writer = stream.writeStream.foreachBatch(lambda rows, number: load(rows, f"batch{number}"))
+    """Call ``load(rows, load_id)`` for each batch. A replayed batch gets the same id again.
+
+    The id includes that of the checkpoint, so the batches of a stream that has been started
+    afresh are not mistaken for those of its predecessor and skipped.
+    """
+
+    def load_batch(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load(rows, f"batch{number}-{stream_id}")
+
+    writer = stream.writeStream.foreachBatch(load_batch)
     return writer.option("checkpointLocation", child(root, "checkpoints", job_name))
 
 

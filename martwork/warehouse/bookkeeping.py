@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from martwork.functions.dates import moment
 from martwork.operators.shaping import utc_now
-from martwork.sources.files import child, read_if_present
+from martwork.sources.files import child, plain_name, read_if_present
 
 _MARKS_SCHEMA = "mark timestamp_ntz"
 _LOG_SCHEMA = """
@@ -45,7 +45,7 @@ class Mark:
 
     @property
     def _path(self) -> str:
-        return child(self.warehouse, "load_marks", f"job_name={self.job_name}")
+        return child(self.warehouse, "load_marks", f"job_name={plain_name(self.job_name)}")
 
 
 @dataclass
@@ -60,7 +60,7 @@ class StepLog:
 
     def __init__(self, spark: SparkSession, warehouse: str, job_name: str, run_id: str) -> None:
         self._spark = spark
-        self._path = child(warehouse, "load_log", f"job_name={job_name}")
+        self._path = child(warehouse, "load_log", f"job_name={plain_name(job_name)}")
         entries = read_if_present(spark, self._path, _LOG_SCHEMA).where(F.col("run_id") == run_id)
         succeeded = F.when(F.col("status") == "success", F.col("step_name"))
         attempts, finished = entries.agg(F.max("attempt"), F.collect_set(succeeded)).first()

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwork.model.feeds import is_completed, latest_orders, order_value, updated_after
-from martwork.sources.files import child, store
+from martwork.sources.files import child, plain_name, store
 from martwork.sources.versioned import AppendOnlyTable
 from martwork.warehouse.bookkeeping import StepLog
 from martwork.warehouse.incremental import INITIAL_MARK
@@ -45,12 +45,13 @@ def load_orders(
     """
     spark = order_feed.sparkSession
     log, fact = StepLog(spark, warehouse, ORDER_JOB, run_id), completed_fact(spark, warehouse)
+    staging = child(warehouse, "staging", ORDER_JOB, plain_name(run_id))
 
     def keep(rows: DataFrame, name: str) -> DataFrame:
-        return store(rows, child(warehouse, "staging", ORDER_JOB, run_id, name))
+        return store(rows, child(staging, name))
 
     def kept(name: str) -> DataFrame:
-        return spark.read.parquet(child(warehouse, "staging", ORDER_JOB, run_id, name))
+        return spark.read.parquet(child(staging, name))
 
     details = ("customer_id", "product_id", "quantity", "price", "order_status", "is_deleted")
     steps = {

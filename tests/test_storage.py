@@ -22,7 +22,7 @@ from martwork.sources.database import Database, embedded_database
 from martwork.sources.lake import Lake
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import AppendOnlyTable, VersionedTable, id_ranges
-from tests.support import data_files, frame, in_order, order_change, plan_of, rows_of
+from tests.support import data_files, frame, in_order, order_change, plan_of, rows_of, setting
 
 KEYED = "id long, version long"
 TRICKY_TEXTS = [None, "", " padded ", 'a,"b"\\', "two\nlines", "Новарель \U0001f600", "x" * 40_000]
@@ -99,6 +99,12 @@ def test_a_load_is_appended_once_and_only_when_finished(spark, tmp_path):
     assert rows_of(log.read(), "id") == [(1,), (4,)]
 
 
+@pytest.mark.parametrize("load_id", ["..", "a/b", "*", "_hidden"])
+def test_a_load_id_cannot_reach_outside_its_folder(spark, tmp_path, load_id):
+    with pytest.raises(ValueError, match="letters and digits"):
+        AppendOnlyTable(spark, str(tmp_path), KEYED).append(frame(spark, KEYED, []), load_id)
+
+
 def spoil(paths):
     """Overwrite files with made-up garbage, so that any attempt to read them fails."""
     for path in paths:
@@ -135,7 +141,8 @@ def test_clustered_files_cover_separate_key_ranges_and_share_a_hot_key(spark, tm
 
 
 def test_ordered_files_hold_the_rows_in_name_order(spark, tmp_path):
-    layout.store_in_order(spark.range(5_000).repartition(5), str(tmp_path), "id")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        layout.store_in_order(spark.range(5_000).repartition(5), str(tmp_path), "id")
     paths = sorted(data_files(tmp_path))
     assert len(paths) > 1
     assert [n for path in paths for n in pq.read_table(path)["id"].to_pylist()] == [*range(5_000)]

@@ -81,6 +81,14 @@ def test_a_backlog_comes_in_batches_and_bad_rows_are_quarantined(spark, tmp_path
     assert failures == [(2, "null_order_id"), (3, "negative_price")]
 
 
+def test_a_stream_with_a_new_checkpoint_has_new_load_ids(spark, tmp_path, deliver):
+    deliver("order_feed", [order_change(1, 10, 2)])
+    feed, load_ids = stream_table(spark, str(tmp_path), "order_feed"), set()
+    for job in ("old", "new"):
+        run_streams([per_batch(feed, str(tmp_path), job, lambda _, load_id: load_ids.add(load_id))])
+    assert len(load_ids) == 2
+
+
 def test_a_closed_hour_is_final(spark, tmp_path, deliver):
     for days in ([1, 3, 5], [1, 3, 9]):
         deliver("order_feed", [order_change(day, day, day) for day in days])
