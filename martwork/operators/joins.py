@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwork.operators.skew import frequent_key_hashes, key_hash_in
-from martwork.session import parallelism
+from martwork.session import fits_broadcast, parallelism
 from martwork.sources.files import materialize
 
 _SALT = "_salt"
@@ -30,12 +30,6 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwork.sources.files import no_rows, verify_row_count
+from martwork.sources.files import absolute, no_rows, verify_row_count
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,9 @@ class NamedTable:
         self._run("DROP TABLE IF EXISTS IDENTIFIER(?)")
 
     def _create(self, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.location)
+        # The catalog would take a relative path to lie inside its own warehouse folder.
+        path = absolute(self.spark, self.location)
+        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=path)
 
     def _run(self, statement: str, **tables: DataFrame) -> None:
         self.spark.sql(statement, args=[self.name], **tables)

@@ -44,13 +44,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path as a full URI."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors share; it goes away when the application ends."""
     folder = child(_shared_folder(spark), f"martwork-{purpose}-{uuid.uuid4().hex}")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwork.functions.dates import year_month
-from martwork.session import parallelism
-from martwork.sources.files import child, exists, read_if_present, store
+from martwork.session import fits_broadcast, parallelism
+from martwork.sources.files import child, find, read_if_present, store
 
 _MONTH = "year_month"
 
@@ -40,14 +40,15 @@ class DatedTable:
         """Replace a range of days by those of ``rows``, without touching any other day's files."""
         if not self.day_folders:
             raise ValueError("Only a table with day folders can have single days replaced")
+        days = map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
+        folders = [child(self.path, f"{_MONTH}={d:%Y-%m}", f"{self.date_column}={d}") for d in days]
+        old_files = {folder: find(self.spark, folder, "*.parquet") for folder in folders}
         rows = rows.where(F.col(self.date_column).between(first_day, last_day))
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         # A dynamic overwrite passes over the days for which it has no rows.
-        written = set(rows.agg(F.collect_set(self.date_column)).first()[0])
-        for day in map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1)):
-            folder = child(self.path, f"{_MONTH}={day:%Y-%m}", f"{self.date_column}={day}")
-            if day not in written and exists(self.spark, folder):
+        for folder, files in old_files.items():
+            if files and files == find(self.spark, folder, "*.parquet"):
                 store(rows.drop(self.date_column).limit(0), folder)
 
     def read(self) -> DataFrame:
@@ -65,8 +66,12 @@ class DatedTable:
         return read_if_present(self.spark, self.path, f"{self.schema}, {_MONTH} string")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Unlike a repartition, a rebalance splits a day that is too large for one task.
-        by_day = rows.hint("rebalance", self.date_column)
+        if self.day_folders and fits_broadcast(rows):
+            # A small table spends its time opening files, which a rebalance leaves to few tasks.
+            by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
+        else:
+            # Unlike a repartition, a rebalance splits a day that is too large for one task.
+            by_day = rows.hint("rebalance", self.date_column)
         arranged = by_day.withColumn(_MONTH, year_month(self.date_column))
         arranged = arranged.sortWithinPartitions(_MONTH, self.date_column)
         folders = [_MONTH, self.date_column] if self.day_folders else [_MONTH]

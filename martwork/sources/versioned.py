@@ -52,6 +52,11 @@ class VersionedTable:
     shard_by: Column
     defaults: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def shard(self) -> Column:
+        """The number of a row's shard, below ``MAX_SHARDS``."""
+        return F.zeroifnull(F.pmod(self.shard_by, F.lit(MAX_SHARDS)))
+
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
         return self._read(list(self._current_shards().values()))
@@ -77,14 +82,13 @@ class VersionedTable:
         """
         if load_id and plain_name(load_id) in self._finished_loads():
             return
-        shard = F.coalesce(F.pmod(self.shard_by, F.lit(MAX_SHARDS)), F.lit(0))
-        touched = batch.agg(F.collect_set(shard)).first()[0]
+        touched = batch.agg(F.collect_set(self.shard)).first()[0]
         if not touched:
             return
         current = self._current_shards()
         stored = self._read([current[number] for number in touched if number in current])
         merged = combine(stored, batch).select(*stored.columns).to(stored.schema)
-        merged = merged.withColumn(_SHARD, shard)
+        merged = merged.withColumn(_SHARD, self.shard)
         if len(touched) > _SHARDS_WRITTEN_WITHOUT_SHUFFLE:
             merged = merged.hint("rebalance", _SHARD)
         _marking_writer(merged).partitionBy(_SHARD).parquet(self._next_version(load_id))

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwork.functions.numbers import cents, dollars
@@ -15,7 +15,7 @@ from martwork.operators.joins import lookup_join, roll_up
 from martwork.session import run_together
 from martwork.sources.files import child, scratch_folder, store
 from martwork.sources.tables import read_table
-from martwork.sources.versioned import VersionedTable, id_ranges
+from martwork.sources.versioned import MAX_SHARDS, VersionedTable, id_ranges
 from martwork.warehouse.bookkeeping import Mark
 from martwork.warehouse.customer_dimension import FIRST_LOAD, version_customers
 from martwork.warehouse.incremental import as_sales
@@ -47,17 +47,16 @@ def load_keyed_sales(
     mark, fact = Mark(spark, warehouse, KEYED_SALES_JOB), keyed_fact(spark, warehouse)
     staging = child(warehouse, "staging", KEYED_SALES_JOB)
     changes = as_sales(updated_after(order_feed, mark.read(INITIAL_MARK)))
-    customers, staged, last_sale_key = run_together(
+    customers, staged = run_together(
         spark,
         lambda: version_customers(customer_feed, warehouse, run_date),
         lambda: store(latest_per_key(changes, ORDER_KEY, VERSION), staging),
-        lambda: greatest_key(fact.read(), "sale_key"),
     )
     current = customers.where(F.col("is_current") == 1).select("customer_id", "customer_key")
 
     def add_or_replace(stored: DataFrame, orders: DataFrame) -> DataFrame:
         sales = lookup_join(orders, current, ["customer_id"], spread_by="order_id")
-        sales = assign_unique_keys(sales, ORDER_KEY, "sale_key", after=last_sale_key)
+        sales = _with_new_sale_keys(sales, stored, fact.shard)
         sales = sales.withColumn("load_date", F.lit(run_date)).select(*stored.columns)
         row = F.coalesce("new", "old").withField("sale_key", F.coalesce("old", "new")["sale_key"])
         pairs = pair_rows(stored, sales, ORDER_KEY)
@@ -86,3 +85,13 @@ def scd2_warehouse_load(
     warehouse = scratch_folder(spark, "keyed-sales")
     load_keyed_sales(*(fetched_before(feed, first_load) for feed in feeds), warehouse, first_load)
     return load_keyed_sales(*feeds, warehouse, today)
+
+
+def _with_new_sale_keys(sales: DataFrame, stored: DataFrame, shard: Column) -> DataFrame:
+    """Give sales unused keys, looking only at the ``stored`` rows of the shards that they touch.
+
+    A key is a serial number combined with the number of its shard, so other shards cannot hold it.
+    """
+    last_serial = greatest_key(stored, "sale_key") // MAX_SHARDS
+    numbered = assign_unique_keys(sales, ORDER_KEY, "serial", after=last_serial)
+    return numbered.withColumn("sale_key", F.col("serial") * MAX_SHARDS + shard)

@@ -191,8 +191,9 @@ def test_received_files_become_landed_rows(spark, tmp_path):
 
 
 def test_named_table_is_replaced_extended_emptied_and_dropped(spark, tmp_path):
-    table = NamedTable(spark, "test_named_table", str(tmp_path / "rows"))
+    table = NamedTable(spark, "test_named_table", os.path.relpath(tmp_path / "rows"))
     assert [table.load(frame(spark, KEYED, [(1, 1)])) for _ in range(2)] == [1, 1]
+    assert data_files(tmp_path / "rows")
     table.add_column("flag", "int", default_sql="0")
     table.append(frame(spark, "extra string, flag int, id long", [("drifted", 1, 2)]))
     table.append(frame(spark, "version long, id long", [(9, 3)]))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from martwork.sources.versioned import AppendOnlyTable, VersionedTable
+from martwork.sources.versioned import IDS_PER_SHARD, AppendOnlyTable, VersionedTable
 from martwork.warehouse import customer_dimension, incremental, order_load, order_updates
 from martwork.warehouse.backfill import backfill_days, load_day
 from martwork.warehouse.bookkeeping import Mark, StepLog, read_step_log
@@ -186,6 +186,14 @@ def test_keyed_sales_keep_their_version_and_survive_a_stop(spark, orders, custom
     assert spark.read.parquet(f"{warehouse}/staging/keyed_sales").isEmpty()
 
 
+def test_sale_keys_of_different_shards_never_collide(spark, orders, customers, warehouse):
+    people = customers(customer_change(1, 1, 1, "Velmora"))
+    for day in (2, 3):
+        feed = [order_change(day * 100 + n, day * IDS_PER_SHARD + n, day) for n in range(100)]
+        load_keyed_sales(orders(*feed), people, warehouse, march(day))
+    assert len(set(rows_of(keyed_fact(spark, warehouse).read(), "sale_key"))) == 200
+
+
 def test_a_star_rerun_leaves_nothing_of_the_first_run(spark, orders, customers, warehouse):
     products = frame(spark, "products", [(1, "Lamp", "Lighting")])
     in_april = order_change(1, 10, 2, created_at=datetime(2025, 4, 1))
