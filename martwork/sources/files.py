@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return folder
+    return absolute(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
