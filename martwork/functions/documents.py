@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwork.functions import ColumnOrName, as_column
+from martwork.functions.text import empty_as_null
 
 # Spark returns what it could read of a faulty document, and tells of the fault only in this field.
 _NOTE_FAULTS = {"columnNameOfCorruptRecord": "faulty"}
@@ -48,8 +49,7 @@ def xml_records(document: ColumnOrName, root: str, record: str, fields: str) ->
 def csv_header(document: ColumnOrName) -> Column:
     """The column names on the first line of a CSV text; none for a null or empty text."""
     first_line = F.regexp_extract(document, r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    names = F.transform(csv_fields(first_line), _unquoted)
-    return F.when(as_column(document) != "", names).otherwise(F.array())
+    return F.when(as_column(document) != "", csv_fields(first_line)).otherwise(F.array())
 
 
 def csv_lines(document: ColumnOrName) -> Column:
@@ -59,16 +59,16 @@ def csv_lines(document: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a line, however many, still quoted. ``from_csv`` needs their number fixed."""
+    """The fields of a line, however many. ``from_csv`` needs their number to be fixed."""
     line = as_column(line)
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    unquoted = F.transform(as_written, _unquoted)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def csv_value(fields: ColumnOrName, position: ColumnOrName) -> Column:
-    """The text of the field at a position from 1; null if it is empty or the position is 0."""
-    field = F.get(fields, as_column(position).cast("int") - 1)
-    return F.when(~field.isin("", '""'), _unquoted(field))
+    """The field at a position from 1; null if it is empty or the position is 0."""
+    return empty_as_null(F.get(fields, as_column(position).cast("int") - 1))
 
 
 def _unquoted(field: Column) -> Column:

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.master": "local[*]",
+        # Tiny queries end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/New_York",
