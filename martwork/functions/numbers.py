@@ -41,6 +41,11 @@ def add_known(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division towards zero. ``/`` would go through doubles, which lose large numbers."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def rounded_ratio(
     numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2, *, half_even: bool = False
 ) -> Column:
@@ -67,20 +72,24 @@ def rounded_density(count: ColumnOrName, extent: ColumnOrName) -> Column:
     return F.when(as_written == extent, exact).otherwise(F.bround(F.try_divide(count, extent), 2))
 
 
+def floor_of_mean(total: Column, count: Column) -> Column:
+    """The exact mean ``total / count`` rounded down; null if there is no mean.
+
+    A whole number is above the mean exactly if it is above this.
+    """
+    divisor = F.when(count > 0, count)
+    return whole_quotient(total - F.pmod(total, divisor), divisor)
+
+
 def against_mean(value: ColumnOrName, total: ColumnOrName, count: ColumnOrName) -> Column:
     """1, 0 or -1 as a whole number is above, at or below the exact mean ``total / count``.
 
-    The whole part of the mean and its remainder are compared in turn, which cannot overflow.
     The result is null if the value is null or there is no mean.
     """
     value, total, count = as_column(value), as_column(total), as_column(count)
-    divisor = F.when(count > 0, count)
-    whole_part = F.call_function("div", total, divisor)
-    return (
-        F.when(value > whole_part, 1)
-        .when(value < whole_part, -1)
-        .when(value == whole_part, -F.signum(total % divisor).cast("int"))
-    )
+    floor = floor_of_mean(total, count)
+    is_at_mean = (value == floor) & (floor * count == total)
+    return F.when(value > floor, 1).when(is_at_mean, 0).when(value <= floor, -1)
 
 
 def mean_exceeds(total: Column, count: Column, other_total: Column, other_count: Column) -> Column:

@@ -33,8 +33,9 @@ def top_position(rows: DataFrame, order: Order, count: int) -> Column:
     excluded = F.greatest(F.lit(False), *(F.isnull(column.name) for column in order))
     competing_first = [SortKey("_excluded", descending=False, nulls_first=False), *order]
     leaders = _leaders(rows.withColumn("_excluded", excluded), competing_first, count)
-    keys = F.transform("leaders", lambda row: F.when(~row["_excluded"], row[key]))
-    return F.nullifzero(F.array_position(leaders.select(keys).scalar(), F.col(key))).cast("int")
+    competing = F.filter("leaders", lambda row: ~row["_excluded"])
+    places = F.transform(competing, lambda row, index: F.struct(row[key], index + 1))
+    return F.try_element_at(leaders.select(F.map_from_entries(places)).scalar(), F.col(key))
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwork.functions.numbers import add_known
+from martwork.functions.numbers import add_known, whole_quotient
 from martwork.operators.joins import join_on
 from martwork.operators.ordering import Order, backwards, sort_columns
 from martwork.operators.skew import choose_cuts
@@ -80,14 +80,13 @@ class SplitWindow:
         local = self._in_segment(F.dense_rank().over(self._window(ties)))
         return self._output(name, local + F.zeroifnull(values_before))
 
-    def ntile(self, name: str, tiles: int) -> Self:
-        """Which of ``tiles`` near-equal tiers of the group a row is in; larger tiers come first."""
+    def ntile(self, name: str, tiers: int) -> Self:
+        """Which of the near-equal ``tiers`` of the group a row is in; larger tiers come first."""
         ahead, size = self._position() - 1, self._total(_ONE)
-        small_tier, large_tiers = _div(size, F.lit(tiles)), size % tiles
-        in_large_tier = ahead < large_tiers * (small_tier + 1)
-        tier = F.when(in_large_tier, _div(ahead, small_tier + 1)).otherwise(
-            _div(ahead - large_tiers, small_tier)
-        )
+        small_size, large_tiers = whole_quotient(size, tiers), size % tiers
+        if_large = whole_quotient(ahead, small_size + 1)
+        if_small = whole_quotient(ahead - large_tiers, small_size)
+        tier = F.when(if_large < large_tiers, if_large).otherwise(if_small)
         return self._output(name, (tier + 1).cast("int"))
 
     def total(self, name: str, value: str) -> Self:
@@ -255,7 +254,3 @@ class SplitWindow:
 
 def _segments_of(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_SEGMENT)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

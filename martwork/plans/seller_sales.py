@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwork.functions.numbers import against_mean, rounded_percent
+from martwork.functions.numbers import floor_of_mean, rounded_percent
 from martwork.operators.joins import overall
 from martwork.operators.ordering import asc, desc
 from martwork.operators.windows import SplitWindow
@@ -76,20 +76,18 @@ def sellers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees who sold more than the mean seller, with their count of above-mean sales."""
     sales = read_table(spark, data_dir, "staff_sales").where(F.isnotnull("sale_amount"))
     sums = [F.count("*").alias("sale_count"), F.sum("sale_amount").alias("total_sales")]
-    company = overall(
+    means = overall(
         sales.groupBy("emp_id").agg(*sums),
-        total=F.sum("total_sales"),
-        sales=F.sum("sale_count"),
-        sellers=F.count("*"),
+        sale_floor=floor_of_mean(F.sum("total_sales"), F.sum("sale_count")),
+        seller_floor=floor_of_mean(F.sum("total_sales"), F.count("*")),
+        seller=F.try_divide(F.sum("total_sales"), F.count("*")),
     )
-    is_large = against_mean("sale_amount", "company.total", "company.sales") > 0
     sellers = (
-        sales.withColumn("company", company)
+        sales.withColumn("is_large", F.col("sale_amount") > means["sale_floor"])
         .groupBy("emp_id")
-        .agg(*sums, F.count_if(is_large).alias("large_sales"))
-        .withColumn("company", company)
-        .where(against_mean("total_sales", "company.total", "company.sellers") > 0)
-        .withColumn("avg_total", F.try_divide("company.total", "company.sellers"))
+        .agg(*sums, F.count_if("is_large").alias("large_sales"))
+        .where(F.col("total_sales") > means["seller_floor"])
+        .withColumn("avg_total", means["seller"])
     )
     return sellers.join(read_table(spark, data_dir, "employees"), "emp_id").select(
         "emp_id", "emp_name", "sale_count", "total_sales", "avg_total", "large_sales"

@@ -12,6 +12,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from martwork.functions.numbers import whole_quotient
 from martwork.sources.files import child, exists, find, plain_name, read_folders
 
 IDS_PER_SHARD = 2**24
@@ -24,7 +25,7 @@ _SHARDS_WRITTEN_WITHOUT_SHUFFLE = 4
 
 def id_ranges(column: str, ids_per_shard: int = IDS_PER_SHARD) -> Column:
     """Shard by ranges of a numeric id, so that a batch of recent ids touches few shards."""
-    return F.call_function("div", F.col(column), F.lit(ids_per_shard))
+    return whole_quotient(F.col(column), ids_per_shard)
 
 
 def months(column: str) -> Column:
