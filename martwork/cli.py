@@ -28,6 +28,7 @@ from martwork.lake import (
 )
 from martwork.queries import all_queries
 from martwork.session import build_session
+from martwork.sources.csv_files import read_csv
 from martwork.sources.tables import read_table, run_sql
 from martwork.streaming import orders, payments, shop
 from martwork.streaming.runner import run_streams, stream_table
@@ -45,6 +46,7 @@ from martwork.warehouse import (
 
 JOBS = (
     run_sql,
+    read_csv,
     landing_zone.read_received_files,
     sales_cleaning.publish_clean_sales,
     sales_cleaning.screen_orders,
@@ -148,6 +150,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any])
 def _parsing_of(annotation: Any) -> dict[str, Any] | None:
     """How argparse reads a parameter of this type; None if text cannot express it."""
     origin, arguments = get_origin(annotation), get_args(annotation)
+    if annotation is bool:
+        return {"action": "store_true"}
     if origin is UnionType:
         return _parsing_of(arguments[0])
     if origin is Sequence and arguments[0] in _PARSERS:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from martwork.functions.numbers import whole_quotient
 from martwork.operators.ordering import Order, asc, precedes, sort_columns
 from martwork.session import parallelism
 
@@ -100,20 +101,32 @@ def choose_cuts(
     if segments < 2:
         return Cuts(full_order, keys.schema, [])
 
-    sample_size = SAMPLED_KEYS_PER_SEGMENT * segments
-    prefix_hashes = [F.xxhash64(*names[:length]) for length in range(1, len(names) + 1)]
-    sample = (
-        keys.sample(fraction=min(1.0, sample_size / row_count), seed=0)
-        .orderBy(*sort_columns(full_order))
-        .select(
-            F.to_json(F.struct(*names), _EXACT_JSON).alias("key"),
-            F.array(*prefix_hashes).alias("prefix_hashes"),
-        )
-        .take(2 * sample_size)
-    )
-    spacing = max(1, math.ceil(len(sample) / segments))
-    points = sample[spacing - 1 : -1 : spacing]
+    points = _evenly_spaced(keys, full_order, row_count, segments)
     if by:
         cuts_in_group = Counter(point.prefix_hashes[len(by) - 1] for point in points)
         points = [point for point in points if cuts_in_group[point.prefix_hashes[len(by) - 1]] > 1]
     return Cuts(full_order, keys.schema, points)
+
+
+def _evenly_spaced(keys: DataFrame, order: Order, row_count: int, segments: int) -> list[Row]:
+    """Fewer than ``segments`` keys that divide a sorted sample evenly; only they leave Spark."""
+    names = keys.columns
+    prefix_hashes = [F.xxhash64(*names[:length]) for length in range(1, len(names) + 1)]
+    point = F.struct(
+        F.to_json(F.struct(*names), _EXACT_JSON).alias("key"),
+        F.array(*prefix_hashes).alias("prefix_hashes"),
+    )
+    wanted = SAMPLED_KEYS_PER_SEGMENT * segments
+    sorted_sample = (
+        keys.sample(fraction=min(1.0, wanted / row_count), seed=0)
+        .orderBy(*sort_columns(order))
+        .limit(2 * wanted)
+        .agg(F.collect_list(point).alias("sample"))
+    )
+    size = F.size("sample").cast("bigint")
+
+    def at_boundary(number: Column) -> Column:
+        return F.get("sample", (whole_quotient(number * size, segments) - 1).cast("int"))
+
+    boundaries = F.transform(F.sequence(F.lit(1), F.lit(segments - 1)), at_boundary)
+    return sorted_sample.select(F.array_compact(boundaries)).first()[0]

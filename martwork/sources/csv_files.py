@@ -17,9 +17,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, *, multiline: bool = False
+    spark: SparkSession, path: str, schema: str | StructType, *, multiline: bool = False
 ) -> DataFrame:
-    """Read what ``write_csv`` wrote, failing on a wrong header or a malformed record.
+    """Read CSV files of any size by a schema in DDL, failing on a wrong header or a bad record.
 
     ``multiline`` allows line breaks in fields, at the price that files cannot be split.
     """

@@ -36,6 +36,14 @@ def test_a_stream_drains_and_returns(spark, run, tmp_path):
     assert distinct_changes(spark, str(tmp_path / "lake")).read().count() == 2
 
 
+def test_a_csv_file_is_converted_to_parquet(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n')
+    source = ["--path", str(tmp_path / "notes.csv"), "--schema", "id long, note string"]
+    with patch.object(cli, "build_session", return_value=spark):
+        cli.main(["read_csv", *source, "--multiline", "--save-to", str(tmp_path / "notes")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "notes"))) == [(1, "two\nlines")]
+
+
 def test_every_command_is_listed_and_reads_known_tables():
     listing = cli.build_parser().format_help()
     for function in (*cli.JOBS, *cli.STREAMS):
