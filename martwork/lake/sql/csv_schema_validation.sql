@@ -24,8 +24,8 @@ WITH dumps AS (
     FROM records
 ), files AS (
     SELECT f.file_id, coalesce(h.fields, []) AS header,
-        ['order_id', 'customer', 'product', 'category', 'amount', 'quantity', 'order_date', 'status']
-            AS agreed
+        ['order_id', 'customer', 'product', 'category', 'amount', 'quantity', 'order_date',
+            'status'] AS agreed
     FROM landed_files f LEFT JOIN split h ON h.file_id = f.file_id AND h.line_no = 1
     WHERE source_system = 'store_csv'
 )

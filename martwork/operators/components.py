@@ -5,7 +5,7 @@ Components in MapReduce and Beyond" (2014). The number of edges never grows, and
 nodes is resolved in about log n passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwork.operators.joins import lookup_join, measured
@@ -21,9 +21,14 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
     edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    while True:
+        has_chains, has_forks = _unsettled(edges)
+        if not (has_chains or has_forks):
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        if has_chains:
+            edges = materialize(_large_star(edges))
+        if has_forks:
+            edges = materialize(_small_star(edges))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,10 +50,14 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
+def _unsettled(edges: DataFrame) -> Row:
+    """Whether some node has both a smaller and a larger neighbour, and some two smaller ones.
+
+    With neither, every component is a star around its smallest node.
+    """
+    ends = edges.unpivot([], ["high", "low"], "side", "node")
+    smaller, larger = (F.count_if(F.col("side") == side) for side in ("high", "low"))
     nodes = ends.groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("has_smaller")
+        ((smaller > 0) & (larger > 0)).alias("in_chain"), (smaller > 1).alias("is_fork")
     )
-    return nodes.where(F.col("has_smaller") & (F.col("degree") > 1)).count() == 0
+    return nodes.agg(F.bool_or("in_chain"), F.bool_or("is_fork")).first()

@@ -8,7 +8,9 @@ WITH latest_orders AS (
 ), customers AS (
     SELECT * FROM customer_feed
     WHERE updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY updated_at DESC, change_id DESC
+    ) = 1
 ), spend AS (
     SELECT customer_id, customer_name,
         count(*) AS order_count,

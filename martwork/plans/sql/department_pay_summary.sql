@@ -9,6 +9,7 @@ SELECT department,
     coalesce(
         sum(salary) * sum(count(salary)) OVER () > sum(sum(salary)) OVER () * count(salary), false
     ) AS above_company_avg,
-    row_number() OVER (ORDER BY sum(salary) DESC NULLS LAST, department NULLS LAST) AS total_position
+    row_number() OVER (ORDER BY sum(salary) DESC NULLS LAST, department NULLS LAST)
+        AS total_position
 FROM employees
 GROUP BY department

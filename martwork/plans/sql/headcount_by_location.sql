@@ -1,8 +1,10 @@
 -- Headcounts by city, per department and for the company.
 WITH placed AS (
     SELECT department,
-        department IN (SELECT dept_name FROM departments WHERE dept_location = 'Velmora') AS velmora,
-        department IN (SELECT dept_name FROM departments WHERE dept_location = 'Tarnwick') AS tarnwick,
+        department IN (SELECT dept_name FROM departments WHERE dept_location = 'Velmora')
+            AS velmora,
+        department IN (SELECT dept_name FROM departments WHERE dept_location = 'Tarnwick')
+            AS tarnwick,
         NOT EXISTS (FROM departments WHERE dept_name = department) AS unmatched
     FROM employees
 )

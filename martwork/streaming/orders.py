@@ -15,6 +15,9 @@ from martwork.streaming.runner import per_batch, run_streams, stream_table, to_p
 from martwork.streaming.sinks import append_unseen
 from martwork.warehouse.incremental import as_sales, sales_fact, upsert_sales
 
+# Every shuffle partition of a stream keeps a state store, and a few days of hours need few.
+_MAX_HOURLY_STATE_STORES = 64
+
 
 def distinct_changes(spark: SparkSession, root: str) -> AppendOnlyTable:
     """The table that holds every order change exactly once."""
@@ -104,8 +107,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows per hour and status, for the hours that the stream's watermark has closed."""
     root = scratch_folder(spark, "order-stream")
-    # Every shuffle partition keeps a state store of its own, and a few days of hours need few.
     stream_session = spark.newSession()
-    stream_session.conf.set("spark.sql.shuffle.partitions", "4")
+    state_stores = min(spark.sparkContext.defaultParallelism, _MAX_HOURLY_STATE_STORES)
+    stream_session.conf.set("spark.sql.shuffle.partitions", state_stores)
     run_streams(count_hourly_changes(stream_table(stream_session, data_dir, "order_feed"), root))
     return Lake(spark, root).read("gold", "hourly_changes")

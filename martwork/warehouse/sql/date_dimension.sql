@@ -1,7 +1,8 @@
 -- Every day from the first order to the last.
 WITH days AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE
-        AS date_id
+    SELECT unnest(
+        generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY)
+    )::DATE AS date_id
     FROM order_feed
 )
 SELECT date_id,

@@ -1,4 +1,7 @@
-"""Column expressions, against exact arithmetic and Python's own parsers."""
+"""Column expressions, against exact arithmetic and Python's own parsers.
+
+The documents here are made up for the tests, and many are broken on purpose.
+"""
 
 import csv
 import io
