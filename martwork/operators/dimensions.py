@@ -14,9 +14,8 @@ from martwork.functions.dates import day_of, year_month
 from martwork.operators.changes import differs_in, pair_rows, update_from
 from martwork.operators.dedup import latest_per_key
 from martwork.operators.ordering import asc
-from martwork.operators.skew import SEGMENTS_PER_TASK
+from martwork.operators.skew import even_spread
 from martwork.operators.windows import SplitWindow
-from martwork.session import parallelism
 from martwork.sources.files import materialize
 
 VALIDITY_SCHEMA = "start_date date, end_date date, is_current int"
@@ -43,7 +42,7 @@ def assign_unique_keys(
     Members are dealt into lanes by the hash of their key, and each lane counts in steps of the
     number of lanes. Unlike ``monotonically_increasing_id``, a retried task gives the same keys.
     """
-    lanes = SEGMENTS_PER_TASK * parallelism(members.sparkSession)
+    lanes = even_spread(members.sparkSession)
     lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
     ahead = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
     return members.withColumn(surrogate, ahead * lanes + lane + (after + 1))

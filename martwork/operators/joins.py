@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwork.operators.skew import frequent_key_hashes, key_hash_in
-from martwork.session import fits_broadcast, parallelism
+from martwork.operators.skew import MAX_SALTS, even_spread, frequent_key_hashes, key_hash_in
+from martwork.session import fits_broadcast
 from martwork.sources.files import materialize
 
 _SALT = "_salt"
@@ -58,7 +58,7 @@ def lookup_join(
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
 
     is_hot = key_hash_in(keys, frequent_key_hashes(rows, keys))
-    copies = F.when(is_hot, parallelism(rows.sparkSession)).otherwise(1)
+    copies = F.when(is_hot, min(even_spread(rows.sparkSession), MAX_SALTS)).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), copies))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return join_on(dealt, copied, [*keys, _SALT], how, null_safe=null_safe).drop(_SALT)

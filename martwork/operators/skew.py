@@ -4,12 +4,11 @@ Keys are handled by their 64-bit hash, which suits any types, null included. The
 steer where rows are processed, so a missed or a harmless extra key never changes a result.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -18,8 +17,8 @@ from martwork.operators.ordering import Order, asc, precedes, sort_columns
 from martwork.session import parallelism
 
 MAX_HOT_KEYS = 10_000
+MAX_SALTS = 2_048
 MAX_SEGMENTS = 32_768
-SEGMENTS_PER_TASK = 4
 MIN_SEGMENT_ROWS = 256
 SAMPLED_KEYS_PER_SEGMENT = 16
 
@@ -30,6 +29,11 @@ _EXACT_JSON = {
 }
 
 
+def even_spread(spark: SparkSession) -> int:
+    """Into how many pieces to cut rows so that hashing the pieces loads all tasks about evenly."""
+    return max(128, 4 * parallelism(spark))
+
+
 def frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of all keys that would fill half a task alone, found in one pass."""
     most_keys = min(2 * parallelism(rows.sparkSession), MAX_HOT_KEYS)
@@ -95,8 +99,7 @@ def choose_cuts(
     keys = rows.select(*names)
     row_count = keys.count()
     if segments is None:
-        wanted = SEGMENTS_PER_TASK * parallelism(rows.sparkSession)
-        segments = min(wanted, row_count // MIN_SEGMENT_ROWS)
+        segments = min(even_spread(rows.sparkSession), row_count // MIN_SEGMENT_ROWS)
     segments = min(segments, row_count, MAX_SEGMENTS)
     if segments < 2:
         return Cuts(full_order, keys.schema, [])
