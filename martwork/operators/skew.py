@@ -35,10 +35,14 @@ def even_spread(spark: SparkSession) -> int:
 
 
 def frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of all keys that would fill half a task alone, found in one pass."""
+    """The hashes of all keys that would fill half a task alone; at most ``MAX_HOT_KEYS``.
+
+    Each task counts its own rows first, so the shuffle holds one short row per task and key.
+    """
     most_keys = min(2 * parallelism(rows.sparkSession), MAX_HOT_KEYS)
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], support=1 / most_keys).first()[0]
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    all_rows = counts.agg(F.sum("count")).scalar()
+    return [row.key_hash for row in counts.where(F.col("count") * most_keys >= all_rows).collect()]
 
 
 def key_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:

@@ -1,10 +1,12 @@
 """Paths and Parquet folders on any file system that Spark can reach."""
 
 import re
-import tempfile
 import uuid
+from contextlib import closing
+from pathlib import Path
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,6 +52,24 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears whole or not at all; raise if it exists already."""
+    file_system, target = _locate(spark, path)
+    _, draft = _locate(spark, child(target.getParent().toString(), f".draft-{uuid.uuid4().hex}"))
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(content)
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors share; it goes away when the application ends."""
     folder = child(_shared_folder(spark), f"martwork-{purpose}-{uuid.uuid4().hex}")
@@ -108,8 +128,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwork-"))
-    return context.getCheckpointDir()
+    # In local mode, the application's own folder serves; Spark removes it at the end.
+    return Path(SparkFiles.getRootDirectory()).as_uri()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
