@@ -12,9 +12,11 @@ each chunk of texts sends its distinct keys to the shards. The scores are the sa
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from martwork.sources.files import materialize
 SHARD_BYTES = 8 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
+_BROADCAST_PART_BYTES = 16 << 20
 _TOKENS_PER_COUNT = 2_000_000
 _COUNTS = "shard bigint, length bigint, keys binary, counts binary"
 _SHARDS = "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"
@@ -147,13 +150,14 @@ def score_documents(
 
 def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
     smoothing, n_shards = model.smoothing, model.n_shards
-    shards = texts.sparkSession.sparkContext.broadcast(
-        {row.shard: row.asDict() for row in model.shards.toLocalIterator()}
-    )
+    broadcasts = _broadcast_in_parts(model.shards)
 
     def look_up(keys: np.ndarray) -> np.ndarray:
-        parts = by_shard(keys, n_shards)
-        return np.concatenate([_answer(shards.value.get(at), keys[part]) for at, part in parts])
+        answers = []
+        for shard, part in by_shard(keys, n_shards):
+            stored = broadcasts[shard].value[shard] if shard in broadcasts else None
+            answers.append(_answer(stored, keys[part]))
+        return np.concatenate(answers)
 
     def score_chunks(batches: Batches) -> Batches:
         return (smoothing.score(chunk, look_up) for chunk in chunks(batches))
@@ -161,6 +165,20 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(texts, score_chunks, _SCORES)
 
 
+def _broadcast_in_parts(shards: DataFrame) -> dict[int, Broadcast]:
+    """The broadcast that holds each shard. This process has only one part in memory at a time."""
+    rows, broadcasts = shards.toLocalIterator(), {}
+    for first in rows:
+        part, n_bytes = {}, 0
+        for row in chain([first], rows):
+            part[row.shard] = row.asDict()
+            n_bytes += len(row.filter) + len(row.words) + len(row.word_counts)
+            if n_bytes >= _BROADCAST_PART_BYTES:
+                break
+        broadcasts |= dict.fromkeys(part, shards.sparkSession.sparkContext.broadcast(part))
+    return broadcasts
+
+
 def _score_by_asking_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """A chunk asks for each key once, so a frequent word sends no more to its shard than that."""
     smoothing, n_shards = model.smoothing, model.n_shards

@@ -19,13 +19,21 @@ Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for a function of this library.
+
+    By default Spark sends ten thousand documents at once, in buffers outside its managed memory.
+    So unless the session has its own limit on the bytes of a batch, it is given one here.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    ship_library(spark)
     return rows.mapInArrow(function, schema)
 
 
