@@ -30,7 +30,9 @@ SHARD_BYTES = 8 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
 _BROADCAST_PART_BYTES = 16 << 20
-_TOKENS_PER_COUNT = 2_000_000
+# Sorting and probing need some forty times the size of the text that is worked on at once.
+_WORKING_BYTES = 1 << 20
+_TOKENS_PER_COUNT = 750_000
 _COUNTS = "shard bigint, length bigint, keys binary, counts binary"
 _SHARDS = "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -160,7 +162,8 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
         return np.concatenate(answers)
 
     def score_chunks(batches: Batches) -> Batches:
-        return (smoothing.score(chunk, look_up) for chunk in chunks(batches))
+        for chunk in chunks(batches, max_bytes=_WORKING_BYTES):
+            yield smoothing.score(chunk, look_up)
 
     return map_batches(texts, score_chunks, _SCORES)
 
@@ -220,7 +223,7 @@ def _pieces_of_size(texts: DataFrame, n_bytes: int) -> int:
 def _gathered_keys(batches: Batches, order: int) -> Iterator[list[list[np.ndarray]]]:
     """The keys of several chunks at a time, by length, to be counted before the shuffle."""
     gathered = [[] for _ in range(order)]
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, max_bytes=_WORKING_BYTES):
         ngrams = Ngrams.of(chunk["text"], order)
         for parts, keys, exists in zip(gathered, ngrams.keys, ngrams.exists, strict=True):
             parts.append(keys[exists])

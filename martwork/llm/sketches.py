@@ -8,7 +8,6 @@ A sketch table has any grouping columns, and ``bucket`` and ``count``. Values fr
 a million need 2,764 buckets, so a group's rows are bounded whatever the size of the data.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window

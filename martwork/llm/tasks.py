@@ -37,11 +37,13 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """Slices of the batches that hold at most ``CHUNK_BYTES`` of text, plus one text."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
+) -> Batches:
+    """Slices of the batches that hold at most ``max_bytes`` of text, plus one text."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        chunk_numbers = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+        chunk_numbers = (np.cumsum(sizes) - sizes) // max_bytes
         for first, end in pairwise([0, *np.flatnonzero(np.diff(chunk_numbers)) + 1, len(batch)]):
             yield batch.slice(first, end - first)
 
