@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from martwork.functions import ColumnOrName, as_column
 
 _EPOCH = date(1970, 1, 1)
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_DATE = rf"\A{_DATE}\z"
+_DATE_TIME = rf"\A{_DATE}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def moment(value: date | datetime) -> Column:
@@ -48,6 +50,20 @@ def parse_iso_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def parse_timestamp(text: ColumnOrName) -> Column:
+    """The time that a text states exactly as ``yyyy-MM-dd HH:mm:ss``, or as a date for midnight.
+
+    Anything else gives null.
+    """
+    text = as_column(text)
+    return F.when(text.rlike(_DATE_TIME), text.try_cast("timestamp_ntz"))
+
+
+def format_timestamp(time: ColumnOrName) -> Column:
+    """A time written ``yyyy-MM-dd HH:mm:ss``. ``date_format`` would use the session's zone."""
+    return F.substring_index(as_column(time).cast("string"), ".", 1)
+
+
 def within_days(time: ColumnOrName, first_day: date, last_day: date) -> Column:
     """Whether a time falls on one of the whole days from ``first_day`` to ``last_day``."""
     time = as_column(time)

@@ -12,7 +12,14 @@ from martwork.functions.text import empty_as_null
 _NOTE_FAULTS = {"columnNameOfCorruptRecord": "faulty"}
 _STRICT_JSON = {**_NOTE_FAULTS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _XML_DECLARATION = r"""<\?xml(?:\s+(?:version|encoding|standalone)\s*=\s*["'][\w.-]+["'])+\s*\?>"""
-_XML_PROLOG = rf"\A\uFEFF?(?:{_XML_DECLARATION})?(?:\s*<!DOCTYPE[^>\[]*>)?"
+_XML_REMARK = r"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)\s)(?:[^?]++|\?(?!>))*+\?>"
+_XML_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_XML_SUBSET = rf"""\[(?:{_XML_REMARK}|{_XML_QUOTED}|[^\]"'])*+\]\s*+"""
+_XML_DOCTYPE = rf"""<!DOCTYPE(?:{_XML_QUOTED}|[^>\["'])*+(?:{_XML_SUBSET})?>"""
+_XML_PROLOG = rf"\A﻿?(?:{_XML_DECLARATION})?(?:\s++|{_XML_REMARK})*+(?:{_XML_DOCTYPE})?"
+_XML_ENTITY = rf"{_XML_REMARK}|<!ENTITY\s++([^\s%]++)\s++({_XML_QUOTED})\s*+>"
+_AROUND_CDATA = r"(?=<!\[CDATA\[)|(?<=\]\]>)"
+_MAX_ENTITY_GROWTH = 64 << 20
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
 
 
@@ -21,11 +28,17 @@ def json_records(document: ColumnOrName, fields: str) -> Column:
 
     The result is null unless the whole text is one well-formed array that fits the fields. Spark
     on its own takes a lone object for an array and ignores whatever follows the first value, so
-    the text is read inside an envelope whose last field comes after all of it.
+    the text is read inside an envelope, which must end with the text's own digest and gain no key.
     """
-    envelope = F.concat(F.lit('{"records":'), as_column(document), F.lit(',"sealed":true}'))
-    schema = f"records array<struct<{fields}>>, sealed boolean, faulty string"
-    return _if_intact(F.from_json(envelope, schema, _STRICT_JSON), lambda read: read["records"])
+    document = as_column(document)
+    seal = F.md5(document)
+    envelope = F.concat(F.lit('{"records":'), document, F.lit(',"seal":"'), seal, F.lit('"}'))
+    schema = f"records array<struct<{fields}>>, seal string, faulty string"
+
+    def records(read: Column) -> Column:
+        return F.when(F.array_size(F.json_object_keys(envelope)) == 2, read["records"])
+
+    return _if_intact(F.from_json(envelope, schema, _STRICT_JSON), seal, records)
 
 
 def xml_records(document: ColumnOrName, root: str, record: str, fields: str) -> Column:
@@ -33,17 +46,21 @@ def xml_records(document: ColumnOrName, root: str, record: str, fields: str) ->
 
     The result is null unless the whole text is one well-formed document with that root. As for
     JSON, an envelope makes Spark read on to the end of the text.
+
+    Entities that the document defines itself are decoded. External ones are never fetched, so a
+    document that uses one gives null, as does one whose entities blow it up by over 64 MB.
     """
-    body = F.regexp_replace(document, _XML_PROLOG, "")
-    envelope = F.concat(F.lit("<envelope>"), body, F.lit("<sealed>true</sealed></envelope>"))
+    document = as_column(document)
+    body, seal = _xml_body(document), F.md5(document)
+    envelope = F.concat(F.lit("<all>"), body, F.lit("<seal>"), seal, F.lit("</seal></all>"))
     roots = f"array<struct<`{record}`: array<struct<{fields}>>>>"
-    schema = f"`{root}` {roots}, _VALUE string, sealed boolean, faulty string"
+    schema = f"`{root}` {roots}, _VALUE string, seal string, faulty string"
 
     def records(read: Column) -> Column:
         is_alone = (F.array_size(read[root]) == 1) & read["_VALUE"].isNull()
         return F.when(is_alone, F.coalesce(F.get(read[root], 0)[record], F.array()))
 
-    return _if_intact(F.from_xml(envelope, schema, _NOTE_FAULTS), records)
+    return _if_intact(F.from_xml(envelope, schema, _NOTE_FAULTS), seal, records)
 
 
 def csv_header(document: ColumnOrName) -> Column:
@@ -76,10 +93,43 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _if_intact(envelope: Column, contents: Callable[[Column], Column]) -> Column:
+def _xml_body(document: Column) -> Column:
+    """A document without its prolog, and with the entities defined there written out."""
+    prolog = F.regexp_extract(document, _XML_PROLOG, 0)
+    body = F.regexp_replace(document, _XML_PROLOG, "")
+    names, values = (F.regexp_extract_all(prolog, F.lit(_XML_ENTITY), group) for group in (1, 2))
+
+    def definition(name: Column, quoted: Column) -> Column:
+        reference = F.concat(F.lit("&"), name, F.lit(";")).alias("reference")
+        value = F.substr(quoted, F.lit(2), F.length(quoted) - 2).alias("value")
+        return F.when(name != "", F.struct(reference, value))
+
+    def write_out(text: Column, entity: Column) -> Column:
+        reference, value = entity["reference"], entity["value"]
+        uses = (F.length(text) - F.length(F.replace(text, reference))) / F.length(reference)
+        growth = F.length(text) + uses * F.length(value) - F.length(document)
+        return F.when(growth <= _MAX_ENTITY_GROWTH, F.replace(text, reference, value))
+
+    entities = F.array_compact(F.zip_with(names, values, definition))
+
+    def next_level(state: Column, _: Column) -> Column:
+        """Entities may use each other, so they are written out until nothing changes."""
+        deeper = F.array(F.aggregate(entities, state[0], write_out), state[0])
+        return F.when(state[0].eqNullSafe(state[1]), state).otherwise(deeper)
+
+    def decoded(part: Column) -> Column:
+        expanded = F.aggregate(entities, F.array(part, F.lit(None)), next_level)[0]
+        return F.when(part.startswith("<![CDATA["), part).otherwise(expanded)
+
+    # A part that grew too much becomes a lone ampersand, which no parser accepts.
+    with_entities = F.array_join(F.transform(F.split(body, _AROUND_CDATA), decoded), "", "& ")
+    return F.when(prolog.contains("<!ENTITY"), with_entities).otherwise(body)
+
+
+def _if_intact(envelope: Column, seal: Column, contents: Callable[[Column], Column]) -> Column:
     """The contents of a parsed envelope, or null. Binding it in a lambda parses it only once."""
 
     def opened(read: Column) -> Column:
-        return F.when(read["sealed"] & read["faulty"].isNull(), contents(read))
+        return F.when((read["seal"] == seal) & read["faulty"].isNull(), contents(read))
 
     return F.transform(F.array(envelope), opened)[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwork.functions import ColumnOrName, as_column
 
 _WHOLE = "decimal(19,0)"
-_MEASUREMENT = "decimal(18,6)"
+_MEASUREMENT = "decimal(38,6)"
 
 
 def cents(amount: ColumnOrName) -> Column:

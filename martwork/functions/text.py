@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from martwork.functions import ColumnOrName, as_column
 
+# Patterns for ``parse_if``: numbers in plain notation, with or without a sign.
+INTEGER = "[+-]?[0-9]+"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower the letters A to Z only; ``lower`` would also fold accented and other letters."""

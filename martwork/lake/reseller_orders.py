@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwork.functions.documents import xml_records
-from martwork.functions.text import empty_as_null, parse_if
+from martwork.functions.text import DECIMAL, INTEGER, empty_as_null, parse_if
 from martwork.model.landing import RESELLER_XML, sent_by
 from martwork.session import cached
 from martwork.sources.files import scratch_folder
@@ -14,9 +14,6 @@ from martwork.sources.tables import read_table
 # Numbers are declared as text, so that one bad value costs that value and not the whole file.
 ORDER_FIELDS = "_id string, customer string, product string, amount string, status string"
 
-_INTEGER = "[+-]?[0-9]+"
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-
 
 def load_reseller_orders(landed_files: DataFrame, root: str) -> DataFrame:
     """Write the orders of all well-formed batches to a lake's silver layer and return them.
@@ -32,10 +29,10 @@ def load_reseller_orders(landed_files: DataFrame, root: str) -> DataFrame:
         lake.write(parsed.where(is_malformed).drop("orders"), "quarantine", "reseller_batches")
         orders = parsed.select("file_id", F.inline("orders")).select(
             "file_id",
-            parse_if("_id", _INTEGER, "bigint").alias("order_id"),
+            parse_if("_id", INTEGER, "bigint").alias("order_id"),
             empty_as_null("customer").alias("customer_name"),
             empty_as_null("product").alias("product_name"),
-            parse_if("amount", _DECIMAL, "double").alias("amount"),
+            parse_if("amount", DECIMAL, "double").alias("amount"),
             empty_as_null("status").alias("order_status"),
         )
         return lake.write(orders, "silver", "reseller_orders")

@@ -18,7 +18,7 @@ from martwork.model.landing import (
 from martwork.operators.joins import lookup_join
 from martwork.operators.quality import FAILED_RULES, split_by_rules
 from martwork.session import run_together
-from martwork.sources.csv_files import land_dumps, parse_lines, read_lines
+from martwork.sources.csv_files import first_line, land_dumps, parse_lines, read_lines
 from martwork.sources.files import child, scratch_folder, store
 from martwork.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def load_store_dumps(spark: SparkSession, raw: str, curated: str) -> DataFrame:
     lines = read_lines(spark, raw)
     is_header = F.col("line") == _AGREED_HEADER
     headers = lines.groupBy("file").agg(
-        F.min_by("line", F.struct("block", "place")).alias("header"),
+        first_line().alias("header"),
         F.count_if(is_header).alias("header_lines"),
     )
     headers = headers.withColumn("is_set_aside", F.col("header") != _AGREED_HEADER)
@@ -73,7 +73,7 @@ def stage_drifted_dumps(landed_files: DataFrame, output: str) -> DataFrame:
 
     Values stay unchecked text. Records that do not fit their own header are left out.
     """
-    records = _records_by_name(sent_by(landed_files, STORE_CSV), list(_STAGING_DEFAULTS))
+    records = records_by_name(sent_by(landed_files, STORE_CSV), list(_STAGING_DEFAULTS))
     columns = [
         F.when(F.col("positions")[name] == 0, default).otherwise(F.col(name)).alias(name)
         for name, default in _STAGING_DEFAULTS.items()
@@ -103,7 +103,7 @@ def csv_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.count_if(F.col("fits_header") & F.isnotnull(name) & typed[name].isNull())
 
     expected = F.lit(list(STORE_COLUMNS))
-    per_dump = _records_by_name(dumps, list(typed)).groupBy("file_id", "header")
+    per_dump = records_by_name(dumps, list(typed)).groupBy("file_id", "header")
     return per_dump.agg(
         F.array_join(F.array_except(expected, "header"), ",").alias("missing_columns"),
         F.array_join(F.array_except("header", expected), ",").alias("extra_columns"),
@@ -127,8 +127,8 @@ def _typed_values(*, signed: bool) -> dict[str, Column]:
     }
 
 
-def _records_by_name(dumps: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record, with the named values and whether it ``fits_header``.
+def records_by_name(dumps: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record, with its place, its line, the named values and whether it ``fits_header``.
 
     The header is read once per dump. A dump without records keeps one row, of nulls.
     """
@@ -136,11 +136,14 @@ def _records_by_name(dumps: DataFrame, names: Sequence[str]) -> DataFrame:
     records = (
         dumps.withColumn("header", csv_header("payload"))
         .withColumn("positions", positions)
-        .withColumn("line", F.explode_outer(csv_lines("payload")))
+        .select("*", F.posexplode_outer(csv_lines("payload")).alias("place", "line"))
         .withColumn("fields", csv_fields("line"))
     )
     return records.select(
         "file_id",
+        "fetched_at",
+        "place",
+        "line",
         "header",
         "positions",
         (F.array_size("fields") == F.array_size("header")).alias("fits_header"),

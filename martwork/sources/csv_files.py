@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,7 +55,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of every ``file`` below a folder, ending in LF or CRLF.
 
     A large file is split into blocks for several tasks. Its lines are in the order of ``block``
-    and then ``place``.
+    and then ``place``. The sizes in bytes of each line and of its file come with it.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.select(
@@ -63,9 +63,22 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace("value", r"\r\z", "").alias("line"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
+        (F.octet_length("value") + 1).alias("line_size"),
+        "_metadata.file_size",
     )
 
 
+def first_line() -> Column:
+    """Aggregate over a file's ``read_lines``: its first line as written, with any byte-order mark.
+
+    Spark's reader drops that mark. Its three bytes show as what the lines lack of the file's size,
+    less one if the last line has no line break.
+    """
+    has_mark = (F.max("file_size") - F.sum("line_size")).between(2, 3)
+    line = F.min_by("line", F.struct("block", "place"))
+    return F.concat(F.when(has_mark, "\N{BYTE ORDER MARK}").otherwise(""), line)
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the declared ``columns`` of each line, as text, and ``is_malformed``.
 

@@ -91,6 +91,7 @@ def test_patterns_ignore_ascii_case_only(spark):
 def test_json_must_be_one_whole_array(spark):
     sound = [' [{"n": 1}, {}] ', "[]"]
     broken = ['{"n": 1}', '[{"n": 1}', "[] []", "[]}", "[{'n': 1}]", '[{"n": 1},]', "", None]
+    broken += ['[{"n": 1}],"page":2', '[],"records":[{}]', '[{}],"seal":"x"}']
     sizes = F.array_size(documents.json_records("text", "n int"))
     assert on_texts(spark, sound + broken, sizes) == [2, 0, *[None] * len(broken)]
 
@@ -119,6 +120,29 @@ def test_xml_must_be_one_whole_document(spark):
     assert on_texts(spark, sound + broken, sizes) == [2, 1, 0, *[None] * len(broken)]
 
 
+def test_xml_prologs_and_own_entities_are_understood(spark):
+    layered = '<!ENTITY d "&c; ]>"><!-- <!ENTITY c "no"> --><!ENTITY c \'A&amp;B\'><!ENTITY e "&d;">'
+    bomb = "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 1000}">' for n in range(4))
+    cases = {
+        '<!DOCTYPE b [<!ENTITY c "Acme">]><b><o><n>&c;</n></o></b>': "Acme",
+        "<!-- note --><?app x?><!DOCTYPE b SYSTEM 'a>b'><b><o><n>x</n></o></b><!-- end -->": "x",
+        f"<!DOCTYPE b [{layered}]><b><o><n>&e;<![CDATA[&c;]]></n></o></b>": "A&B ]>&c;",
+        '<!DOCTYPE b [<!ENTITY c SYSTEM "file:///made-up">]><b><o><n>&c;</n></o></b>': None,
+        f'<!DOCTYPE b [<!ENTITY e0 "x">{bomb}]><b><o><n>&e4;</n></o></b>': None,
+        "<b><o><n>x</n></o></b><seal>x</seal></all>": None,
+    }
+    name = documents.xml_records("text", "b", "o", "n string")[0]["n"]
+    assert on_texts(spark, cases, name) == list(cases.values())
+
+
+def test_timestamps_are_read_and_written_exactly_even_in_a_daylight_saving_gap(spark):
+    good = ["2025-03-09 02:30:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
+    bad = ["2025-02-29", "2025-01-01 24:00:00", "2025-01-01T00:00:00", "2025-01-01 ", "", None]
+    written = dates.format_timestamp(dates.parse_timestamp("text"))
+    expected = [*good, "2024-02-29 00:00:00", *[None] * len(bad)]
+    assert on_texts(spark, [*good, "2024-02-29", *bad], written) == expected
+
+
 @few_examples
 @given(st.lists(st.lists(st.text(' a,"\\é', max_size=5), min_size=2, max_size=4), min_size=20))
 def test_csv_fields_are_what_a_csv_writer_wrote(spark, records):
