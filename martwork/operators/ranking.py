@@ -15,11 +15,9 @@ from martwork.operators.ordering import Order, SortKey, precedes, sort_columns
 
 def top_rows(rows: DataFrame, order: Order, count: int, *, skip: int = 0) -> DataFrame:
     """The first ``count`` rows after skipping ``skip``, each with its ``position`` from 1."""
-    leaders = _leaders(rows, order, skip + count)
+    leaders = _leaders(rows, order, count, skip)
     numbered = leaders.select(F.posexplode("leaders").alias("index", "row"))
-    return numbered.where(F.col("index") >= skip).select(
-        (F.col("index") + 1).alias("position"), "row.*"
-    )
+    return numbered.select((F.col("index") + (skip + 1)).alias("position"), "row.*")
 
 
 def top_position(rows: DataFrame, order: Order, count: int) -> Column:
@@ -66,12 +64,12 @@ def best_value(rows: DataFrame, order: Order, column: str) -> Column:
     return rows.orderBy(*sort_columns(order)).limit(1).select(column).scalar()
 
 
-def _leaders(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """One row with the list ``leaders``: the first ``count`` rows, in order."""
+def _leaders(rows: DataFrame, order: Order, count: int, skip: int = 0) -> DataFrame:
+    """One row with the list ``leaders``: the first ``count`` rows after ``skip``, in order."""
 
     def compare(left: Column, right: Column) -> Column:
         return precedes(right, left, order).cast("int") - precedes(left, right, order).cast("int")
 
-    first_rows = rows.orderBy(*sort_columns(order)).limit(count)
+    first_rows = rows.orderBy(*sort_columns(order)).offset(skip).limit(count)
     leaders = first_rows.agg(F.collect_list(F.struct(*rows.columns)).alias("leaders"))
     return leaders.select(F.array_sort("leaders", compare).alias("leaders"))

@@ -19,6 +19,7 @@ from martwork.functions.numbers import add_known, whole_quotient
 from martwork.operators.joins import join_on
 from martwork.operators.ordering import Order, backwards, sort_columns
 from martwork.operators.skew import choose_cuts
+from martwork.sources.files import materialize
 
 _SEGMENT = "_segment"
 _ONE = "_one"
@@ -27,6 +28,8 @@ _ALL_AFTER = (1, Window.unboundedFollowing)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+_RollUp = Callable[[DataFrame], DataFrame]
+
 
 class SplitWindow:
     """Adds window columns to ``rows``, grouped ``by`` some columns (or none) and in ``order``.
@@ -34,8 +37,8 @@ class SplitWindow:
     The order must tell all rows of a group apart, so it ends in a unique column. Functions that
     treat ties alike take ``ties``, the last sort column that counts towards a tie.
 
-    Besides the shuffle, the rows are scanned to place the cuts and once per carry, so
-    ``materialize`` an input that is costly to compute. Example::
+    Besides the shuffle, the rows are scanned to place the cuts, once for all counts and sums, and
+    once for each kind of neighbouring value. So ``materialize`` an input that is costly. Example::
 
         SplitWindow(sales, by=["emp_id"], order=[asc("sale_date"), asc("sale_id")])
             .previous("previous_amount", "sale_amount")
@@ -52,7 +55,9 @@ class SplitWindow:
         self._cuts = choose_cuts(rows, by, order, segments)
         self._segmented = self._with_segments(rows)
         self._segment_columns: dict[str, Column] = {}
-        self._carries: dict[str, tuple[list[str], DataFrame]] = {}
+        self._carries: dict[str, tuple[list[str], DataFrame | _RollUp, Column]] = {}
+        self._measures: dict[str, Column] = {}
+        self._prefixes: dict[str, Column] = {}
         self._outputs: dict[str, Column] = {}
 
     def row_number(self, name: str) -> Self:
@@ -67,14 +72,17 @@ class SplitWindow:
     def dense_rank(self, name: str, ties: str) -> Self:
         """One more than the number of distinct values ahead."""
         keys = self._keys(ties)
-        last_segment = F.max(_SEGMENT).over(Window.partitionBy(*keys))
-        values = (
-            self._cut_rows(self._by)
-            .select(*keys, _SEGMENT)
-            .distinct()
-            .withColumn("_ends_here", F.col(_SEGMENT) == last_segment)
-        )
-        ended = values.groupBy(*self._by, _SEGMENT).agg(F.count_if("_ends_here").alias("_part"))
+        group, cut_value = self._prefix(self._by), self._prefix(keys)
+        n_values = self._measure(f"values_{ties}", F.count_distinct(F.struct(*keys)))
+
+        def ended(summary: DataFrame) -> DataFrame:
+            """Per segment, the values that end in it. Only one that is cut can go on."""
+            uncut = F.when(F.isnull(cut_value), F.col(n_values)).otherwise(0).alias("_part")
+            whole = _sharing(summary, group).select(*self._by, _SEGMENT, uncut)
+            ends = _sharing(summary, cut_value).groupBy(*keys).agg(F.max(_SEGMENT).alias(_SEGMENT))
+            both = whole.union(ends.select(*self._by, _SEGMENT, F.lit(1)))
+            return both.groupBy(*self._by, _SEGMENT).agg(F.sum("_part").alias("_part"))
+
         before = F.sum("_part").over(_segments_of(self._by).rowsBetween(*_ALL_BEFORE))
         values_before = self._carry(f"distinct_{ties}", ended, self._by, before)
         local = self._in_segment(F.dense_rank().over(self._window(ties)))
@@ -164,7 +172,10 @@ class SplitWindow:
         base = self._rows if onto is None else onto
         rows = self._segmented if onto is None else self._with_segments(onto)
         rows = rows.withColumns(self._segment_columns)
-        for keys, carry in self._carries.values():
+        summary = self._summary()
+        for name, (keys, source, value) in self._carries.items():
+            segments = source(summary) if callable(source) else source
+            carry = segments.select(*keys, _SEGMENT, value.alias(name))
             rows = join_on(rows, F.broadcast(carry), [*keys, _SEGMENT], "left", null_safe=True)
         outputs = [column.alias(name) for name, column in self._outputs.items()]
         return rows.select(*base.columns, *outputs)
@@ -188,7 +199,12 @@ class SplitWindow:
         With ``sharing``, only rows count that equal the row up to that sort column.
         """
         keys = self._keys(sharing)
-        parts = self._cut_rows(keys).groupBy(*keys, _SEGMENT).agg(aggregate(value).alias("_part"))
+        prefix = self._prefix(keys)
+        part = aggregate(self._measure(f"{aggregate.__name__}_{value}", aggregate(value)))
+
+        def parts(summary: DataFrame) -> DataFrame:
+            return _sharing(summary, prefix).groupBy(*keys, _SEGMENT).agg(part.alias("_part"))
+
         segments = _segments_of(keys)
         around = F.struct(
             aggregate("_part").over(segments.rowsBetween(*_ALL_BEFORE)).alias("before"),
@@ -242,9 +258,36 @@ class SplitWindow:
         self._segment_columns[name] = column
         return F.col(name)
 
-    def _carry(self, label: str, segments: DataFrame, keys: list[str], value: Column) -> Column:
+    def _summary(self) -> DataFrame | None:
+        """All measures in one pass, per segment and per run of equal keys that a cut divides.
+
+        That is a few rows per segment. Several carries read them from storage, since Spark would
+        prune each one's copy of the plan differently and so repeat the scan.
+        """
+        readers = sum(callable(source) for _, source, _ in self._carries.values())
+        if not readers:
+            return None
+        groups = self._cut_rows(self._by).groupBy(_SEGMENT, *self._prefixes.values())
+        summary = groups.agg(*self._measures.values())
+        return materialize(summary) if readers > 1 and self._cuts.points else summary
+
+    def _prefix(self, keys: Sequence[str]) -> str:
+        """Have the summary tell these keys apart where a cut passes through them."""
+        name, values = f"_prefix_{len(keys)}", F.struct(_ONE, *keys)
+        self._prefixes[name] = F.when(self._cuts.passes_through(keys), values).alias(name)
+        return name
+
+    def _measure(self, label: str, aggregate: Column) -> str:
+        name = f"_measure_{label}"
+        self._measures[name] = aggregate.alias(name)
+        return name
+
+    def _carry(
+        self, label: str, source: DataFrame | _RollUp, keys: list[str], value: Column
+    ) -> Column:
+        """A value per segment, from a table of segments or from a roll-up of the summary."""
         name = f"_carry_{label}"
-        self._carries[name] = (keys, segments.select(*keys, _SEGMENT, value.alias(name)))
+        self._carries[name] = (keys, source, value)
         return F.col(name)
 
     def _output(self, name: str, column: Column) -> Self:
@@ -252,5 +295,10 @@ class SplitWindow:
         return self
 
 
+def _sharing(summary: DataFrame, prefix: str) -> DataFrame:
+    """The rows of the summary whose keys up to a prefix are cut, with those keys as columns."""
+    return summary.where(F.isnotnull(prefix)).select(f"{prefix}.*", "*")
+
+
 def _segments_of(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_SEGMENT)
