@@ -18,29 +18,35 @@ from martwork.lake import (
     countries,
     exports,
     feed_files,
+    gold_refresh,
     landing_zone,
     medallion,
+    multi_source,
     order_analytics,
     reseller_orders,
     sales_cleaning,
     store_dumps,
+    timestamps,
     web_logs,
 )
 from martwork.queries import all_queries
 from martwork.session import build_session
 from martwork.sources.csv_files import read_csv
 from martwork.sources.tables import read_table, run_sql
-from martwork.streaming import orders, payments, shop
+from martwork.streaming import matching, orders, payments, shop
 from martwork.streaming.runner import run_streams, stream_table
 from martwork.warehouse import (
     backfill,
     bookkeeping,
+    change_cycle,
     customer_dimension,
     daily_payments,
+    dated_sales,
     incremental,
     keyed_sales,
     order_load,
     order_updates,
+    reporting,
     star,
 )
 
@@ -65,6 +71,10 @@ JOBS = (
     exports.export_staff_list,
     feed_files.land_order_feed,
     feed_files.compact_order_feed,
+    gold_refresh.refresh_gold,
+    gold_refresh.rebuild_gold,
+    multi_source.load_all_orders,
+    timestamps.load_timed_orders,
     incremental.load_sales_increment,
     incremental.extract_changes,
     order_load.load_orders,
@@ -85,15 +95,24 @@ JOBS = (
     backfill.load_day,
     backfill.backfill_days,
     bookkeeping.read_step_log,
+    change_cycle.change_orders,
+    change_cycle.sync_order_sales,
+    dated_sales.load_city_versions,
+    dated_sales.load_dated_sales,
+    reporting.load_reporting_tables,
+    reporting.query_warehouse,
+    reporting.list_superseded,
 )
 STREAMS = (
     orders.ingest_order_changes,
     orders.drop_redeliveries,
     orders.maintain_sales_fact,
-    orders.count_hourly_changes,
+    matching.match_payments,
     payments.maintain_hourly_totals,
     shop.refine_shop_orders,
 )
+# These read streams too, but return a result once they have drained them.
+DRAINS = (orders.count_hourly_changes, orders.publish_hourly_orders)
 
 _PARSERS = {
     str: str,
@@ -108,19 +127,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show the start of its result or write all of it to ``--save-to``."""
     options = build_parser().parse_args(argv)
     spark = build_session(f"martwork {options.command.__name__}")
+    read = stream_table if options.command in (*STREAMS, *DRAINS) else read_table
+    result = _call(options, spark, read)
     if options.command in STREAMS:
-        run_streams(_call(options, spark, stream_table), options.every)
+        run_streams(result, options.every)
     elif options.save_to:
-        _call(options, spark, read_table).write.parquet(options.save_to)
+        result.write.parquet(options.save_to)
     else:
-        _call(options, spark, read_table).show()
+        result.show()
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands, with help texts from their docstrings."""
     parser = argparse.ArgumentParser(prog="martwork", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*JOBS, *STREAMS, *all_queries().values()):
+    for function in (*JOBS, *STREAMS, *DRAINS, *all_queries().values()):
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=description)

@@ -27,14 +27,23 @@ ANALYTICS_TABLE = "martwork_analytics_orders"
 # The trend of an order that is neither above nor below the one before it.
 NO_TREND = "FIRST ORDER"
 
+# Money is added as whole cents, and the mean is rounded by an exact integer division.
 REGION_REVENUE_QUESTION = """
+    WITH regions AS (
+        SELECT sales_region,
+               COUNT(order_id) AS total_orders,
+               SUM(RINT(revenue * 100)::DECIMAL(20, 0)) AS cents,
+               NULLIF(COUNT(revenue), 0) AS priced
+        FROM IDENTIFIER(:orders)
+        WHERE order_status = 'completed'
+        GROUP BY sales_region)
     SELECT sales_region,
-           COUNT(order_id) AS total_orders,
-           DOUBLE(SUM(revenue::DECIMAL(14, 2))) AS total_revenue,
-           DOUBLE(ROUND(TRY_DIVIDE(SUM(revenue::DECIMAL(14, 2)), COUNT(revenue)), 2)) AS avg_revenue
-    FROM IDENTIFIER(:orders)
-    WHERE order_status = 'completed'
-    GROUP BY sales_region"""
+           total_orders,
+           DOUBLE(cents / 100) AS total_revenue,
+           ((2 * cents + IF(cents < 0, -priced, priced)) DIV (2 * priced)) / 100 AS avg_revenue
+    FROM regions"""
+
+_DATASETS = ("bronze/shop_orders", "silver/order_features", "gold/region_revenue")
 
 
 def load_orders_table(shop_orders: DataFrame, root: str, name: str = ORDERS_TABLE) -> NamedTable:
@@ -101,7 +110,7 @@ def load_order_analytics(
         lambda: lake.write(customer_order_features(table.read()), "silver", "order_features"),
         lambda: lake.write(ask(table, REGION_REVENUE_QUESTION), "gold", "region_revenue"),
     )
-    lake.write(lake.inventory(), "audit", "order_analytics")
+    lake.write(lake.inventory(_DATASETS), "audit", "order_analytics")
     return features
 
 

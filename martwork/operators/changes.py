@@ -129,17 +129,25 @@ def soft_delete(
     return update_from(rows, latest, keys, _fields("source", version) > F.struct(*version), values)
 
 
-def diff_snapshots(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
+def then_and_now(
+    changes: DataFrame, keys: Sequence[str], version: Sequence[str], known_then: Column
 ) -> DataFrame:
+    """Pair each key's latest change that was ``known_then`` with its latest of all, in one pass."""
+    others = [name for name in changes.columns if name not in (*keys, *version)]
+    state = F.struct(*version, *others)
+    old, new = F.max(F.when(known_then, state)), F.max(state)
+    return changes.groupBy(*keys).agg(old.alias("old"), new.alias("new"))
+
+
+def label_differences(pairs: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The paired rows that differ, with ``change_type`` ``insert``, ``update`` or ``delete``."""
     change_type = (
         F.when(F.isnull("old"), "insert")
         .when(F.isnull("new"), "delete")
         .when(differs_in(compared), "update")
     )
-    pairs = pair_rows(old, new, keys).withColumn("change_type", change_type)
-    return pairs.where(F.isnotnull("change_type"))
+    present = pairs.dropna("all", subset=["old", "new"])
+    return present.withColumn("change_type", change_type).where(F.isnotnull("change_type"))
 
 
 def _fields(side: str, columns: Sequence[str]) -> Column:

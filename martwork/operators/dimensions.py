@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwork.functions.dates import day_of, year_month
-from martwork.operators.changes import differs_in, pair_rows, update_from
+from martwork.operators.as_of import as_of_join
+from martwork.operators.changes import differs_in, is_newer, pair_rows, update_from
 from martwork.operators.dedup import latest_per_key
 from martwork.operators.ordering import asc
 from martwork.operators.skew import even_spread
@@ -48,16 +49,6 @@ def assign_unique_keys(
     return members.withColumn(surrogate, ahead * lanes + lane + (after + 1))
 
 
-def members_to_version(
-    current: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    """The source rows that are new or differ in a tracked column, paired as ``old`` and ``new``.
-
-    Both inputs hold one row per key.
-    """
-    return pair_rows(current, source, keys, "right").where(F.isnull("old") | differs_in(tracked))
-
-
 def open_versions(
     dimension: DataFrame,
     changed: DataFrame,
@@ -85,12 +76,67 @@ def open_versions(
     return closed.unionByName(opened.select(*dimension.columns))
 
 
-def changed_members(
-    dimension: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+def plan_changes(
+    dimension: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    *,
+    tracked: Sequence[str],
+    version: Sequence[str],
+    as_of: date,
+) -> DataFrame:
+    """The source rows, one per key, that are newer than all the dimension has seen of their member.
+
+    Each has an ``action``. A new or changed member will ``open`` a version, unless its current one
+    starts on the same date and is the one to ``replace``. Otherwise there is only the row's
+    ``version`` to ``note``, so that an older change that comes later is known for what it is.
+    """
+    current = dimension.where(F.col("is_current") == 1)
+    pairs = pair_rows(current.select(*keys, *tracked, *version, "start_date"), source, keys, "right")
+    action = (
+        F.when(F.isnotnull("old") & ~differs_in(tracked), "note")
+        .when(F.col("old.start_date") == as_of, "replace")
+        .otherwise("open")
+    )
+    newer = pairs.where(F.isnull("old") | is_newer(version))
+    return materialize(newer.select(*keys, "new.*", action.alias("action")))
+
+
+def apply_changes(
+    dimension: DataFrame,
+    planned: DataFrame,
+    keys: Sequence[str],
+    *,
+    version: Sequence[str],
+    as_of: date,
+    surrogate: str,
+    after: int,
+) -> DataFrame:
+    """Carry out ``plan_changes``. A replaced version keeps its key, so facts stay tied to it."""
+    is_replaced = F.col("source.action") == "replace"
+    values = {
+        name: F.when(is_replaced | (name in version), F.col("source")[name]).otherwise(F.col(name))
+        for name in planned.columns
+        if name not in (*keys, "action")
+    }
+    opens, is_current = F.col("action") == "open", F.col("is_current") == 1
+    amended = update_from(dimension, planned.where(~opens), keys, is_current, values)
+    opening = planned.where(opens)
+    return open_versions(amended, opening, keys, as_of=as_of, surrogate=surrogate, after=after)
+
+
+def version_on_day(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], *, day: str, row_id: str
 ) -> DataFrame:
-    """The source rows that need a new version, stored so that they are found only once."""
-    current = dimension.where(F.col("is_current") == 1).select(*keys, *tracked)
-    return materialize(members_to_version(current, source, keys, tracked).select(*keys, "new.*"))
+    """Give each row, as the struct ``version``, its member's version on its ``day``, or null.
+
+    A day on which one version ends and the next starts belongs to the next.
+    """
+    joined = as_of_join(
+        rows, dimension, keys, fact_order=(day, row_id), version_order=("start_date", "is_current")
+    )
+    has_ended = F.col("version.end_date") <= F.col(day)
+    return joined.withColumn("version", F.when(has_ended, None).otherwise(F.col("version")))
 
 
 def versions_from_changes(

@@ -10,14 +10,14 @@ from martwork.model import BUSINESS_DATE
 from martwork.model.feeds import (
     CUSTOMER_KEY,
     ORDER_KEY,
-    current_orders,
-    fetched_before,
-    latest_customers,
+    VERSION,
+    customer_changes,
+    is_deleted,
+    order_changes,
     order_value,
     updated_on,
 )
-from martwork.operators.changes import diff_snapshots
-from martwork.operators.dimensions import members_to_version
+from martwork.operators.changes import differs_in, label_differences, then_and_now
 from martwork.sources.tables import read_table
 
 
@@ -56,12 +56,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str, since: date = date(2026, 1
     """The orders inserted, updated or deleted between the start of a day and now."""
     feed = read_table(spark, data_dir, "order_feed")
     compared = ("customer_id", "product_id", "quantity", "price", "order_status")
-
-    def snapshot(changes: DataFrame) -> DataFrame:
-        return current_orders(changes, *compared).select("*", order_value())
-
-    old = snapshot(feed.where(F.col("updated_at") < moment(since)))
-    return diff_snapshots(old, snapshot(feed), ORDER_KEY, compared).select(
+    changes = order_changes(feed, *compared, order_value(), is_deleted().alias("is_gone"))
+    pairs = then_and_now(changes, ORDER_KEY, VERSION, F.col("updated_at") < moment(since))
+    live = {side: F.when(~F.col(side)["is_gone"], F.col(side)) for side in ("old", "new")}
+    return label_differences(pairs.withColumns(live), compared).select(
         "order_id",
         "change_type",
         F.col("old.order_status").alias("old_status"),
@@ -76,9 +74,9 @@ def scd2_detect_changes(
 ) -> DataFrame:
     """The customers who need a dimension version because they are new or moved since a load."""
     feed = read_table(spark, data_dir, "customer_feed")
-    loaded = latest_customers(fetched_before(feed, last_load), "city")
-    source = latest_customers(feed, "customer_name", "city")
-    return members_to_version(loaded, source, CUSTOMER_KEY, ["city"]).select(
+    changes = customer_changes(feed, "customer_name", "city", "fetched_at")
+    pairs = then_and_now(changes, CUSTOMER_KEY, VERSION, F.col("fetched_at") < moment(last_load))
+    return pairs.where(F.isnull("old") | differs_in(["city"])).select(
         "customer_id",
         F.when(F.isnull("old"), "new").otherwise("moved").alias("change_type"),
         "new.customer_name",

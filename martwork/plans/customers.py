@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwork.functions.dates import day_of, within_last_days
-from martwork.functions.numbers import sum_money
+from martwork.functions.numbers import cents, dollars, sum_money
 from martwork.model import BUSINESS_DATE
 from martwork.model.feeds import (
     CUSTOMER_KEY,
@@ -95,3 +95,28 @@ def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select(
         *orders.columns, "version.city", F.col("version.updated_at").alias("valid_from")
     )
+
+
+def orders_after_signup(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """What each customer ordered from their signup to ``days`` days later, if anything."""
+    feed = read_table(spark, data_dir, "order_feed")
+    orders = current_orders(feed, "customer_id", day_of("created_at").alias("day"), order_value())
+    # Totals per day leave even the busiest customer only a calendar's worth of rows to join.
+    daily = orders.groupBy("customer_id", "day").agg(
+        F.count("*").alias("orders"), F.sum(cents("total_amount")).alias("cents")
+    )
+    customers = latest_customers(read_table(spark, data_dir, "customer_feed"), "signup_date")
+
+    def in_window(measure: str) -> Column:
+        is_early = F.col("day").between(F.col("signup_date"), F.col("window_end"))
+        return F.sum(F.when(is_early, F.col(measure)))
+
+    return (
+        customers.withColumn("window_end", F.date_add("signup_date", days))
+        .join(daily, "customer_id", "left")
+        .groupBy("customer_id", "signup_date", "window_end")
+        .agg(
+            F.zeroifnull(in_window("orders")).alias("order_count"),
+            dollars(in_window("cents")).alias("total_amount"),
+        )
+    )

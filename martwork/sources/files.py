@@ -7,8 +7,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from martwork.session import is_local
@@ -97,11 +96,18 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_observing(
+    rows: DataFrame, path: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store``, which also returns some small aggregates, gathered during the write itself."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return store(rows.observe(observation, *named), path), observation.get
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty and drops from joins and unions."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:

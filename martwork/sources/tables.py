@@ -3,6 +3,8 @@
 A data folder holds one Parquet file or folder per table, named ``<table>.parquet``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwork.sources.files import child, find
@@ -52,3 +54,20 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
         name = file_name.removesuffix(".parquet")
         read_table(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")
     return spark.sql(statement)
+
+
+def answer_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a SQL query over named tables, without touching the session's own views.
+
+    The query becomes a subquery, so a statement that would change something does not parse.
+    """
+    arguments = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
+    definitions = [
+        f"`{name}` AS (SELECT * FROM {{{argument}}})"
+        for name, argument in zip(tables, arguments, strict=True)
+    ]
+    subquery = f"(\n{query.strip().removesuffix(';')}\n)"
+    if not tables:
+        return spark.sql(subquery)
+    literal = subquery.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {', '.join(definitions)} {literal}", **arguments)

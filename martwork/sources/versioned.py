@@ -1,11 +1,12 @@
 """Parquet tables that change over time without ever being seen half changed.
 
 Plain Parquet has no transactions, and overwriting a folder while reading it destroys it. Every
-change therefore goes to a new folder, which counts once Spark has put its ``_SUCCESS`` marker
-there. A table is meant to have one writer at a time.
+change therefore goes to a new folder, which counts only once a marker or manifest says that it is
+complete. A table is meant to have one writer at a time.
 """
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
@@ -13,13 +14,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from martwork.functions.numbers import whole_quotient
-from martwork.sources.files import child, exists, find, plain_name, read_folders
+from martwork.sources.files import child, exists, find, plain_name, read_folders, write_file
+from martwork.sources.journal import Journal
 
 IDS_PER_SHARD = 2**24
 MAX_SHARDS = 4096
 
 _SHARD = "shard"
 _MARKER = "_SUCCESS"
+_MANIFESTS = "_manifests"
+_LOADS = "_loads"
+_VERSION = "version-"
 _SHARDS_WRITTEN_WITHOUT_SHUFFLE = 4
 
 
@@ -38,7 +43,8 @@ class VersionedTable:
     """A table whose rows are inserted and changed by key, one batch at a time.
 
     Rows are divided into shards, and a merge rewrites only the shards that its batch touches,
-    as ``<path>/<version>/shard=<n>``. The table is the newest finished copy of every shard.
+    as ``<path>/<version>/shard=<n>``. It then writes a manifest of the current folder of every
+    shard, so the cost of a read or a merge does not grow with the table's history.
 
     Attributes:
         schema: The columns, in DDL.
@@ -58,9 +64,13 @@ class VersionedTable:
         """The number of a row's shard, below ``MAX_SHARDS``."""
         return F.zeroifnull(F.pmod(self.shard_by, F.lit(MAX_SHARDS)))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later merges do not change the returned rows."""
-        return self._read(list(self._current_shards().values()))
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """The table, or some shards of it, as it is now. Later merges do not change the rows."""
+        return self._read(self._manifests.latest()[1], shards)
+
+    def shards_of(self, rows: DataFrame) -> list[int]:
+        """The shards to which some rows belong."""
+        return rows.agg(F.collect_set(self.shard)).first()[0]
 
     def add_column(self, name: str, data_type: str, default: Any) -> Self:
         """The table with one more column, without rewriting any data.
@@ -75,52 +85,66 @@ class VersionedTable:
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load_id: str = "",
+        touched: Collection[int] | None = None,
     ) -> None:
         """Replace the shards that ``batch`` touches by ``combine(their rows, batch)``.
 
-        ``combine`` must return a row for every stored key, so deletes are kept as flags. A merge
-        with a ``load_id`` happens only once, however often it is called.
+        A merge with a ``load_id`` happens only once, however often it is called. A caller that
+        knows the ``touched`` shards saves a pass over the batch by naming them.
         """
-        if load_id and plain_name(load_id) in self._finished_loads():
+        number, manifest = self._manifests.latest()
+        if load_id and self._has_loaded(manifest, plain_name(load_id)):
             return
-        touched = batch.agg(F.collect_set(self.shard)).first()[0]
-        if not touched:
+        touched = self.shards_of(batch) if touched is None else touched
+        if not touched and manifest:
             return
-        current = self._current_shards()
-        stored = self._read([current[number] for number in touched if number in current])
-        merged = combine(stored, batch).select(*stored.columns).to(stored.schema)
-        merged = merged.withColumn(_SHARD, self.shard)
-        if len(touched) > _SHARDS_WRITTEN_WITHOUT_SHUFFLE:
-            merged = merged.hint("rebalance", _SHARD)
-        _marking_writer(merged).partitionBy(_SHARD).parquet(self._next_version(load_id))
+        folders = _folders_by_shard(manifest)
+        kept = [folders[shard] for shard in folders.keys() - set(touched)]
+        if touched:
+            merged = combine(self._read(manifest, touched), batch)
+            kept += self._write(merged, number, len(touched) > _SHARDS_WRITTEN_WITHOUT_SHUFFLE)
+        self._commit(number, manifest, kept, load_id)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Exchange the whole table for ``rows``, which may be computed from it."""
+        number, manifest = self._manifests.latest()
+        self._commit(number, manifest, self._write(rows, number, rebalance=True), "")
 
     def superseded_folders(self) -> list[str]:
-        """Shard folders that the table no longer needs, for a retention job to clear."""
-        written = find(self.spark, self.path, f"v*/{_SHARD}=*")
-        current = set(self._current_shards().values())
-        return [child(self.path, folder) for folder in written if folder not in current]
-
-    def _read(self, shard_folders: list[str]) -> DataFrame:
-        folders = [child(self.path, folder) for folder in shard_folders]
-        rows = read_folders(self.spark, folders, self.schema)
-        return rows.fillna(dict(self.defaults)) if self.defaults else rows
-
-    def _finished_loads(self) -> set[str]:
-        return {version.partition("-")[2] for version in _finished_folders(self.spark, self.path)}
-
-    def _current_shards(self) -> dict[int, str]:
-        finished = set(_finished_folders(self.spark, self.path))
-        current = {}
-        for folder in find(self.spark, self.path, f"v*/{_SHARD}=*"):
-            version, shard = folder.split(f"/{_SHARD}=")
-            if version in finished:
-                current[int(shard)] = folder
-        return current
-
-    def _next_version(self, load_id: str) -> str:
-        numbers = [int(version[1:9]) for version in find(self.spark, self.path, "v*")]
-        version = f"v{max(numbers, default=0) + 1:08d}"
-        return child(self.path, f"{version}-{load_id}" if load_id else version)
+        """Shard folders that the table no longer needs."""
+        return superseded_folders(self.spark, self.path)
+
+    @property
+    def _manifests(self) -> Journal:
+        return Journal(self.spark, child(self.path, _MANIFESTS))
+
+    def _read(self, manifest: Mapping[str, Any], shards: Collection[int] | None) -> DataFrame:
+        folders = _folders_by_shard(manifest)
+        wanted = folders.keys() if shards is None else folders.keys() & set(shards)
+        paths = [child(self.path, folders[shard]) for shard in wanted]
+        return _with_defaults(read_folders(self.spark, paths, self.schema), self.defaults)
+
+    def _write(self, rows: DataFrame, after: int, rebalance: bool) -> list[str]:
+        """Write a new version and return its shard folders. Each attempt has a name of its own."""
+        schema = self._read({}, None).schema
+        sharded = rows.select(*schema.names).to(schema).withColumn(_SHARD, self.shard)
+        sharded = sharded.hint("rebalance", _SHARD) if rebalance else sharded
+        version = f"{_VERSION}{after + 1:08d}-{uuid.uuid4().hex[:8]}"
+        sharded.write.partitionBy(_SHARD).parquet(child(self.path, version))
+        return find(self.spark, self.path, f"{version}/{_SHARD}=*")
+
+    def _commit(self, after: int, last: Mapping[str, Any], folders: list[str], load_id: str) -> None:
+        if not last and find(self.spark, self.path, "v0*"):
+            raise RuntimeError(f"{self.path} was written without manifests; load it anew elsewhere")
+        # A manifest names only its own load, so the one before leaves a marker as it is replaced.
+        if last.get("load_id") and not self._has_loaded({}, last["load_id"]):
+            write_file(self.spark, child(self.path, _LOADS, last["load_id"]), b"")
+        columns = {"schema": self.schema, "defaults": dict(self.defaults)}
+        self._manifests.add(after, {**columns, "folders": sorted(folders), "load_id": load_id})
+
+    def _has_loaded(self, manifest: Mapping[str, Any], load_id: str) -> bool:
+        is_last = manifest.get("load_id") == load_id
+        return is_last or exists(self.spark, child(self.path, _LOADS, load_id))
 
 
 @dataclass(frozen=True)
@@ -133,8 +157,7 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        loads = _finished_folders(self.spark, self.path)
-        return read_folders(self.spark, [child(self.path, load) for load in loads], self.schema)
+        return read_folders(self.spark, _finished_loads(self.spark, self.path), self.schema)
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add ``rows`` unless this load has finished before, and return the load as stored."""
@@ -144,8 +167,50 @@ class AppendOnlyTable:
         return read_folders(self.spark, [folder], self.schema)
 
 
-def _finished_folders(spark: SparkSession, path: str) -> list[str]:
-    return [marker.split("/")[0] for marker in find(spark, path, f"*/{_MARKER}")]
+def live_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders with the current rows of a dataset, be it versioned, appended to or plain."""
+    if manifest := _latest_manifest(spark, path):
+        return [child(path, folder) for folder in manifest["folders"]]
+    return _finished_loads(spark, path) if find(spark, path, "load-*") else [path]
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a dataset of any of these kinds, given only its folder."""
+    if manifest := _latest_manifest(spark, path):
+        folders = [child(path, folder) for folder in manifest["folders"]]
+        rows = read_folders(spark, folders, manifest["schema"])
+        return _with_defaults(rows, manifest["defaults"])
+    return spark.read.parquet(*live_folders(spark, path))
+
+
+def is_dataset(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is one complete dataset, and not a collection of others."""
+    signs = (_MANIFESTS, _MARKER, "_spark_metadata", "part-00000*", f"load-*/{_MARKER}")
+    return any(find(spark, path, sign) for sign in signs)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The shard folders that a versioned table has replaced, or that a failed merge left behind."""
+    number, manifest = Journal(spark, child(path, _MANIFESTS)).latest()
+    unused = set(find(spark, path, f"{_VERSION}*/{_SHARD}=*")) - set(manifest.get("folders", ()))
+    being_written = f"{_VERSION}{number + 1:08d}"
+    return [child(path, folder) for folder in sorted(unused) if folder < being_written]
+
+
+def _latest_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
+    return Journal(spark, child(path, _MANIFESTS)).latest()[1]
+
+
+def _folders_by_shard(manifest: Mapping[str, Any]) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in manifest.get("folders", ())}
+
+
+def _with_defaults(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
+    return rows.fillna(dict(defaults)) if defaults else rows
+
+
+def _finished_loads(spark: SparkSession, path: str) -> list[str]:
+    return [child(path, marker.split("/")[0]) for marker in find(spark, path, f"load-*/{_MARKER}")]
 
 
 def _marking_writer(rows: DataFrame) -> DataFrameWriter:

@@ -4,4 +4,7 @@ A job takes a streaming DataFrame and a folder, and returns its configured write
 ``run_streams``. Its checkpoints lie in that folder beside its tables, and belong with them:
 together they let a stopped job resume without losing or doubling a row. A query of
 ``(spark, data_dir)`` drains a source table through a job and returns what was stored.
+
+Jobs that close hours by a watermark act after a backlog is drained, so they run their stream
+themselves and are started again for each delivery.
 """

@@ -1,27 +1,29 @@
 """Order changes as they arrive: validation, deduplication, a current fact and hourly traffic."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwork.functions.dates import as_instant, as_wall_time
+from martwork.functions.numbers import cents, dollars
 from martwork.model.feeds import delete_flag, order_change_rules, order_value
 from martwork.operators.quality import split_by_rules
 from martwork.sources.files import child, scratch_folder
 from martwork.sources.lake import Lake
 from martwork.sources.tables import SCHEMAS
 from martwork.sources.versioned import AppendOnlyTable
+from martwork.streaming.hourly import HourlyTotals
 from martwork.streaming.runner import per_batch, run_streams, stream_table, to_parquet
 from martwork.streaming.sinks import append_unseen
 from martwork.warehouse.incremental import as_sales, sales_fact, upsert_sales
 
-# Every shuffle partition of a stream keeps a state store, and a few days of hours need few.
-_MAX_HOURLY_STATE_STORES = 64
+_CHANGES = SCHEMAS["order_feed"]
 
 
 def distinct_changes(spark: SparkSession, root: str) -> AppendOnlyTable:
     """The table that holds every order change exactly once."""
-    return AppendOnlyTable(spark, child(root, "distinct_order_changes"), SCHEMAS["order_feed"])
+    return AppendOnlyTable(spark, child(root, "distinct_order_changes"), _CHANGES)
 
 
 def ingest_order_changes(order_feed: DataFrame, root: str) -> list[DataStreamWriter]:
@@ -63,23 +65,43 @@ def maintain_sales_fact(order_feed: DataFrame, root: str) -> list[DataStreamWrit
     return [per_batch(as_sales(order_feed), root, "maintain_sales_fact", load)]
 
 
-def count_hourly_changes(
-    order_feed: DataFrame, root: str, patience: str = "72 hours"
-) -> list[DataStreamWriter]:
-    """Append to ``gold/hourly_changes`` how many feed rows each hour had, once it is closed.
+def count_hourly_changes(order_feed: DataFrame, root: str, delay_hours: int = 72) -> DataFrame:
+    """Drain the feed, and publish to ``gold/hourly_changes`` the rows of each closed hour by status.
 
-    An hour closes when changes made ``patience`` after its end have arrived. Its count is then
-    final, which suits readers that cannot take corrections, and rows that come later are not in it.
+    An hour closes once changes made ``delay_hours`` after its end have been drained. Its count is
+    then final, and rows that still come for it go to ``quarantine/late_hourly_changes``. Every
+    delivery of a change counts. Returns all published hours.
     """
-    timed = order_feed.select(as_instant("updated_at").alias("changed_at"), "order_status")
-    hours = (
-        timed.where(F.isnotnull("changed_at"))
-        .withWatermark("changed_at", patience)
-        .groupBy(F.window("changed_at", "1 hour"), "order_status")
-        .agg(F.count("*").alias("row_count"))
-        .select(as_wall_time("window.start").alias("hour_start"), "order_status", "row_count")
+    measures = {"row_count": F.lit(1)}
+    hours = HourlyTotals(order_feed, root, "hourly_changes", "updated_at", measures, ["order_status"])
+    run_streams([per_batch(order_feed, root, "count_hourly_changes", hours.add)])
+    hours.close(timedelta(hours=delay_hours))
+    return hours.published.read()
+
+
+def publish_hourly_orders(order_feed: DataFrame, root: str, delay_hours: int = 72) -> DataFrame:
+    """Drain the feed, and publish to ``gold/hourly_orders`` each closed hour's changes and value.
+
+    Each change counts once. One that comes after its hour has closed goes to
+    ``quarantine/late_hourly_orders``. Returns the timely and the late totals of every hour.
+    """
+    measures = {"change_count": F.lit(1), "total_cents": cents(order_value())}
+    hours = HourlyTotals(order_feed, root, "hourly_orders", "updated_at", measures)
+    counted = AppendOnlyTable(order_feed.sparkSession, child(root, "counted_changes"), _CHANGES)
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        hours.add(append_unseen(counted, batch, "change_id", load_id), load_id)
+
+    run_streams([per_batch(order_feed, root, "publish_hourly_orders", load)])
+    hours.close(timedelta(hours=delay_hours))
+    return hours.account().select(
+        "hour_start",
+        F.zeroifnull("timely.change_count").alias("change_count"),
+        dollars("timely.total_cents").alias("total_amount"),
+        F.zeroifnull("late.change_count").alias("late_count"),
+        dollars("late.total_cents").alias("late_amount"),
+        "is_closed",
     )
-    return [to_parquet(hours, root, "gold", "hourly_changes")]
 
 
 def stream_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +129,4 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows per hour and status, for the hours that the stream's watermark has closed."""
     root = scratch_folder(spark, "order-stream")
-    stream_session = spark.newSession()
-    state_stores = min(spark.sparkContext.defaultParallelism, _MAX_HOURLY_STATE_STORES)
-    stream_session.conf.set("spark.sql.shuffle.partitions", state_stores)
-    run_streams(count_hourly_changes(stream_table(stream_session, data_dir, "order_feed"), root))
-    return Lake(spark, root).read("gold", "hourly_changes")
+    return count_hourly_changes(stream_table(spark, data_dir, "order_feed"), root)

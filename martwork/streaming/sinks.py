@@ -9,18 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwork.sources.versioned import AppendOnlyTable, VersionedTable
+from martwork.sources.files import child
+from martwork.sources.versioned import AppendOnlyTable, VersionedTable, id_ranges
 
 
 def append_unseen(table: AppendOnlyTable, batch: DataFrame, key: str, load_id: str) -> DataFrame:
     """Append one row for each key that the table lacks, and return the rows of this load.
 
-    Rows with the same key are copies, and the key is never null. Only the batch's range of keys
-    is read back, so with keys that grow over time, Parquet's statistics skip the older loads.
+    Rows with the same key are copies, and the key is a number that is never null. The keys seen
+    so far are kept in shards by range, and a batch opens only the shards that its own keys are in.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    seen = table.read().where(F.col(key).between(F.lit(low), F.lit(high))).select(key)
-    return table.append(batch.distinct().join(seen, key, "left_anti"), load_id)
+    path = child(table.path, "_seen_keys")
+    seen = VersionedTable(table.spark, path, f"{key} bigint", id_ranges(key))
+    unseen = batch.distinct().join(seen.read(seen.shards_of(batch)), key, "left_anti")
+    appended = table.append(unseen, load_id)
+    seen.merge(appended.select(key), lambda stored, new: stored.union(new), load_id)
+    return appended
 
 
 def add_to_totals(

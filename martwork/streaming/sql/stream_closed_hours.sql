@@ -1,5 +1,4 @@
--- Feed rows per hour and status, up to 72 hours before the newest change. This holds for a backlog
--- that is read as one batch; a later batch loses the rows behind its watermark.
+-- Feed rows per hour and status, up to 72 hours before the newest change.
 SELECT date_trunc('hour', updated_at) AS hour_start, order_status, count(*) AS row_count
 FROM order_feed
 WHERE hour_start + INTERVAL 73 HOUR <= (SELECT max(updated_at) FROM order_feed)

@@ -1,7 +1,7 @@
 """What loads remember between runs: how far each has read, and how its steps went.
 
-Both tables are only ever appended to, and each job writes to its own partition of them, so jobs
-that run at the same time do not disturb each other.
+Both are small JSON files that are only ever added, without a Spark job. Each job has its own
+folders, so jobs do not disturb each other, and a run reads only the last entry that concerns it.
 """
 
 from collections.abc import Iterator
@@ -11,17 +11,14 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martwork.functions.dates import moment
 from martwork.operators.shaping import utc_now
-from martwork.sources.files import child, plain_name, read_if_present
+from martwork.sources.files import child, exists, no_rows, plain_name
+from martwork.sources.journal import Journal
 
-_MARKS_SCHEMA = "mark timestamp_ntz"
 _LOG_SCHEMA = """
     run_id string, attempt int, step_name string, status string, rows_processed bigint,
-    start_time timestamp_ntz, end_time timestamp_ntz, error string"""
+    start_time timestamp_ntz, end_time timestamp_ntz, error string, job_name string"""
 
 
 @dataclass(frozen=True)
@@ -34,18 +31,23 @@ class Mark:
 
     def read(self, initial: datetime) -> datetime:
         """The stored mark, or ``initial`` before the job's first load."""
-        marks = read_if_present(self.spark, self._path, _MARKS_SCHEMA)
-        highest = marks.orderBy(F.desc("mark")).first()
-        return highest["mark"] if highest else initial
+        _, entry = self._journal.latest()
+        return datetime.fromisoformat(entry["mark"]) if entry else initial
 
     def advance(self, mark: datetime | None) -> None:
         """Move the mark forward. An earlier time, or none after an empty run, leaves it be."""
-        if mark is not None:
-            _append_row(self.spark, self._path, _MARKS_SCHEMA, mark=mark)
+        number, entry = self._journal.latest()
+        if mark is not None and (not entry or mark > datetime.fromisoformat(entry["mark"])):
+            self._journal.add(number, {"mark": mark.isoformat()})
 
     @property
-    def _path(self) -> str:
-        return child(self.warehouse, "load_marks", f"job_name={plain_name(self.job_name)}")
+    def _journal(self) -> Journal:
+        return Journal(self.spark, child(self.warehouse, "load_marks", plain_name(self.job_name)))
+
+
+def load_after(mark: datetime) -> str:
+    """A name for the load that starts from a mark, which a resumed run arrives at again."""
+    return f"after-{mark:%Y%m%dT%H%M%S.%f}"
 
 
 @dataclass
@@ -59,13 +61,13 @@ class StepLog:
     """The log of one attempt at a run. A run that has been tried before gets the next number."""
 
     def __init__(self, spark: SparkSession, warehouse: str, job_name: str, run_id: str) -> None:
-        self._spark = spark
-        self._path = child(warehouse, "load_log", f"job_name={plain_name(job_name)}")
-        entries = read_if_present(spark, self._path, _LOG_SCHEMA).where(F.col("run_id") == run_id)
-        succeeded = F.when(F.col("status") == "success", F.col("step_name"))
-        attempts, finished = entries.agg(F.max("attempt"), F.collect_set(succeeded)).first()
-        self._identity = {"run_id": run_id, "attempt": (attempts or 0) + 1}
-        self.finished_before = frozenset(finished)
+        folder = child(warehouse, "load_log", plain_name(job_name), plain_name(run_id))
+        self._journal = Journal(spark, folder)
+        self._entries, last = self._journal.latest()
+        attempt = last.get("attempt", 0) + 1
+        self._identity = {"job_name": job_name, "run_id": run_id, "attempt": attempt}
+        self.finished_before = frozenset(last.get("finished", ()))
+        self._finished = set(self.finished_before)
 
     @contextmanager
     def step(self, name: str) -> Iterator[StepOutcome]:
@@ -76,22 +78,19 @@ class StepLog:
         except Exception as error:
             self._write(name, start, status="failed", error=f"{type(error).__name__}: {error}")
             raise
+        self._finished.add(name)
         self._write(name, start, status="success", rows_processed=outcome.rows)
 
     def _write(self, name: str, start: datetime, **result: Any) -> None:
-        entry = {"step_name": name, "start_time": start, "end_time": max(start, utc_now())}
-        _append_row(self._spark, self._path, _LOG_SCHEMA, **self._identity, **entry, **result)
+        times = {"start_time": start.isoformat(), "end_time": max(start, utc_now()).isoformat()}
+        progress = {"step_name": name, "finished": sorted(self._finished)}
+        self._journal.add(self._entries, self._identity | progress | times | result)
+        self._entries += 1
 
 
 def read_step_log(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every logged step of every job, with its status, rows and times in UTC."""
-    return read_if_present(spark, child(warehouse, "load_log"), f"{_LOG_SCHEMA}, job_name string")
-
-
-def _append_row(spark: SparkSession, path: str, schema: str, **values: Any) -> None:
-    columns = []
-    for field in StructType.fromDDL(schema):
-        value = values.get(field.name)
-        literal = moment(value) if isinstance(value, datetime) else F.lit(value)
-        columns.append(literal.cast(field.dataType).alias(field.name))
-    spark.range(1, numPartitions=1).select(*columns).write.mode("append").parquet(path)
+    folder = child(warehouse, "load_log")
+    if not exists(spark, folder):
+        return no_rows(spark, _LOG_SCHEMA)
+    return spark.read.json(folder, _LOG_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)

@@ -18,10 +18,10 @@ from martwork.model.feeds import (
 from martwork.operators.changes import AUDIT_SCHEMA, action_in_load, overwrite_attributes
 from martwork.operators.dimensions import (
     VALIDITY_SCHEMA,
+    apply_changes,
     assign_consecutive_keys,
-    changed_members,
     greatest_key,
-    open_versions,
+    plan_changes,
     versions_from_changes,
 )
 from martwork.sources.files import child, materialize, scratch_folder, store
@@ -38,7 +38,8 @@ _CURRENT_SCHEMA = f"""
     customer_id bigint, customer_name string, city string, signup_date date,
     updated_at timestamp_ntz, change_id bigint, {AUDIT_SCHEMA}"""
 _HISTORY_SCHEMA = f"""
-    customer_key bigint, customer_id bigint, customer_name string, city string, {VALIDITY_SCHEMA}"""
+    customer_key bigint, customer_id bigint, customer_name string, city string, {VALIDITY_SCHEMA},
+    updated_at timestamp_ntz, change_id bigint"""
 _KEYS_SCHEMA = "customer_id bigint, customer_key bigint, load_no int"
 
 
@@ -61,21 +62,19 @@ def version_customers(customer_feed: DataFrame, warehouse: str, run_date: date)
     """Open a type 2 version for every new or moved customer, and return the dimension.
 
     Closing the old version and opening the new one are a single write, so a stop never leaves a
-    customer with no current version or with two. A repeated run finds nothing to change.
+    customer with no current version or with two. A repeated run finds nothing to change, and
+    neither does a change older than one seen before. A second move on one run date corrects the
+    version opened that day.
     """
     path = child(warehouse, "dim_customer_history")
     dimension = _by_customer(customer_feed.sparkSession, path, _HISTORY_SCHEMA)
     versions = dimension.read()
-    source = latest_customers(customer_feed, *ATTRIBUTES).drop(*VERSION)
-    combine = partial(
-        open_versions,
-        keys=CUSTOMER_KEY,
-        as_of=run_date,
-        surrogate="customer_key",
-        after=greatest_key(versions, "customer_key"),
-    )
-    dimension.merge(changed_members(versions, source, CUSTOMER_KEY, TRACKED), combine)
-    return dimension.read()
+    source = latest_customers(customer_feed, *ATTRIBUTES)
+    load = {"keys": CUSTOMER_KEY, "version": VERSION, "as_of": run_date}
+    last_key = greatest_key(versions, "customer_key")
+    combine = partial(apply_changes, surrogate="customer_key", after=last_key, **load)
+    dimension.merge(plan_changes(versions, source, tracked=TRACKED, **load), combine)
+    return dimension.read().drop(*VERSION)
 
 
 def rebuild_city_history(customer_feed: DataFrame, warehouse: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Incremental loads of the order feed, which read only what changed since a stored mark."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -20,10 +20,10 @@ from martwork.model.feeds import (
 )
 from martwork.operators.changes import upsert
 from martwork.operators.quality import split_by_rules
-from martwork.sources.files import child, scratch_folder, store
+from martwork.sources.files import child, scratch_folder, store_observing
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import VersionedTable, id_ranges
-from martwork.warehouse.bookkeeping import Mark, StepLog
+from martwork.warehouse.bookkeeping import Mark, StepLog, load_after
 
 # Changes up to this time predate the warehouse and are never loaded.
 INITIAL_MARK = datetime(2025, 3, 1)
@@ -46,9 +46,11 @@ def as_sales(order_feed: DataFrame) -> DataFrame:
     return order_changes(order_feed, "customer_id", order_value(), "order_status", delete_flag())
 
 
-def upsert_sales(fact: VersionedTable, sales: DataFrame) -> None:
+def upsert_sales(
+    fact: VersionedTable, sales: DataFrame, touched: Collection[int] | None = None
+) -> None:
     """Bring the fact up to date with some changes. Replays and late changes do no harm."""
-    fact.merge(sales, partial(upsert, keys=ORDER_KEY, version=VERSION))
+    fact.merge(sales, partial(upsert, keys=ORDER_KEY, version=VERSION), touched=touched)
 
 
 def load_sales_increment(
@@ -62,22 +64,28 @@ def load_sales_increment(
     spark = order_feed.sparkSession
     mark, fact = Mark(spark, warehouse, SALES_JOB), sales_fact(spark, warehouse)
     start = mark.read(initial_mark)
-    run_id = f"after-{start:%Y%m%dT%H%M%S.%f}"
+    run_id = load_after(start)
     log = StepLog(spark, warehouse, SALES_JOB, run_id)
 
     with log.step("stage_changes") as staging:
-        staged = store(updated_after(order_feed, start), child(warehouse, "staging", SALES_JOB))
-        staging.rows, newest = staged.agg(F.count("*"), F.max("updated_at")).first()
+        staged, seen = store_observing(
+            updated_after(order_feed, start),
+            child(warehouse, "staging", SALES_JOB),
+            n_rows=F.count("*"),
+            newest=F.max("updated_at"),
+            shards=F.collect_set(F.when(F.isnotnull("order_id"), fact.shard)),
+        )
+        staging.rows = seen["n_rows"]
     if staging.rows:
         good, bad = split_by_rules(staged, order_change_rules())
         with log.step("quarantine_bad_rows") as screening:
             quarantine = child(warehouse, "quarantine", SALES_JOB, f"run_id={run_id}")
-            screening.rows = store(bad, quarantine).count()
+            screening.rows = store_observing(bad, quarantine, n_rows=F.count("*"))[1]["n_rows"]
         with log.step("upsert_fact") as loading:
-            upsert_sales(fact, as_sales(good))
+            upsert_sales(fact, as_sales(good), seen["shards"])
             loading.rows = staging.rows - screening.rows
         with log.step("advance_mark") as marking:
-            mark.advance(newest)
+            mark.advance(seen["newest"])
             marking.rows = 1
     return fact.read()
 
@@ -98,8 +106,9 @@ def extract_changes(
     start = mark.read(initial_mark)
     changes = updated_after(order_feed, start - timedelta(hours=look_back_hours)).distinct()
     changes = changes.withColumn("past_mark", F.col("updated_at") > moment(start))
-    staged = store(changes, child(warehouse, "staging", job_name))
-    new_mark = max(start, staged.agg(F.max("updated_at")).first()[0] or start)
+    staging = child(warehouse, "staging", job_name)
+    staged, seen = store_observing(changes, staging, newest=F.max("updated_at"))
+    new_mark = max(start, seen["newest"] or start)
     mark.advance(new_mark)
     return staged.withColumn("new_mark", moment(new_mark))
 

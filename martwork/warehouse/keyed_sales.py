@@ -13,7 +13,7 @@ from martwork.operators.dedup import latest_per_key
 from martwork.operators.dimensions import assign_unique_keys, greatest_key
 from martwork.operators.joins import lookup_join, roll_up
 from martwork.session import run_together
-from martwork.sources.files import child, scratch_folder, store
+from martwork.sources.files import child, scratch_folder, store, store_observing
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import MAX_SHARDS, VersionedTable, id_ranges
 from martwork.warehouse.bookkeeping import Mark
@@ -47,10 +47,11 @@ def load_keyed_sales(
     mark, fact = Mark(spark, warehouse, KEYED_SALES_JOB), keyed_fact(spark, warehouse)
     staging = child(warehouse, "staging", KEYED_SALES_JOB)
     changes = as_sales(updated_after(order_feed, mark.read(INITIAL_MARK)))
-    customers, staged = run_together(
+    measures = {"newest": F.max("updated_at"), "shards": F.collect_set(fact.shard)}
+    customers, (staged, seen) = run_together(
         spark,
         lambda: version_customers(customer_feed, warehouse, run_date),
-        lambda: store(latest_per_key(changes, ORDER_KEY, VERSION), staging),
+        lambda: store_observing(latest_per_key(changes, ORDER_KEY, VERSION), staging, **measures),
     )
     current = customers.where(F.col("is_current") == 1).select("customer_id", "customer_key")
 
@@ -62,10 +63,9 @@ def load_keyed_sales(
         pairs = pair_rows(stored, sales, ORDER_KEY)
         return pairs.withColumn("row", row).select(*ORDER_KEY, "row.*")
 
-    fact.merge(staged, add_or_replace)
-    newest = staged.agg(F.max("updated_at")).first()[0]
+    fact.merge(staged, add_or_replace, touched=seen["shards"])
     store(changes.limit(0), staging)
-    mark.advance(newest)
+    mark.advance(seen["newest"])
     return sales_by_city(fact.read(), customers)
 
 

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwork.model.feeds import is_completed, latest_orders, order_value, updated_after
 from martwork.sources.files import child, plain_name, store
 from martwork.sources.versioned import AppendOnlyTable
-from martwork.warehouse.bookkeeping import StepLog
+from martwork.warehouse.bookkeeping import Mark, StepLog, load_after
 from martwork.warehouse.incremental import INITIAL_MARK
 
 ORDER_JOB = "order_load"
@@ -19,7 +20,7 @@ _FACT_SCHEMA = """
 
 
 def completed_fact(spark: SparkSession, warehouse: str) -> AppendOnlyTable:
-    """The fact to which every run appends its completed orders."""
+    """The fact to which every run appends the orders that it found changed and completed."""
     return AppendOnlyTable(spark, child(warehouse, "fact_completed_orders"), _FACT_SCHEMA)
 
 
@@ -34,16 +35,18 @@ def load_orders(
     order_feed: DataFrame,
     warehouse: str,
     run_id: str,
-    since: datetime = INITIAL_MARK,
+    initial_mark: datetime = INITIAL_MARK,
     transform: Callable[[DataFrame], DataFrame] = completed_sales,
 ) -> DataFrame:
-    """Start or resume the run ``run_id`` over the changes after ``since``; return the fact.
+    """Start or resume the run ``run_id`` over the changes past the job's mark; return the fact.
 
     Each step reads only the stored output of the step before it, so steps that the log shows as
-    done are skipped. An error ends the attempt. The append is named after the run, so it happens
-    once even if the job stops between making it and logging it.
+    done are skipped. An error ends the attempt. The append is named after the mark, which then
+    moves past what it stored. So no change is appended twice, even if other runs come in between.
     """
     spark = order_feed.sparkSession
+    mark = Mark(spark, warehouse, ORDER_JOB)
+    since = mark.read(initial_mark)
     log, fact = StepLog(spark, warehouse, ORDER_JOB, run_id), completed_fact(spark, warehouse)
     staging = child(warehouse, "staging", ORDER_JOB, plain_name(run_id))
 
@@ -53,12 +56,19 @@ def load_orders(
     def kept(name: str) -> DataFrame:
         return spark.read.parquet(child(staging, name))
 
+    def append(sales: DataFrame) -> DataFrame:
+        if sales.isEmpty():
+            return sales
+        loaded = fact.append(sales, load_after(since))
+        mark.advance(loaded.agg(F.max("updated_at")).first()[0])
+        return loaded
+
     details = ("customer_id", "product_id", "quantity", "price", "order_status", "is_deleted")
     steps = {
         "extract_orders": lambda: keep(updated_after(order_feed, since), "changes"),
         "remove_duplicates": lambda: keep(latest_orders(kept("changes"), *details), "orders"),
         "transform_data": lambda: keep(transform(kept("orders")), "sales"),
-        "load_fact_table": lambda: fact.append(kept("sales"), run_id),
+        "load_fact_table": lambda: append(updated_after(kept("sales"), since)),
     }
     for name, run in steps.items():
         if name not in log.finished_before:

@@ -46,7 +46,7 @@ def test_a_csv_file_is_converted_to_parquet(spark, tmp_path):
 
 def test_every_command_is_listed_and_reads_known_tables():
     listing = cli.build_parser().format_help()
-    for function in (*cli.JOBS, *cli.STREAMS):
+    for function in (*cli.JOBS, *cli.STREAMS, *cli.DRAINS):
         parameters = inspect.signature(function).parameters.values()
         assert function.__name__ in listing
         assert all(each.name in ALL_SCHEMAS for each in parameters if each.annotation is DataFrame)

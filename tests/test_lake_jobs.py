@@ -3,18 +3,24 @@
 import json
 from datetime import date, datetime
 
+import pytest
+
 from martwork.lake.countries import load_country_layers
 from martwork.lake.exports import archive_customer_feed
+from martwork.lake.gold_refresh import rebuild_gold, refresh_gold
 from martwork.lake.medallion import load_medallion
+from martwork.lake.multi_source import load_all_orders
 from martwork.lake.order_analytics import load_order_analytics, region_revenue_sql
 from martwork.lake.reseller_orders import load_reseller_orders
 from martwork.lake.sales_cleaning import publish_clean_sales, screen_orders
 from martwork.lake.store_dumps import land_store_dumps, load_store_dumps
+from martwork.lake.timestamps import UnreadableDate, load_timed_orders
 from martwork.sources.csv_files import read_csv
 from martwork.sources.lake import Lake
 from martwork.sources.tables import read_table
+from martwork.warehouse.bookkeeping import Mark
 from tests.awkward_tables import STORE_HEADER
-from tests.support import frame, rows_of, setting
+from tests.support import frame, order_change, rows_of, setting, stopping_at, write_tables
 
 
 def stored(spark, folder, name):
@@ -144,3 +150,80 @@ def test_a_second_archive_replaces_the_first(spark, awkward_dir, tmp_path):
     archive = archive_customer_feed(feed, str(tmp_path))
     with setting(spark, "spark.sql.session.timeZone", "Asia/Tokyo"):
         assert rows_of(archive) == rows_of(feed)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_huge_revenue_is_summed_exactly(spark, tmp_path, ansi):
+    sale = {"order_id": 1, "quantity": 1, "order_status": "completed"}
+    amounts = [("East", 1e12), ("East", 1.0), ("West", -0.01), ("West", 0.0), ("None", None)]
+    rows = [sale | {"sales_region": region, "amount": amount} for region, amount in amounts]
+    with setting(spark, "spark.sql.ansi.enabled", ansi):
+        found = rows_of(region_revenue_sql(spark, write_tables(tmp_path, {"shop_orders": rows})))
+    east = ("East", 2, 1_000_000_000_001.0, 500_000_000_000.5)
+    assert found == [east, ("None", 1, None, None), ("West", 2, -0.01, -0.01)]
+
+
+def test_a_byte_order_mark_makes_another_header(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for number, (mark, end) in enumerate([("", ""), ("", "\n"), ("\ufeff", ""), ("\ufeff", "\r\n")]):
+        text = f"{mark}{STORE_HEADER}\n{number},é,b,c,1,1,2025-01-02,done{end}"
+        (tmp_path / "raw" / f"{number}.csv").write_bytes(text.encode())
+    orders = load_store_dumps(spark, str(tmp_path / "raw"), str(tmp_path / "curated"))
+    assert rows_of(orders, "order_id") == [(0,), (1,)]
+
+
+def test_a_failed_strict_load_names_the_value_and_changes_nothing(spark, tmp_path):
+    def load(text):
+        orders = frame(spark, "shop_orders", [{"row_no": 1, "order_date": text}, {"row_no": 2}])
+        load_timed_orders(orders, str(tmp_path), datetime(2025, 3, 9, 2, 30, 0, 7))
+
+    load("2025-01-02")
+    with pytest.raises(UnreadableDate, match="02/01/2025"):
+        load("02/01/2025")
+    found = rows_of(stored(spark, tmp_path, "timed_orders"), "date_state", "processed_at")
+    assert found == [("missing", "2025-03-09 02:30:00"), ("ok", "2025-03-09 02:30:00")]
+
+
+def test_changed_orders_leave_their_gold_totals_even_after_a_stop(spark, tmp_path):
+    root, january = str(tmp_path), datetime(2025, 1, 5)
+    first = [order_change(1, 10, 2, created_at=january), order_change(2, 11, 3)]
+    later = [
+        order_change(3, 10, 4, order_status="Refund"),
+        order_change(4, 11, 5, price=None, created_at=datetime(2025, 3, 3)),
+        order_change(0, 11, 1, fetched_at=datetime(2025, 3, 6)),
+    ]
+    refresh_gold(frame(spark, "order_feed", first), root)
+    with stopping_at(Mark, "advance"):
+        refresh_gold(frame(spark, "order_feed", first + later), root)
+    gold = refresh_gold(frame(spark, "order_feed", first + later), root)
+    assert rows_of(gold) == [(date(2025, 3, 3), 1, 1, None)] == rows_of(rebuild_gold(spark, root))
+    assert Lake(spark, root).read("bronze", "order_feed").count() == 5
+
+
+def test_every_record_of_four_sources_is_loaded_counted_or_set_aside(spark, tmp_path):
+    changes = [order_change(1, 1, 2), order_change(2, 1, 3, price=1.0), order_change(3, None, 3)]
+    changes += [order_change(4, 2, 2), order_change(5, 2, 3, is_deleted=1)]
+    dump = "status,order_id,amount,quantity\n DONÉ ,1,-2.5,2\nlater,1,1,1\nshort\nx,one,1,1"
+    batch = '<batch><order id="1"><product>A&amp;B</product><amount>3</amount></order></batch>'
+    batches = landed(spark, "reseller_xml", (None, batch[:-2]), (None, batch))
+    orders = load_all_orders(
+        frame(spark, "order_feed", changes),
+        frame(spark, "products", [(1, " Lamp ", None)]),
+        frame(spark, "shop_orders", [{"row_no": 1, "order_id": 1, "order_status": " "}]),
+        landed(spark, "store_csv", (None, dump)).union(batches),
+        str(tmp_path),
+    )
+    assert rows_of(orders.drop("processed_at")) == [
+        ("order_db", 1, "Lamp", "completed", 2.0),
+        ("reseller_xml", 1, "A&B", "Unknown", 3.0),
+        ("shop_export", 1, "Unknown", "Unknown", None),
+        ("store_csv", 1, "Unknown", "donÉ", -5.0),
+    ]
+    assert rows_of(stored(spark, tmp_path, "quarantine/all_orders"), "source_system", "reason") == [
+        ("order_db", "null_order_id"),
+        ("reseller_xml", "malformed_file"),
+        ("store_csv", "field_count"),
+        ("store_csv", "null_order_id"),
+    ]
+    counts = [row[1:] for row in rows_of(stored(spark, tmp_path, "audit/all_orders"))]
+    assert counts == [(4, 1), (1, 1), (1, 1), (2, 1)]

@@ -1,8 +1,10 @@
 """Every query that has an equivalent in SQL gives that result, by a plan that scales."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwork.queries import all_queries, equivalent_sql
 from tests.support import ask_duckdb, assert_same_rows, plan_of, rows_of
@@ -11,6 +13,10 @@ QUERIES = {name: query for name, query in all_queries().items() if equivalent_sq
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scales(plan):
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, a few at a time: on small tables each mostly waits for planning."""
@@ -19,11 +25,16 @@ def results(request, spark, data_dir):
         result = QUERIES[name](spark, data_dir)
         return result.columns, plan_of(result), rows_of(result)
 
+    def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        assert_scales(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
     own_tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -32,4 +43,4 @@ def test_query_matches_its_sql(results, data_dir, name):
     expected_columns, expected_rows = ask_duckdb(data_dir, equivalent_sql(QUERIES[name]))
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scales(plan)

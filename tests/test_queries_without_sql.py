@@ -1,13 +1,16 @@
 """Queries whose result SQL cannot state, against brute force or the bounds that they promise."""
 
+import csv
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from contextlib import suppress
 from datetime import date
 from xml.etree import ElementTree
 
 from martwork.lake.feed_files import compact_small_files
 from martwork.lake.medallion import lake_inventory
+from martwork.lake.multi_source import multi_source_orders_load
 from martwork.lake.reseller_orders import xml_orders_read
 from martwork.plans.data_checks import profile_approximate
 from martwork.plans.identity import customer_identity_dedup
@@ -126,3 +129,44 @@ def test_compaction_keeps_each_month_and_leaves_it_one_file(spark, data_dir):
            FROM order_feed GROUP BY 1""",
     )
     assert rows_of(compact_small_files(spark, data_dir)) == months
+
+
+def test_orders_of_all_sources_equal_those_of_pythons_parsers(spark, data_dir):
+    def number(text, convert):
+        pattern = "-?[0-9]+" if convert is int else r"-?[0-9]+(\.[0-9]+)?"
+        is_number = re.fullmatch(pattern, text or "") and abs(convert(text)) < 2**63
+        return convert(text) if is_number else None
+
+    def records(system, payload):
+        if system == "store_csv":
+            header, *lines = csv.reader(re.split("\r?\n", payload))
+            yield from (dict(zip(header, line)) for line in lines if len(line) == len(header))
+        with suppress(ElementTree.ParseError):
+            for order in ElementTree.fromstring(payload) if system == "reseller_xml" else ():
+                texts = {"order_id": order.get("id"), **{field.tag: field.text for field in order}}
+                yield {name: (text or "").strip() for name, text in texts.items()} | {"quantity": "1"}
+
+    _, rows = ask_duckdb(
+        data_dir,
+        """SELECT 'order_db', order_id, product_name, order_status, price, quantity
+           FROM order_feed LEFT JOIN products USING (product_id) WHERE updated_at IS NOT NULL
+           QUALIFY is_deleted IS DISTINCT FROM 1 AND
+               row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, change_id DESC) = 1
+           UNION ALL
+           SELECT 'shop_export', order_id, product_name, order_status, amount, quantity
+           FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_no) = 1""",
+    )
+    files = "SELECT fetched_at, file_id, source_system, payload FROM landed_files"
+    for _, _, system, payload in ask_duckdb(data_dir, files)[1]:
+        for field in (record.get for record in records(system, payload or "")):
+            numbers = number(field("amount"), float), number(field("quantity"), int)
+            order_id = number(field("order_id"), int)
+            rows.append((system, order_id, field("product"), field("status"), *numbers))
+    expected = {}
+    for system, order_id, product, status, amount, quantity in rows:
+        texts = (product or "", (status or "").encode().lower().decode())
+        revenue = None if None in (amount, quantity) else amount * quantity
+        tidy = (text.strip(" ") or "Unknown" for text in texts)
+        expected.setdefault((system, order_id), (system, order_id, *tidy, revenue))
+    found = rows_of(multi_source_orders_load(spark, data_dir))
+    assert found == in_order(row for row in expected.values() if row[1] is not None)

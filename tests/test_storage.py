@@ -15,14 +15,24 @@ from martwork.lake.landing_zone import read_received_files
 from martwork.model.feeds import UPDATE_DAY, updated_after, updated_on
 from martwork.operators.changes import upsert
 from martwork.operators.compaction import compact
-from martwork.sources import files, layout
+from martwork.sources import files, layout, versioned
 from martwork.sources.catalog import NamedTable
 from martwork.sources.csv_files import read_csv, write_csv
 from martwork.sources.database import Database, embedded_database
+from martwork.sources.journal import Journal
 from martwork.sources.lake import Lake
 from martwork.sources.tables import read_table
 from martwork.sources.versioned import AppendOnlyTable, VersionedTable, id_ranges
-from tests.support import data_files, frame, in_order, order_change, plan_of, rows_of, setting
+from tests.support import (
+    data_files,
+    frame,
+    in_order,
+    order_change,
+    plan_of,
+    rows_of,
+    setting,
+    stopping_at,
+)
 
 KEYED = "id long, version long"
 TRICKY_TEXTS = [None, "", " padded ", 'a,"b"\\', "two\nlines", "Новарель \U0001f600", "x" * 40_000]
@@ -64,19 +74,58 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, table, tmp_path):
     table.merge(frame(spark, KEYED, [(11, 2), (12, 2)]), by_version)
     assert rows_of(table.read().where("version = 2")) == [(11, 2), (12, 2)]
     assert (table.read().count(), earlier.count()) == (8, 7)
-    assert {path.parent.name for path in data_files(tmp_path / "v00000002")} == {"shard=1"}
-    assert table.superseded_folders() == [f"{tmp_path}/v00000001/shard=1"]
+    first, second = sorted(tmp_path.glob("version-*"))
+    assert {path.parent.name for path in data_files(second)} == {"shard=1"}
+    assert table.superseded_folders() == [f"{first}/shard=1"]
 
 
-def test_an_unfinished_merge_is_invisible_and_can_be_redone(spark, table, tmp_path):
+def test_an_unfinished_merge_is_invisible_and_can_be_redone(spark, table):
     before, batch = rows_of(table.read()), frame(spark, KEYED, [(1, 2), (21, 2)])
-    table.merge(batch, by_version, load_id="night")
-    (tmp_path / "v00000002-night" / "_SUCCESS").unlink()
-    assert rows_of(table.read()) == before
+    with stopping_at(Journal, "add"):
+        table.merge(batch, by_version, load_id="night")
+    assert rows_of(table.read()) == before and not table.superseded_folders()
     table.merge(batch, by_version, load_id="night")
     assert rows_of(table.read().where("version = 2")) == [(1, 2), (21, 2)]
 
 
+def test_a_late_merge_lists_no_more_folders_than_an_early_one(spark, table):
+    def counting(*arguments):
+        listed.append(files.find(*arguments))
+        return listed[-1]
+
+    listed, batch = [], frame(spark, KEYED, [(1, 2)])
+    with patch.object(versioned, "find", counting):
+        for number in range(2, 51):
+            table.merge(batch, lambda _, new: new, f"load{number}", touched=[0])
+        table.merge(batch, lambda old, new: old.union(new), "load2")
+        assert rows_of(table.read([0])) == [(1, 2)]
+    assert [len(folders) for folders in listed] == [1] * 49
+
+
+def test_a_second_writer_cannot_overwrite_a_journal_entry(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(9):
+        assert journal.latest() == (number, {"n": number} if number else {})
+        journal.add(number, {"n": number + 1})
+    with pytest.raises(FileExistsError):
+        journal.add(8, {})
+
+
+def test_a_lake_reads_and_counts_only_live_rows(spark, tmp_path):
+    gold = VersionedTable(spark, f"{tmp_path}/gold/totals", KEYED, id_ranges("id"))
+    bronze = AppendOnlyTable(spark, f"{tmp_path}/bronze/rows", KEYED)
+    for version in (1, 2, 3):
+        gold.merge(bronze.append(frame(spark, KEYED, [(1, version)]), str(version)), by_version)
+    (tmp_path / "bronze" / "rows" / "load-3" / "_SUCCESS").unlink()
+    empty = VersionedTable(spark, f"{tmp_path}/silver/none", KEYED, id_ranges("id"))
+    empty.merge(frame(spark, KEYED, []), by_version)
+    lake = Lake(spark, str(tmp_path))
+    assert rows_of(lake.read("gold", "totals")) == [(1, 3)]
+    assert rows_of(lake.read("bronze", "rows")) == [(1, 1), (1, 2)]
+    counts = rows_of(lake.inventory(), "layer", "row_count", "file_count")
+    assert counts == [("bronze", 2, 2), ("gold", 1, 1), ("silver", 0, 0)]
+
+
 def test_a_named_merge_happens_once(spark, table):
     for load_id in ("a-1", "a-1", "1"):
         table.merge(frame(spark, KEYED, [(5, 0)]), lambda old, new: old.union(new), load_id)

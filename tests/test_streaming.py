@@ -10,10 +10,20 @@ import pytest
 
 from martwork.queries import equivalent_sql
 from martwork.sources.lake import Lake
-from martwork.sources.versioned import AppendOnlyTable, VersionedTable
-from martwork.streaming import orders, payments, shop
+from martwork.sources.versioned import IDS_PER_SHARD, AppendOnlyTable, VersionedTable
+from martwork.streaming import matching, orders, payments, shop
 from martwork.streaming.runner import per_batch, run_streams, stream_table, to_parquet
-from tests.support import Stop, arrow_table, ask_duckdb, assert_same_rows, order_change, rows_of
+from martwork.streaming.sinks import append_unseen
+from tests.support import (
+    Stop,
+    arrow_table,
+    ask_duckdb,
+    assert_same_rows,
+    data_files,
+    frame,
+    order_change,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -89,14 +99,61 @@ def test_a_stream_with_a_new_checkpoint_has_new_load_ids(spark, tmp_path, delive
     assert len(load_ids) == 2
 
 
-def test_a_closed_hour_is_final(spark, tmp_path, deliver):
-    for days in ([1, 3, 5], [1, 3, 9]):
-        deliver("order_feed", [order_change(day, day, day) for day in days])
-        feed = stream_table(spark, str(tmp_path), "order_feed")
-        run_streams(orders.count_hourly_changes(feed, str(tmp_path / "lake")))
-    hours = Lake(spark, str(tmp_path / "lake")).read("gold", "hourly_changes")
+def test_a_closed_hour_is_final_and_later_rows_are_kept(spark, tmp_path, deliver):
+    def drain():
+        orders.count_hourly_changes(stream_table(spark, str(tmp_path), "order_feed"), lake.root)
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    deliver("order_feed", [order_change(day, day, day) for day in (1, 3, 5)])
+    with stop_after(AppendOnlyTable, "append"), pytest.raises(Stop):
+        drain()
+    undated = order_change(7, 7, 7, updated_at=None)
+    deliver("order_feed", [undated, *(order_change(day, day, day) for day in (1, 3, 9))])
+    drain()
     expected = [(datetime(2025, 3, day, 12), rows) for day, rows in ((1, 1), (3, 2), (5, 1))]
-    assert rows_of(hours, "hour_start", "row_count") == expected
+    assert rows_of(lake.read("gold", "hourly_changes"), "hour_start", "row_count") == expected
+    assert rows_of(lake.read("quarantine", "late_hourly_changes"), "change_id") == [(1,)]
+    assert rows_of(lake.read("quarantine", "undated_hourly_changes"), "change_id") == [(7,)]
+
+
+def test_a_backlog_in_many_batches_closes_the_same_hours(
+    spark, awkward_rows, awkward_dir, tmp_path, deliver
+):
+    rows = random.Random(0).sample(awkward_rows["order_feed"], len(awkward_rows["order_feed"]))
+    for part in range(8):
+        deliver("order_feed", rows[part::8])
+    feed = stream_table(spark, str(tmp_path), "order_feed", max_bytes_per_batch=1)
+    hours = orders.count_hourly_changes(feed, str(tmp_path / "lake"))
+    assert (tmp_path / "lake" / "checkpoints" / "count_hourly_changes" / "commits" / "7").exists()
+    assert rows_of(hours) == ask_duckdb(awkward_dir, equivalent_sql(orders.stream_closed_hours))[1]
+
+
+def test_an_old_redelivery_opens_only_its_own_shard_of_keys(spark, tmp_path):
+    def append(load_id, *keys):
+        return rows_of(append_unseen(table, frame(spark, "id long", zip(keys)), "id", load_id))
+
+    table = AppendOnlyTable(spark, str(tmp_path), "id long")
+    append("first", 1, IDS_PER_SHARD, 2 * IDS_PER_SHARD)
+    for path in data_files(tmp_path):
+        if path.parent.name != "shard=0":
+            path.write_bytes(b"made-up garbage, on which any read would fail")
+    assert append("second", 1, 3 * IDS_PER_SHARD) == [(3 * IDS_PER_SHARD,)]
+
+
+def test_payments_find_their_orders_in_any_order_of_arrival(
+    spark, awkward_rows, awkward_dir, tmp_path, deliver
+):
+    query = matching.stream_order_payment_match
+    changes, messages = awkward_rows["order_feed"], awkward_rows["payments"]
+    with patch.object(matching, "scratch_folder", return_value=str(tmp_path / "root")):
+        deliver("payments", messages[::2])
+        deliver("order_feed", changes[1::2])
+        with stop_after(VersionedTable, "merge"), pytest.raises(Exception, match="on purpose"):
+            query(spark, str(tmp_path))
+        deliver("payments", messages)
+        deliver("order_feed", changes[::2])
+        result = query(spark, str(tmp_path))
+    assert_same_rows(rows_of(result), ask_duckdb(awkward_dir, equivalent_sql(query))[1])
 
 
 def test_a_failing_stream_stops_the_others(spark, tmp_path, deliver):

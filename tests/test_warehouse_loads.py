@@ -3,14 +3,18 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from martwork.sources.versioned import IDS_PER_SHARD, AppendOnlyTable, VersionedTable
 from martwork.warehouse import customer_dimension, incremental, order_load, order_updates
 from martwork.warehouse.backfill import backfill_days, load_day
 from martwork.warehouse.bookkeeping import Mark, StepLog, read_step_log
+from martwork.warehouse.change_cycle import change_orders, sync_order_sales
 from martwork.warehouse.daily_payments import load_daily_payments
+from martwork.warehouse.dated_sales import load_city_versions, load_dated_sales
 from martwork.warehouse.keyed_sales import keyed_fact, load_keyed_sales
+from martwork.warehouse.reporting import list_superseded, query_warehouse
 from martwork.warehouse.staging import STAGING_TABLE, staging_table
 from martwork.warehouse.star import load_star_schema
 from tests.support import (
@@ -236,3 +240,62 @@ def test_a_staging_table_starts_empty_and_is_dropped_after_a_failure(spark, orde
         assert staging.read().dtypes == feed.dtypes and staging.read().isEmpty()
         raise Stop
     assert not spark.catalog.tableExists(STAGING_TABLE)
+
+
+def test_the_next_nights_order_load_appends_only_what_is_new(orders, warehouse):
+    monday, tuesday = order_change(1, 10, 2), order_change(2, 11, 3)
+    with stopping_at(AppendOnlyTable, "append"):
+        order_load.load_orders(orders(monday), warehouse, "sun")
+    for run_id, feed in [("mon", [monday]), ("sun", []), ("tue", [monday, tuesday])]:
+        fact = order_load.load_orders(orders(*feed), warehouse, run_id)
+    assert rows_of(fact, "order_id") == [(10,), (11,)]
+
+
+def test_type_2_history_survives_late_and_same_day_changes(customers, warehouse):
+    def load(run_day, change_day, city):
+        feed = customers(customer_change(change_day, 1, change_day, city))
+        versions = customer_dimension.version_customers(feed, warehouse, march(run_day))
+        return rows_of(versions, "start_date", "end_date", "city", "customer_key")
+
+    first = load(10, 1, "Velmora")
+    assert load(11, 5, "Velmora") == load(12, 3, "Older") == first
+    closed, opened = load(13, 6, "Tarnwick")
+    assert load(13, 7, "Ostrel") == [closed, (march(13), None, "Ostrel", opened[3])]
+
+
+def test_an_insert_a_refund_and_a_delete_reach_the_fact_once(spark, orders, warehouse):
+    change_orders(orders(*(order_change(n, n, 2) for n in (1, 2, 3))), warehouse)
+    sync_order_sales(spark, warehouse, 1)
+    refund = order_change(4, 2, 5, order_status="Refund")
+    delete = order_change(5, 3, 5, is_deleted=1, price=99.0)
+    change_orders(orders(refund, delete, order_change(6, 4, 5), order_change(0, 1, 1)), warehouse)
+    with stopping_at(Mark, "advance"):
+        sync_order_sales(spark, warehouse, 2)
+    for run_no in (2, 3):
+        fact = sync_order_sales(spark, warehouse, run_no)
+    assert rows_of(fact, "order_id", "order_status", "total_amount", "is_deleted", "run_no") == [
+        (1, "Completed", 10.0, 0, 1),
+        (2, "Refund", 10.0, 0, 2),
+        (3, "Completed", 10.0, 1, 2),
+        (4, "Completed", 10.0, 0, 2),
+    ]
+
+
+def test_an_order_on_an_end_date_belongs_to_the_next_version(orders, customers, warehouse):
+    moves = [customer_change(1, 1, 2, "Velmora"), customer_change(2, 1, 5, "Tarnwick")]
+    [first_key] = rows_of(load_city_versions(customers(moves[0]), warehouse), "customer_key")
+    assert rows_of(load_city_versions(customers(*moves), warehouse), "customer_key")[0] == first_key
+    feed = [*(order_change(n, n, n) for n in (1, 2, 4, 5)), order_change(6, 6, 6, created_at=None)]
+    found = rows_of(load_dated_sales(orders(*feed), warehouse), "order_id", "city")
+    assert found == [(1, None), (2, "Velmora"), (4, "Velmora"), (5, "Tarnwick"), (6, None)]
+
+
+def test_sql_sees_the_current_rows_of_a_warehouse_and_cannot_write(spark, orders, warehouse):
+    for change in (order_change(1, 10, 2), order_change(2, 10, 3, price=1.0)):
+        incremental.load_sales_increment(orders(change), warehouse)
+    answer = query_warehouse(spark, warehouse, "SELECT '{a}', SUM(total_amount) FROM Fact_Sales;")
+    assert rows_of(answer) == [("{a}", 2.0)]
+    assert not spark.catalog.tableExists("fact_sales")
+    assert rows_of(list_superseded(spark, warehouse), "table_name") == [("fact_sales",)]
+    with pytest.raises(ParseException):
+        query_warehouse(spark, warehouse, "INSERT INTO fact_sales SELECT * FROM fact_sales")
