@@ -31,6 +31,8 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """The SQL that states a query's result, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
