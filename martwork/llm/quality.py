@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ _COUNTS = (
     "dup_line_chars",
     "n_capitals",
     "n_non_letters",
+    "n_echoes",
 )
 
 
@@ -65,6 +67,7 @@ SIGNALS = {
     "capitals": Signal("n_capitals", "word_chars", 0.06),
     "non_letters": Signal("n_non_letters", "word_chars", 0.1),
     "repeated_lines": Signal("dup_line_chars", "word_chars", 0.08),
+    "stutter": Signal("n_echoes", "n_words", 0.1),
 }
 
 
@@ -162,7 +165,11 @@ def learn_fences(
 
 
 def _count(text: bytes) -> tuple[int, ...]:
-    """The ``_COUNTS`` of a UTF-8 text. Words are runs of anything but ASCII white space."""
+    """The ``_COUNTS`` of a UTF-8 text. Words are runs of anything but ASCII white space.
+
+    An echo is a word that equals the one before it. Runs of echoes shorter than ``REPEAT_WINDOW``
+    repeat no window, so they need a count of their own.
+    """
     words = text.split()
     lines = Counter(line for line in text.split(b"\n") if line.strip())
     repeats = {line: count - 1 for line, count in lines.items() if count > 1}
@@ -175,6 +182,7 @@ def _count(text: bytes) -> tuple[int, ...]:
         sum(_word_chars(line) * count for line, count in repeats.items()),
         _occurrences(text, _CAPITALS),
         _occurrences(text, _NON_LETTERS),
+        sum(map(eq, words, words[1:])),
     )
 
 

@@ -65,6 +65,8 @@ def test_fences_adapt_to_language_and_source(spark):
         (5, prose(99, 50) + " for $5", "en", "news"): [],
         (6, long_words(98), "de", "rare source"): [],
         (7, long_words(98), "rare language", "news"): ["word_length"],
+        (8, "".join(f"{word} " * 3 for word in prose(97, 50).split()), "en", "news"): ["stutter"],
+        (9, prose(97, 50) + " it is very very good", "en", "news"): [],
     }
     verdicts = judge_documents(documents(spark, [*usual, *probes]), min_documents=25)
     found = {(row.doc_id, row.kept, *row.outliers) for row in verdicts.collect()}
