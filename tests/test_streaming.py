@@ -43,8 +43,8 @@ def stop_after(owner, method):
     """A write that succeeds, in a batch that then fails and is therefore replayed."""
     write = getattr(owner, method)
 
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def write_and_stop(*arguments, **options):
+        write(*arguments, **options)
         raise Stop("stopped on purpose")
 
     return patch.object(owner, method, write_and_stop)
