@@ -19,7 +19,7 @@ from martwork.operators.joins import lookup_join
 from martwork.operators.quality import FAILED_RULES, split_by_rules
 from martwork.session import run_together
 from martwork.sources.csv_files import first_line, land_dumps, parse_lines, read_lines
-from martwork.sources.files import child, scratch_folder, store
+from martwork.sources.files import child, materialize, scratch_folder, store
 from martwork.sources.tables import read_table
 
 _AGREED_HEADER = ",".join(STORE_COLUMNS)
@@ -57,7 +57,11 @@ def load_store_dumps(spark: SparkSession, raw: str, curated: str) -> DataFrame:
     records = lookup_join(records, used_files, ["file"], "left_semi", spread_by=within_file)
     typed = _typed_values(signed=False)
     rules = {"field_count": F.col("is_malformed")} | {f"bad_{n}": F.isnull(n) for n in typed}
-    good, bad = split_by_rules(parse_lines(records, STORE_COLUMNS).withColumns(typed), rules)
+    parsed = parse_lines(records, STORE_COLUMNS).withColumns(typed)
+    # Both outputs come from one parse, of which only the rejected records keep their line.
+    rejected_line = F.when(F.greatest(*rules.values()), F.col("line")).alias("line")
+    checked = materialize(parsed.select("file", rejected_line, "is_malformed", *STORE_COLUMNS))
+    good, bad = split_by_rules(checked, rules)
     orders = good.select(*STORE_COLUMNS).withColumnsRenamed(_FINAL_NAMES)
     rejected = bad.select("file", "line", FAILED_RULES).union(_repeated_headers(used_files))
     stored, _ = run_together(
