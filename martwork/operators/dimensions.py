@@ -4,10 +4,10 @@ A type 2 version holds from its ``start_date`` up to, but not including, its ``e
 open version of a member has a null ``end_date`` and ``is_current`` 1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwork.functions.dates import day_of, year_month
@@ -49,6 +49,33 @@ def assign_unique_keys(
     return members.withColumn(surrogate, ahead * lanes + lane + (after + 1))
 
 
+def replace_keeping_keys(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    surrogate: str,
+    key_for: Callable[[Column], Column],
+) -> DataFrame:
+    """Add or replace rows, in one shuffle. A replaced row keeps its surrogate key.
+
+    Both tables hold one row per key. Only added rows are numbered, from 1 and in lanes as in
+    ``assign_unique_keys``, and ``key_for`` turns such a number into an unused surrogate key.
+    """
+    lanes = even_spread(stored.sparkSession)
+    lacks_key = F.isnull(surrogate)
+    values = F.struct(*(name for name in stored.columns if name not in (*keys, surrogate)))
+    merged = (
+        stored.union(batch.withColumn(surrogate, F.lit(None)).select(*stored.columns))
+        .withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(lanes)))
+        .repartition("_lane")
+        .groupBy("_lane", *keys)
+        .agg(F.max(surrogate).alias(surrogate), F.max_by(values, lacks_key).alias("_values"))
+    )
+    added_so_far = F.count_if(lacks_key).over(Window.partitionBy("_lane").orderBy(*keys))
+    number = (added_so_far - 1) * lanes + F.col("_lane") + 1
+    return merged.select(F.coalesce(surrogate, key_for(number)).alias(surrogate), *keys, "_values.*")
+
+
 def open_versions(
     dimension: DataFrame,
     changed: DataFrame,

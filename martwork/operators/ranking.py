@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwork.operators.joins import lookup_join, measured
+from martwork.operators.joins import join_on, lookup_join, measured
 from martwork.operators.ordering import Order, SortKey, precedes, sort_columns
 
 
@@ -44,9 +44,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int)
 
 
 def leaders_per_group(rows: DataFrame, by: Sequence[str], measure: SortKey) -> DataFrame:
-    """All rows that tie for first place in their group."""
-    window = Window.partitionBy(*by).orderBy(measure.column())
-    return rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
+    """All rows that tie for first place in their group, however many.
+
+    Only one row per task and group is ranked. Its ties are then found by a join, which Spark can
+    broadcast or split by size, whereas a window would gather them all in one task.
+    """
+    keys = [*by, measure.name]
+    best = top_per_group(rows.select(*keys), by, [measure], 1).select(*keys)
+    return join_on(rows, best, keys, "left_semi", null_safe=True)
 
 
 def at_nth_value(

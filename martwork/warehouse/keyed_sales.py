@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from martwork.functions.numbers import cents, dollars
 from martwork.model import BUSINESS_DATE
 from martwork.model.feeds import ORDER_KEY, VERSION, fetched_before, is_deleted, updated_after
-from martwork.operators.changes import pair_rows
 from martwork.operators.dedup import latest_per_key
-from martwork.operators.dimensions import assign_unique_keys, greatest_key
+from martwork.operators.dimensions import greatest_key, replace_keeping_keys
 from martwork.operators.joins import lookup_join, roll_up
 from martwork.session import run_together
 from martwork.sources.files import child, scratch_folder, store, store_observing
@@ -57,11 +56,7 @@ def load_keyed_sales(
 
     def add_or_replace(stored: DataFrame, orders: DataFrame) -> DataFrame:
         sales = lookup_join(orders, current, ["customer_id"], spread_by="order_id")
-        sales = _with_new_sale_keys(sales, stored, fact.shard)
-        sales = sales.withColumn("load_date", F.lit(run_date)).select(*stored.columns)
-        row = F.coalesce("new", "old").withField("sale_key", F.coalesce("old", "new")["sale_key"])
-        pairs = pair_rows(stored, sales, ORDER_KEY)
-        return pairs.withColumn("row", row).select(*ORDER_KEY, "row.*")
+        return _merged_sales(stored, sales.withColumn("load_date", F.lit(run_date)), fact.shard)
 
     fact.merge(staged, add_or_replace, touched=seen["shards"])
     store(changes.limit(0), staging)
@@ -87,11 +82,14 @@ def scd2_warehouse_load(
     return load_keyed_sales(*feeds, warehouse, today)
 
 
-def _with_new_sale_keys(sales: DataFrame, stored: DataFrame, shard: Column) -> DataFrame:
-    """Give sales unused keys, looking only at the ``stored`` rows of the shards that they touch.
+def _merged_sales(stored: DataFrame, sales: DataFrame, shard: Column) -> DataFrame:
+    """Add or replace sales, looking only at the ``stored`` rows of the shards that they touch.
 
-    A key is a serial number combined with the number of its shard, so other shards cannot hold it.
+    A new key is a serial number combined with the number of its shard, so no other shard has it.
     """
     last_serial = greatest_key(stored, "sale_key") // MAX_SHARDS
-    numbered = assign_unique_keys(sales, ORDER_KEY, "serial", after=last_serial)
-    return numbered.withColumn("sale_key", F.col("serial") * MAX_SHARDS + shard)
+
+    def sale_key(number: Column) -> Column:
+        return (last_serial + number) * MAX_SHARDS + shard
+
+    return replace_keeping_keys(stored, sales, ORDER_KEY, "sale_key", sale_key)

@@ -45,6 +45,14 @@ def test_group_leaders_are_picked_before_the_shuffle(scores):
         assert "WindowGroupLimit" in below_shuffle
 
 
+def test_rows_that_tie_for_first_place_stay_spread_over_tasks(spark):
+    rows = spark.range(0, 9_000, 1, 6).selectExpr("id", "id div 9000 AS team", "id % 3 AS score")
+    leaders = ranking.leaders_per_group(rows, ["team"], desc("score"))
+    found = rows_of(leaders.withColumn("task", F.spark_partition_id()), "id", "task")
+    assert [row_id for row_id, _ in found] == list(range(2, 9_000, 3))
+    assert len({task for _, task in found}) == 6
+
+
 def test_latest_row_is_taken_whole_and_before_the_shuffle(spark):
     versions = [(1, 1, "old"), (1, 2, None), (1, None, "undated")]
     rows = frame(spark, "key long, time long, value string", versions)
@@ -111,6 +119,20 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
         assert len(keys) == 3_000 and min(keys) > 100
 
 
+def test_replaced_rows_keep_their_keys_and_added_ones_get_new_ones_in_one_shuffle(spark):
+    stored = spark.range(2_000).selectExpr("id + 1 AS key", "id", "'old' AS state")
+    results = []
+    for partitions in (1, 7):
+        batch = spark.range(1_000, 3_000, 1, partitions).selectExpr("id", "string(NULL) AS state")
+        merged = dimensions.replace_keeping_keys(stored, batch, ["id"], "key", lambda n: n + 2_000)
+        assert plan_of(merged).count("Exchange") == 1
+        results.append(rows_of(merged, "id", "key", "state"))
+    assert results[0] == results[1]
+    assert results[0][:2_000] == [(n, n + 1, "old" if n < 1_000 else None) for n in range(2_000)]
+    added = {key for _, key, _ in results[0][2_000:]}
+    assert len(added) == 1_000 and min(added) > 2_000
+
+
 def test_a_version_cannot_end_before_it_starts(spark):
     schema = f"key long, id long, city string, {dimensions.VALIDITY_SCHEMA}"
     dimension = frame(spark, schema, [(1, 7, "Velmora", date(2025, 6, 1), None, 1)])
