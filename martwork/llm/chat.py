@@ -28,11 +28,11 @@ _SPANS = "array<struct<start: int, length: int>>"
 def format_conversations(
     conversations: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), max_turns: int = 1024
 ) -> DataFrame:
-    """Rows of ``conv_id, turn, role, text`` as ``conv_id, part, text, loss_spans``.
+    """Rows of ``conv_id, turn, role, text`` as ``conv_id, part, is_whole, text, loss_spans``.
 
     ``loss_spans`` has the start, from 0, and the length in code points of every text of the
-    ``loss_roles``. A conversation is one row, part 0, unless it has over ``max_turns`` turns. Then
-    it continues in further parts, so that no task gathers more than that many turns into a row.
+    ``loss_roles``. A conversation is one whole row, part 0, unless it has over ``max_turns`` turns.
+    Then it continues in further parts, so that no task gathers more than that many into a row.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then by text,
     and a repeated row is a turn of its own. Rows with a null ``conv_id`` form one conversation.
@@ -41,16 +41,12 @@ def format_conversations(
     turns = conversations.select(
         "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     )
-    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
-    parts = (
-        _in_parts(turns, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("segments", _segments(_merged(F.col("turns")), loss_roles))
-    )
+    segments = _segments(_merged(F.col("turns")), loss_roles)
+    parts = _gathered_in_parts(turns, max_turns).withColumn("segments", segments)
     return parts.select(
         "conv_id",
         "part",
+        "is_whole",
         F.array_join("segments.text", "").alias("text"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
     )
@@ -86,6 +82,7 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
 
     They can be compared with the source rows to prove that formatting lost nothing. SHA-256 cannot
     be computed in pieces, so this audit, unlike the formatting, holds a conversation in one task.
+    Only conversations of several parts are shuffled for that.
     """
     text, newline = F.col("text"), F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
@@ -94,17 +91,20 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("transcript"),
         text_under_loss(text, F.col("loss_spans")).alias("trained"),
     )
-    whole = (
-        formatted.withColumn("turns", parsed_turns(text))
+    parsed = formatted.withColumn("turns", parsed_turns(text))
+    n_turns, n_chars = F.size("turns"), F.length(text)
+    whole = parsed.where("is_whole").select("conv_id", n_turns, F.array(read_back), n_chars)
+    rejoined = (
+        parsed.where("NOT is_whole")
         .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(n_turns).alias("n_turns"),
             F.sort_array(F.collect_list(read_back)).alias("parts"),
-            F.sum(F.length(text)).alias("formatted_chars"),
+            F.sum(n_chars).alias("formatted_chars"),
         )
     )
     trained = F.array_join("parts.trained", "")
-    return whole.select(
+    return rejoined.union(whole).select(
         "conv_id",
         "n_turns",
         F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
@@ -124,21 +124,27 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Number the ``part`` of each turn. Only the turns of overlong conversations are ranked."""
+def _gathered_in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The sorted ``turns`` of each ``part``. Only those of overlong conversations are ranked."""
+
+    def gathered(rows: DataFrame, part: Column, *, is_whole: bool) -> DataFrame:
+        turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
+        return rows.groupBy("conv_id", part.cast("bigint").alias("part")).agg(
+            F.lit(is_whole).alias("is_whole"), F.sort_array(F.collect_list(turn)).alias("turns")
+        )
+
     sizes = turns.groupBy("conv_id").count()
     overlong = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
-    first_part = F.lit(0).cast("bigint")
     if overlong.isEmpty():
-        return turns.withColumn("part", first_part)
+        return gathered(turns, F.lit(0), is_whole=True)
     short, long = (
         lookup_join(turns, overlong, ["conv_id"], how, spread_by="turn", null_safe=True)
         for how in ("left_anti", "left_semi")
     )
     order = [asc("turn", nulls_first=False), asc("role"), asc("text")]
     ranked = SplitWindow(materialize(long), ["conv_id"], order).row_number("rank").result()
-    parts = ranked.withColumn("part", F.floor((F.col("rank") - 1) / max_turns)).drop("rank")
-    return short.withColumn("part", first_part).unionByName(parts)
+    parts = gathered(ranked, F.floor((F.col("rank") - 1) / max_turns), is_whole=False)
+    return gathered(short, F.lit(0), is_whole=True).union(parts)
 
 
 def _merged(turns: Column) -> Column:
