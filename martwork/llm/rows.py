@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from martwork.operators.joins import join_on
 
 KEY = ("doc_id", "digest")
+# A key is two whole numbers, so this many make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def keyed_texts(documents: DataFrame, *also: str) -> DataFrame:
@@ -30,9 +32,15 @@ def join_by_key(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
 
 
 def without(documents: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose ``KEY`` is not among the ``rejected``."""
-    kept = join_by_key(keyed_rows(documents, *also), rejected.select(*KEY), "left_anti")
-    return kept.select("row.*")
+    """The rows of ``documents``, unchanged, whose ``KEY`` is not among the ``rejected``.
+
+    Up to ``MAX_BROADCAST_KEYS``, the keys go to the texts, which stay where they lie. Beyond it,
+    both are shuffled. The keys are counted first, so they should be a stored table.
+    """
+    keys = rejected.select(*KEY)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return join_by_key(keyed_rows(documents, *also), keys, "left_anti").select("row.*")
 
 
 def unwrapped(rows: DataFrame, **changes: Column) -> DataFrame:
