@@ -7,6 +7,9 @@ counts of its words, for a unigram baseline.
 
 A model within a size limit is broadcast, and texts are scored where they lie. For a larger model,
 each chunk of texts sends its distinct keys to the shards. The scores are the same either way.
+
+Within its shard, an n-gram of several words is known by 32 bits, which halves what it costs to send.
+Among a shard's million keys, one in four thousand then meets another: far less than a filter errs.
 """
 
 import math
@@ -36,9 +39,10 @@ _TOKENS_PER_COUNT = 750_000
 _COUNTS = "shard bigint, length bigint, keys binary, counts binary"
 _SHARDS = "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
+_WORD_ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
+_LONGER_ANSWER = np.dtype([("level", np.uint8)])
 
-LookUp = Callable[[np.ndarray], np.ndarray]
+LookUp = Callable[[int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -56,13 +60,13 @@ class Smoothing:
     context_weight: float
 
     def score(self, chunk: pa.RecordBatch, look_up: LookUp) -> pa.RecordBatch:
-        """Score a chunk of texts, given the answers for its sorted distinct keys."""
-        ngrams = Ngrams.of(chunk["text"], self.order)
-        keys, places = np.unique(ngrams.keys, return_inverse=True)
-        places = places.reshape(ngrams.keys.shape)
-        answers = look_up(keys)
-        exact_counts = answers["count"][places[0]]
-        probabilities = self._interpolated(answers["level"][places], ngrams.exists)
+        """Score a chunk of texts, given the answers for its sorted distinct keys of each length."""
+        ngrams, answers = Ngrams.of(chunk["text"], self.order), []
+        for length, all_keys in enumerate(ngrams.keys, start=1):
+            keys, places = np.unique(all_keys, return_inverse=True)
+            answers.append(look_up(length, keys)[places])
+        exact_counts = answers[0]["count"]
+        probabilities = self._interpolated([one["level"] for one in answers], ngrams.exists)
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -76,7 +80,7 @@ class Smoothing:
     def _word_probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + self.added) / (self.n_tokens + self.added * (self.n_words + 1))
 
-    def _interpolated(self, levels: np.ndarray, exists: np.ndarray) -> np.ndarray:
+    def _interpolated(self, levels: list[np.ndarray], exists: np.ndarray) -> np.ndarray:
         shorter = levels[0]
         probabilities = self._word_probability(np.minimum(expected_count(shorter), self.n_tokens))
         for probed, is_inside in zip(levels[1:], exists[1:], strict=True):
@@ -109,8 +113,8 @@ def train_language_model(
     """Count the n-grams of up to ``order`` tokens, with one shard per ``shard_bytes`` of text.
 
     A null or empty text is a single end token. Every row counts, also a repeated one, whatever its
-    id. Other columns are ignored. No rows give a model that knows no token. Words and n-grams are
-    told apart by 64-bit hashes.
+    id. Other columns are ignored. No rows give a model that knows no token. Words are told apart
+    by 64-bit hashes.
     """
     texts = keyed_texts(documents).select("text")
     n_shards = _pieces_of_size(texts, shard_bytes)
@@ -120,8 +124,8 @@ def train_language_model(
             for length, parts in enumerate(keys_by_length, start=1):
                 keys, counts = np.unique(np.concatenate(parts), return_counts=True)
                 rows = [
-                    (shard, length, keys[part].tobytes(), counts[part].astype(np.uint32).tobytes())
-                    for shard, part in by_shard(keys, n_shards)
+                    (shard, length, own.tobytes(), counts[part].astype(np.uint32).tobytes())
+                    for shard, part, own in _addressed(keys, length, n_shards)
                 ]
                 yield from _table(rows, _COUNTS).to_batches()
 
@@ -154,11 +158,11 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
     smoothing, n_shards = model.smoothing, model.n_shards
     broadcasts = _broadcast_in_parts(model.shards)
 
-    def look_up(keys: np.ndarray) -> np.ndarray:
+    def look_up(length: int, keys: np.ndarray) -> np.ndarray:
         answers = []
-        for shard, part in by_shard(keys, n_shards):
+        for shard, _, own in _addressed(keys, length, n_shards):
             stored = broadcasts[shard].value[shard] if shard in broadcasts else None
-            answers.append(_answer(stored, keys[part]))
+            answers.append(_answer(stored, length, own))
         return np.concatenate(answers)
 
     def score_chunks(batches: Batches) -> Batches:
@@ -185,27 +189,34 @@ def _broadcast_in_parts(shards: DataFrame) -> dict[int, Broadcast]:
 def _score_by_asking_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """A chunk asks for each key once, so a frequent word sends no more to its shard than that."""
     smoothing, n_shards = model.smoothing, model.n_shards
-    messages = "asker bigint, shard bigint, content binary"
+    messages = "asker bigint, shard bigint, length bigint, content binary"
 
     def ask(chunk: pa.Table) -> pa.Table:
-        asker = chunk["chunk"][0].as_py()
+        asker, rows = chunk["chunk"][0].as_py(), []
         ngrams = Ngrams.of(chunk["text"].combine_chunks(), smoothing.order)
-        keys, _ = np.unique(ngrams.keys, return_counts=True)
-        parts = by_shard(keys, n_shards)
-        return _table([(asker, shard, keys[part].tobytes()) for shard, part in parts], messages)
+        for length, all_keys in enumerate(ngrams.keys, start=1):
+            keys, _ = np.unique(all_keys, return_counts=True)
+            parts = _addressed(keys, length, n_shards)
+            rows += [(asker, shard, length, own.tobytes()) for shard, _, own in parts]
+        return _table(rows, messages)
 
     def reply(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(keys, np.uint64) for keys in questions["content"].to_pylist()]
-        if not asked:
-            return _table([], messages)
-        answers = _answer(next(iter(stored.to_pylist()), None), np.concatenate(asked))
-        parts = np.split(answers, np.cumsum([len(keys) for keys in asked])[:-1])
-        return questions.set_column(2, "content", pa.array([part.tobytes() for part in parts]))
+        shard, replies = next(iter(stored.to_pylist()), None), []
+        for length in questions["length"].unique().to_pylist():
+            own = _of_length(questions, length)
+            asked = [np.frombuffer(keys, _key_type(length)) for keys in own["content"].to_pylist()]
+            answers = _answer(shard, length, np.concatenate(asked))
+            parts = np.split(answers, np.cumsum([len(keys) for keys in asked])[:-1])
+            replies.append(own.set_column(3, "content", pa.array([one.tobytes() for one in parts])))
+        return pa.concat_tables(replies or [_table([], messages)])
 
     def finish(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = _joined(replies.sort_by("shard")["content"], _ANSWER)
+        def look_up(length: int, keys: np.ndarray) -> np.ndarray:
+            in_key_order = _of_length(replies, length).sort_by("shard")
+            return _joined(in_key_order["content"], _answer_type(length))
+
         [batch] = chunk.combine_chunks().to_batches()
-        return pa.table(smoothing.score(batch, lambda keys: answers))
+        return pa.table(smoothing.score(batch, look_up))
 
     ship_library(texts.sparkSession)
     chunk = F.pmod(F.xxhash64(*KEY), _pieces_of_size(texts, CHUNK_BYTES)).alias("chunk")
@@ -234,31 +245,54 @@ def _gathered_keys(batches: Batches, order: int) -> Iterator[list[list[np.ndarra
         yield gathered
 
 
+def _key_type(length: int) -> type:
+    return np.uint64 if length == 1 else np.uint32
+
+
+def _answer_type(length: int) -> np.dtype:
+    return _WORD_ANSWER if length == 1 else _LONGER_ANSWER
+
+
+def _addressed(
+    keys: np.ndarray, length: int, n_shards: int
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Each shard, its part of some sorted keys, and those keys as it knows them."""
+    shortened = keys.astype(_key_type(length), copy=False)
+    return ((shard, part, shortened[part]) for shard, part in by_shard(keys, n_shards))
+
+
 def _build_shard(counted: pa.Table) -> pa.Table:
-    words, word_counts = _summed(counted.filter(counted["length"].to_numpy() == 1))
-    parts = (build_filter(*_summed(counted)), words, word_counts)
-    row = (counted["shard"][0].as_py(), *(part.tobytes() for part in parts), word_counts.sum())
+    lengths = range(1, counted["length"].to_numpy().max() + 1)
+    keys, counts = zip(*(_summed(counted, length) for length in lengths), strict=True)
+    parts = (build_filter(np.concatenate(keys), np.concatenate(counts)), keys[0], counts[0])
+    row = (counted["shard"][0].as_py(), *(part.tobytes() for part in parts), counts[0].sum())
     return _table([row], _SHARDS)
 
 
-def _summed(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys of several tasks' counts, and their totals."""
-    keys, places = np.unique(_joined(counted["keys"], np.uint64), return_inverse=True)
-    return keys, np.bincount(places, _joined(counted["counts"], np.uint32)).astype(np.int64)
+def _summed(counted: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of one length in several tasks' counts, and their totals."""
+    own = _of_length(counted, length)
+    keys, places = np.unique(_joined(own["keys"], _key_type(length)), return_inverse=True)
+    return keys, np.bincount(places, _joined(own["counts"], np.uint32)).astype(np.int64)
 
 
-def _answer(shard: dict | None, keys: np.ndarray) -> np.ndarray:
+def _answer(shard: dict | None, length: int, keys: np.ndarray) -> np.ndarray:
     """For each key, its level in a shard's filter, and its exact count if it is a word."""
-    answers = np.zeros(len(keys), _ANSWER)
+    answers = np.zeros(len(keys), _answer_type(length))
     if shard:
-        answers["level"] = probe_levels(np.frombuffer(shard["filter"], np.uint64), keys)
-    if shard and shard["words"]:
+        bits = np.frombuffer(shard["filter"], np.uint64)
+        answers["level"] = probe_levels(bits, keys.astype(np.uint64, copy=False))
+    if shard and shard["words"] and length == 1:
         words = np.frombuffer(shard["words"], np.uint64)
         at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
         answers["count"] = np.frombuffer(shard["word_counts"], np.int64)[at] * (words[at] == keys)
     return answers
 
 
+def _of_length(rows: pa.Table, length: int) -> pa.Table:
+    return rows.filter(rows["length"].to_numpy() == length)
+
+
 def _joined(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
