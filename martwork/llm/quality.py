@@ -14,12 +14,12 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwork.llm.rows import KEY, keyed_texts, without
+from martwork.llm.rows import KEY, keyed_rows, keyed_texts
 from martwork.llm.sketches import quantiles, sketch
-from martwork.llm.tasks import Batches, chunks, map_batches
+from martwork.llm.tasks import with_fields
 from martwork.operators.joins import join_on, lookup_join
 from martwork.sources.files import materialize
 
@@ -28,6 +28,8 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 GROUPS = ("lang", "source")
+FENCE = 3.0
+MIN_DOCUMENTS = 100
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _NON_LETTERS = bytes(byte for byte in range(0x21, 0x7F) if not chr(byte).isalpha())
@@ -60,6 +62,10 @@ class Signal:
     min_spread: float
     two_sided: bool = False
 
+    def ratio(self) -> Column:
+        """The signal's value; null where its divisor is zero."""
+        return F.try_divide(self.count, self.per)
+
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.8, two_sided=True),
@@ -76,8 +82,8 @@ def judge_documents(
     *,
     by: Sequence[str] = GROUPS,
     signals: Mapping[str, Signal] = SIGNALS,
-    fence: float = 3.0,
-    min_documents: int = 100,
+    fence: float = FENCE,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Per row: its key, group and counts, ``base_failed``, the ``outliers`` and ``kept``.
 
@@ -91,48 +97,42 @@ def judge_documents(
     passes. Other columns are ignored. No rows give no rows.
     """
     counted = materialize(count_features(documents, by))
-    ratios = {name: F.try_divide(signal.count, signal.per) for name, signal in signals.items()}
-    values = counted.where("NOT base_failed").unpivot(
-        list(by), [ratio.alias(name) for name, ratio in ratios.items()], "signal", "value"
-    )
-    sketches = materialize(sketch(values, [*by, "signal"], "value"))
-    fences = materialize(learn_fences(sketches, by, signals, fence, min_documents))
-    joined = lookup_join(counted, fences, by, "left", spread_by=F.xxhash64(*KEY), null_safe=True)
-    limits = F.col("fences")
-    outliers = [
-        F.when(~ratio.between(limits[name].low, limits[name].high), name)
-        for name, ratio in ratios.items()
-    ]
-    return (
-        joined.withColumn("outliers", F.array_compact(F.array(*outliers)))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
-        .drop("fences")
-    )
+    fences = learn_fences(sketch_signals(counted, by, signals), by, signals, fence, min_documents)
+    return _with_verdicts(counted, fences, by, signals)
 
 
-def drop_poor_documents(documents: DataFrame, *, by: Sequence[str] = GROUPS, **rules) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns unchanged."""
-    rejected = judge_documents(documents, by=by, **rules).where("NOT kept")
-    return without(documents, materialize(rejected.select(*KEY)), *by)
+def drop_poor_documents(
+    documents: DataFrame,
+    *,
+    by: Sequence[str] = GROUPS,
+    signals: Mapping[str, Signal] = SIGNALS,
+    fence: float = FENCE,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
+    """The rows that ``judge_documents`` keeps, with all their columns unchanged.
+
+    The texts are counted twice: to learn the fences, and again where they lie, to apply them. So
+    only the fences travel, one row per group, and not a verdict per document.
+    """
+    sketches = sketch_signals(count_features(documents, by), by, signals)
+    fences = learn_fences(sketches, by, signals, fence, min_documents)
+    rows = keyed_rows(documents).withColumns({name: F.col("row")[name] for name in by})
+    judged = _with_verdicts(_with_counts(rows, F.col("row.text")), fences, by, signals)
+    return judged.where("kept").select("row.*")
 
 
 def count_features(documents: DataFrame, by: Sequence[str] = GROUPS) -> DataFrame:
     """Per row, its key and group, the counts that signals are made of, and ``base_failed``."""
+    return _with_counts(keyed_texts(documents, *by), F.col("text")).drop("text")
 
-    def count_chunks(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            texts = chunk["text"].cast(pa.binary()).to_pylist()
-            counts = np.array([_count(text) for text in texts], np.int64)
-            rest = chunk.drop_columns("text")
-            yield pa.record_batch([*rest.columns, *counts.T], [*rest.column_names, *_COUNTS])
 
-    texts = keyed_texts(documents, *by)
-    columns = [*texts.drop("text").dtypes, *((name, "bigint") for name in _COUNTS)]
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns)
-    n_words = F.col("n_words")
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
-    counted = map_batches(texts, count_chunks, schema)
-    return counted.withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
+def sketch_signals(
+    counted: DataFrame, by: Sequence[str], signals: Mapping[str, Signal]
+) -> DataFrame:
+    """A stored sketch per group and ``signal``, of the documents that do not fail at once."""
+    ratios = [signal.ratio().alias(name) for name, signal in signals.items()]
+    values = counted.where("NOT base_failed").unpivot(list(by), ratios, "signal", "value")
+    return materialize(sketch(values, [*by, "signal"], "value"))
 
 
 def learn_fences(
@@ -164,6 +164,35 @@ def learn_fences(
     return levels.groupBy(*by).agg(F.map_from_entries(entries).alias("fences"))
 
 
+def _with_verdicts(
+    counted: DataFrame, fences: DataFrame, by: Sequence[str], signals: Mapping[str, Signal]
+) -> DataFrame:
+    stored, limits = materialize(fences), F.col("fences")
+    joined = lookup_join(counted, stored, by, "left", spread_by=F.xxhash64(*KEY), null_safe=True)
+    outliers = [
+        F.when(~signal.ratio().between(limits[name].low, limits[name].high), name)
+        for name, signal in signals.items()
+    ]
+    return (
+        joined.withColumn("outliers", F.array_compact(F.array(*outliers)))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+        .drop("fences")
+    )
+
+
+def _with_counts(rows: DataFrame, text: Column) -> DataFrame:
+    counted = with_fields(rows, _count_all, text, ", ".join(f"{name} bigint" for name in _COUNTS))
+    n_words = F.col("n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
+    return counted.withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
+
+
+def _count_all(texts: pa.Array) -> pa.Array:
+    counts = [_count(text.as_py() or b"") for text in texts.cast(pa.large_binary())]
+    columns = np.array(counts, np.int64).reshape(-1, len(_COUNTS)).T
+    return pa.StructArray.from_arrays(list(columns), _COUNTS)
+
+
 def _count(text: bytes) -> tuple[int, ...]:
     """The ``_COUNTS`` of a UTF-8 text. Words are runs of anything but ASCII white space.
 

@@ -11,7 +11,8 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwork.sources.files import child, scratch_folder, write_file
 
@@ -25,18 +26,20 @@ _shipping = Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library.
-
-    By default Spark sends ten thousand documents at once, in buffers outside its managed memory.
-    So unless the session has its own limit on the bytes of a batch, it is given one here.
-    """
-    spark = rows.sparkSession
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
-    ship_library(spark)
+    """``mapInArrow`` for a function of this library."""
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
+def with_fields(
+    rows: DataFrame, function: Callable[[pa.Array], pa.Array], source: Column, schema: str
+) -> DataFrame:
+    """Add the fields of the structs that a function makes of one column; only that enters Python."""
+    _prepare(rows.sparkSession)
+    # Through a generator, since Spark would run the function again for each filter on a field.
+    return rows.select("*", F.inline(F.array(F.arrow_udf(function, schema)(source))))
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
 ) -> Batches:
@@ -66,3 +69,13 @@ def ship_library(spark: SparkSession) -> None:
         write_file(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(application)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and limit the bytes of a batch unless the session has its own limit.
+
+    By default Spark sends ten thousand documents at once, in buffers outside its managed memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    ship_library(spark)

@@ -5,10 +5,18 @@ from collections import Counter
 import pytest
 
 from martwork.llm import queries
-from martwork.llm.quality import judge_documents
+from martwork.llm.quality import drop_poor_documents, judge_documents
 from martwork.llm.sketches import RELATIVE_ERROR, merged, quantiles, sketch
-from tests.llm.corpus import bag, documents, odd_rows, prose, sample_rows, words_of
-from tests.support import frame, rows_of
+from tests.llm.corpus import (
+    assert_keeps_columns,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    sample_rows,
+    words_of,
+)
+from tests.support import frame, plan_of, rows_of, setting
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -73,6 +81,20 @@ def test_fences_adapt_to_language_and_source(spark):
     assert found == {(0, True), *((row[0], not why, *why) for row, why in probes.items())}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_filtering_follows_the_verdicts_and_moves_only_fences(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("martwork.llm.rows.MAX_BROADCAST_KEYS", 0)
+    table = documents(spark, [*odd_rows(), (907, prose(1, 50).upper(), "en", "news")])
+    wanted = bag(judge_documents(table).where("kept"), "doc_id")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        kept = drop_poor_documents(table)
+        plan = plan_of(kept)
+        assert bag(kept, "doc_id") == wanted and wanted[907,] == 2
+    assert plan.count("ArrowEvalPython") == 1 and "LeftAnti" not in plan
+    assert ("Exchange hashpartitioning" in plan) == (broadcast_limit == "-1")
+    assert_keeps_columns(kept, table)
+
+
 def test_the_samples_match_brute_force_and_their_labels(spark, sample_dir):
     found = {row[0]: row for row in rows_of(queries.quality_verdicts(spark, sample_dir))}
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
