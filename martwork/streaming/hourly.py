@@ -6,14 +6,15 @@ has drained the stream, and every row ends up in a total or in a table of its ow
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwork.functions.dates import hour_of, moment
 from martwork.operators.joins import join_on
-from martwork.sources.files import child, no_rows
+from martwork.sources.files import child, materialize, no_rows
 from martwork.sources.versioned import AppendOnlyTable, VersionedTable, months
 from martwork.streaming.sinks import add_to_totals
 from martwork.warehouse.bookkeeping import Mark, load_after
@@ -51,17 +52,31 @@ class HourlyTotals:
         )
 
     def add(self, batch: DataFrame, load_id: str) -> None:
-        """Count or set aside each row of a batch. A replay under the same id changes nothing."""
+        """Count or set aside each row of a batch. A replay under the same id changes nothing.
+
+        The batch is read twice. The first pass picks out the rows to set aside, and notes on its
+        way the newest time and the months to update. The second sums up the other rows.
+        """
         is_late = _is_closed(self._time, self._watermark.read(datetime.min))
         is_undated = F.isnull(self._time)
-        counts = F.count_if(is_late), F.count_if(is_undated)
-        newest, n_late, n_undated = batch.agg(F.max(self._time), *counts).first()
-        if n_late:
-            self.late.append(batch.where(is_late), load_id)
-        if n_undated:
-            self.undated.append(batch.where(is_undated), load_id)
-        add_to_totals(self._timely, self._summed(batch.where(~is_late)), self._keys, load_id)
-        self._newest.advance(newest)
+        shard = replace(self._timely, shard_by=months(self._time)).shard
+        observation = Observation()
+        observed = batch.observe(
+            observation,
+            F.max(self._time).alias("newest"),
+            F.count_if(is_late).alias("n_late"),
+            F.count_if(is_undated).alias("n_undated"),
+            F.collect_set(F.when(~is_late, shard)).alias("shards"),
+        )
+        set_aside = materialize(observed.where(is_late | is_undated))
+        seen = observation.get
+        if seen["n_late"]:
+            self.late.append(set_aside.where(is_late), load_id)
+        if seen["n_undated"]:
+            self.undated.append(set_aside.where(is_undated), load_id)
+        increments = self._summed(batch.where(~is_late))
+        add_to_totals(self._timely, increments, self._keys, load_id, seen["shards"])
+        self._newest.advance(seen["newest"])
 
     def close(self, delay: timedelta) -> None:
         """Move the watermark to ``delay`` before the newest row, and publish the hours it closes."""

@@ -4,7 +4,7 @@ Spark's stateful operators either keep every key in executor state for good, or
 and drop what comes later. These loads use the stored table as their only memory instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,19 @@ def append_unseen(table: AppendOnlyTable, batch: DataFrame, key: str, load_id: s
 
 
 def add_to_totals(
-    totals: VersionedTable, increments: DataFrame, keys: Sequence[str], load_id: str
+    totals: VersionedTable,
+    increments: DataFrame,
+    keys: Sequence[str],
+    load_id: str,
+    touched: Collection[int] | None = None,
 ) -> None:
-    """Add every column but the keys to the stored totals, exactly once per ``load_id``."""
+    """Add every column but the keys to the stored totals, exactly once per ``load_id``.
+
+    A caller that knows the ``touched`` shards saves computing the increments twice.
+    """
 
     def add(stored: DataFrame, more: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
         return stored.unionByName(more).groupBy(*keys).agg(*sums)
 
-    totals.merge(increments, add, load_id)
+    totals.merge(increments, add, load_id, touched)

@@ -1,17 +1,20 @@
 """Streams give the same tables whatever the order of arrival, the batches and the restarts."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martwork.queries import equivalent_sql
+from martwork.sources.files import no_rows
 from martwork.sources.lake import Lake
 from martwork.sources.versioned import IDS_PER_SHARD, AppendOnlyTable, VersionedTable
 from martwork.streaming import matching, orders, payments, shop
+from martwork.streaming.hourly import HourlyTotals
 from martwork.streaming.runner import per_batch, run_streams, stream_table, to_parquet
 from martwork.streaming.sinks import append_unseen
 from tests.support import (
@@ -25,6 +28,8 @@ from tests.support import (
     rows_of,
 )
 
+READINGS = "time timestamp_ntz, kind string, amount long"
+
 
 @pytest.fixture
 def deliver(tmp_path):
@@ -128,6 +133,54 @@ def test_a_backlog_in_many_batches_closes_the_same_hours(
     assert rows_of(hours) == ask_duckdb(awkward_dir, equivalent_sql(orders.stream_closed_hours))[1]
 
 
+@pytest.fixture
+def hours(spark, tmp_path):
+    """Totals of readings in which the hours before noon on 1 March 2025 are closed."""
+    first = frame(spark, READINGS, [(datetime(2025, 3, 1, 13), "a", 1)])
+    measures = {"total": F.col("amount")}
+    totals = HourlyTotals(first, str(tmp_path), "readings", "time", measures, ["kind"])
+    totals.add(first, "first")
+    totals.close(timedelta(hours=1))
+    return totals
+
+
+def test_a_batch_is_read_twice_for_totals_and_set_aside_rows(spark, hours):
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = [(time, "a", 1) for time in (datetime(2025, 3, 2), datetime(2025, 2, 1), None)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), READINGS)
+    hours.add(batch, "second")
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_copies_and_null_values_are_summed_or_set_aside_whole(spark, hours):
+    noon, april = datetime(2025, 3, 1, 12), datetime(2025, 4, 1)
+    late = [(noon - timedelta(microseconds=1), None, 5)] * 2
+    undated = [(None, "", 7), (None, None, None), (None, None, None)]
+    timely = [(noon, None, 2), (noon, None, 2), (april, "a", None)]
+    for _ in range(2):
+        hours.add(frame(spark, READINGS, late + undated + timely), "second")
+    hours.close(timedelta(0))
+    assert (rows_of(hours.late.read()), rows_of(hours.undated.read())) == (late, undated)
+    assert rows_of(hours.account(), "hour_start", "kind", "timely.total", "is_closed") == [
+        (datetime(2025, 3, 1, 11), None, None, True),
+        (noon, None, 4, True),
+        (datetime(2025, 3, 1, 13), "a", 1, True),
+        (april, "a", None, False),
+    ]
+
+
+def test_a_batch_without_timely_rows_rewrites_no_totals(spark, hours, tmp_path):
+    before = data_files(tmp_path)
+    hours.add(no_rows(spark, READINGS), "empty")
+    assert data_files(tmp_path) == before
+    hours.add(frame(spark, READINGS, [(datetime(2025, 3, 1), "a", 1), (None, "a", 1)]), "odd")
+    assert data_files(tmp_path) - before == data_files(tmp_path / "quarantine")
+
+
 def test_an_old_redelivery_opens_only_its_own_shard_of_keys(spark, tmp_path):
     def append(load_id, *keys):
         return rows_of(append_unseen(table, frame(spark, "id long", zip(keys)), "id", load_id))
