@@ -19,6 +19,7 @@ from martwork.sources.journal import Journal
 
 IDS_PER_SHARD = 2**24
 MAX_SHARDS = 4096
+MAX_FOLDERS_PER_SHARD = 16
 
 _SHARD = "shard"
 _MARKER = "_SUCCESS"
@@ -43,7 +44,7 @@ class VersionedTable:
     """A table whose rows are inserted and changed by key, one batch at a time.
 
     Rows are divided into shards, and a merge rewrites only the shards that its batch touches,
-    as ``<path>/<version>/shard=<n>``. It then writes a manifest of the current folder of every
+    as ``<path>/<version>/shard=<n>``. It then writes a manifest of the current folders of every
     shard, so the cost of a read or a merge does not grow with the table's history.
 
     Attributes:
@@ -83,12 +84,15 @@ class VersionedTable:
     def merge(
         self,
         batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         load_id: str = "",
         touched: Collection[int] | None = None,
     ) -> None:
         """Replace the shards that ``batch`` touches by ``combine(their rows, batch)``.
 
+        Without ``combine`` the batch is just added, in new folders beside those of its shards.
+        Only a shard that already has ``MAX_FOLDERS_PER_SHARD`` is then rewritten, as one folder.
+
         A merge with a ``load_id`` happens only once, however often it is called. A caller that
         knows the ``touched`` shards saves a pass over the batch by naming them.
         """
@@ -99,9 +103,13 @@ class VersionedTable:
         if not touched and manifest:
             return
         folders = _folders_by_shard(manifest)
-        kept = [folders[shard] for shard in folders.keys() - set(touched)]
+        rewritten = folders.keys() & set(touched)
+        if combine is None:
+            combine = DataFrame.unionByName
+            rewritten = {n for n in rewritten if len(folders[n]) >= MAX_FOLDERS_PER_SHARD}
+        kept = [folder for shard in folders.keys() - rewritten for folder in folders[shard]]
         if touched:
-            merged = combine(self._read(manifest, touched), batch)
+            merged = combine(self._read(manifest, rewritten), batch)
             kept += self._write(merged, number, len(touched) > _SHARDS_WRITTEN_WITHOUT_SHUFFLE)
         self._commit(number, manifest, kept, load_id)
 
@@ -121,7 +129,7 @@ class VersionedTable:
     def _read(self, manifest: Mapping[str, Any], shards: Collection[int] | None) -> DataFrame:
         folders = _folders_by_shard(manifest)
         wanted = folders.keys() if shards is None else folders.keys() & set(shards)
-        paths = [child(self.path, folders[shard]) for shard in wanted]
+        paths = [child(self.path, folder) for shard in wanted for folder in folders[shard]]
         return _with_defaults(read_folders(self.spark, paths, self.schema), self.defaults)
 
     def _write(self, rows: DataFrame, after: int, rebalance: bool) -> list[str]:
@@ -201,8 +209,11 @@ def _latest_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     return Journal(spark, child(path, _MANIFESTS)).latest()[1]
 
 
-def _folders_by_shard(manifest: Mapping[str, Any]) -> dict[int, str]:
-    return {int(folder.rpartition("=")[2]): folder for folder in manifest.get("folders", ())}
+def _folders_by_shard(manifest: Mapping[str, Any]) -> dict[int, list[str]]:
+    folders: dict[int, list[str]] = {}
+    for folder in manifest.get("folders", ()):
+        folders.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
+    return folders
 
 
 def _with_defaults(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:

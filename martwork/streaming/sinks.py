@@ -6,7 +6,7 @@ and drop what comes later. These loads use the stored table as their only memory
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwork.sources.files import child
@@ -18,12 +18,16 @@ def append_unseen(table: AppendOnlyTable, batch: DataFrame, key: str, load_id: s
 
     Rows with the same key are copies, and the key is a number that is never null. The keys seen
     so far are kept in shards by range, and a batch opens only the shards that its own keys are in.
+    Each load adds files of its own there, so loads outside the batch's span of keys are skipped.
     """
     path = child(table.path, "_seen_keys")
     seen = VersionedTable(table.spark, path, f"{key} bigint", id_ranges(key))
-    unseen = batch.distinct().join(seen.read(seen.shards_of(batch)), key, "left_anti")
+    span = Observation()
+    shards = seen.shards_of(batch.observe(span, F.min(key).alias("low"), F.max(key).alias("high")))
+    known = seen.read(shards).where(F.col(key).between(span.get["low"], span.get["high"]))
+    unseen = batch.distinct().join(known, key, "left_anti")
     appended = table.append(unseen, load_id)
-    seen.merge(appended.select(key), lambda stored, new: stored.union(new), load_id)
+    seen.merge(appended.select(key), load_id=load_id, touched=shards)
     return appended
 
 

@@ -79,6 +79,28 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, table, tmp_path):
     assert table.superseded_folders() == [f"{first}/shard=1"]
 
 
+def test_added_rows_leave_a_shard_alone_until_it_has_too_many_folders(spark, table, tmp_path):
+    def add(version):
+        table.merge(frame(spark, KEYED, [(12, version)]), load_id=f"load{version}")
+
+    before = rows_of(table.read())
+    with patch.object(versioned, "MAX_FOLDERS_PER_SHARD", 3):
+        for version in (2, 3, 2):
+            add(version)
+        assert not table.superseded_folders()
+        assert rows_of(table.read([1])) == [(11, 1), (12, 2), (12, 3)]
+        add(4)
+    assert len(table.superseded_folders()) == 3
+    expected = in_order([*before, (12, 2), (12, 3), (12, 4)])
+    assert rows_of(versioned.read_dataset(spark, str(tmp_path))) == expected
+
+
+def test_a_merge_combines_all_folders_of_a_shard_and_keeps_those_of_others(spark, table):
+    table.merge(frame(spark, KEYED, [(12, 1), (22, 1)]))
+    table.merge(frame(spark, KEYED, [(12, 2)]), by_version)
+    assert rows_of(table.read([1, 2])) == [(11, 1), (12, 2), (21, 1), (22, 1)]
+
+
 def test_an_unfinished_merge_is_invisible_and_can_be_redone(spark, table):
     before, batch = rows_of(table.read()), frame(spark, KEYED, [(1, 2), (21, 2)])
     with stopping_at(Journal, "add"):

@@ -25,6 +25,7 @@ from tests.support import (
     data_files,
     frame,
     order_change,
+    plan_of,
     rows_of,
 )
 
@@ -193,6 +194,39 @@ def test_an_old_redelivery_opens_only_its_own_shard_of_keys(spark, tmp_path):
     assert append("second", 1, 3 * IDS_PER_SHARD) == [(3 * IDS_PER_SHARD,)]
 
 
+def test_new_keys_are_stored_without_rewriting_those_seen_before(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), "id long")
+    for number, keys in enumerate([(1, 2), (2, 3), (1,), (4,)]):
+        append_unseen(table, frame(spark, "id long", zip(keys)), "id", f"batch{number}")
+    ever_written = spark.read.parquet(*map(str, data_files(tmp_path / "_seen_keys")))
+    assert rows_of(ever_written) == [(1,), (2,), (3,), (4,)]
+
+
+def test_only_seen_keys_within_the_span_of_a_batch_are_read(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), "id long")
+    append_unseen(table, spark.range(6), "id", "first")
+    write = AppendOnlyTable.append
+    with patch.object(AppendOnlyTable, "append", autospec=True, side_effect=write) as append:
+        assert rows_of(append_unseen(table, spark.range(5, 8), "id", "second")) == [(6,), (7,)]
+    _, unseen, _ = append.call_args.args
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in plan_of(unseen)
+
+
+def test_odd_keys_and_empty_batches_are_appended_or_dropped_whole(spark, tmp_path):
+    def append(load_id, *rows):
+        batch = frame(spark, table.schema, rows) if rows else no_rows(spark, table.schema)
+        return rows_of(append_unseen(table, batch, "id", load_id))
+
+    table = AppendOnlyTable(spark, str(tmp_path), "id long, text string")
+    rows = [(-(2**63), ""), (1, "a"), (1, None), (2**63 - 1, "b"), (None, None)]
+    assert append("none-yet") == []
+    assert append("first", *rows, *rows) == rows
+    assert append("none-more") == []
+    assert append("second", *rows, (1, "c"), (2, "d")) == [(2, "d"), (None, None)]
+    assert append("third", (2, "d")) == []
+    assert append("fourth", (None, "e")) == [(None, "e")]
+
+
 def test_payments_find_their_orders_in_any_order_of_arrival(
     spark, awkward_rows, awkward_dir, tmp_path, deliver
 ):
