@@ -61,6 +61,14 @@ def test_latest_row_is_taken_whole_and_before_the_shuffle(spark):
     assert rows_of(latest) == [(1, 2, None, 3)]
 
 
+@pytest.mark.parametrize(("ids", "counts"), [([1, 1, 2, None, None], (5, 2, 2)), ([], (0, 0, 0))])
+def test_keys_that_identify_rows_are_shuffled_once_and_alone(spark, ids, counts):
+    rows = frame(spark, "id long, value long", zip(ids, ids, strict=True))
+    copies = dedup.count_copies(rows, ["id"], keys_identify_rows=True)
+    assert plan_of(copies).count("hashpartitioning") <= 1 and "value#" not in plan_of(copies)
+    assert rows_of(copies) == rows_of(dedup.count_copies(rows, ["id"])) == [counts]
+
+
 def test_every_row_is_either_good_or_bad(scores):
     rules = {
         "no_team": F.isnull("team"),
