@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martwork.operators import changes, dedup, dimensions, profiling, quality, ranking
+from martwork.operators import changes, dedup, dimensions, profiling, quality, ranking, skew
 from martwork.operators.ordering import asc, desc
 from tests.support import frame, in_order, plan_of, rows_of
 
@@ -69,6 +69,52 @@ def test_keys_that_identify_rows_are_shuffled_once_and_alone(spark, ids, counts)
     assert rows_of(copies) == rows_of(dedup.count_copies(rows, ["id"])) == [counts]
 
 
+def keyed_values(spark, key, value):
+    """30,000 rows whose two columns are SQL expressions of their ``id``."""
+    return spark.range(0, 30_000, 1, 4).selectExpr(f"{key} AS key", f"{value} AS value")
+
+
+def test_copies_are_counted_with_one_shuffle_of_the_rows(spark):
+    copies = dedup.count_copies(keyed_values(spark, "id % 20000", "id div 25000"), ["key"])
+    assert plan_of(copies).count("hashpartitioning") == 1
+    assert rows_of(copies) == [(30_000, 5_000, 10_000)]
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+@pytest.mark.parametrize(("value", "whole_row_copies"), [("id", 0), ("id % 5", 5_999)])
+def test_copies_of_a_hot_key_are_counted(spark, hot_key, value, whole_row_copies):
+    rows = keyed_values(spark, f"if(id % 5 = 0, {hot_key}, id)", value)
+    assert rows_of(dedup.count_copies(rows, ["key"])) == [(30_000, whole_row_copies, 5_999)]
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_is_crowded_and_takes_few_other_rows_with_it(spark, hot_key):
+    rows = keyed_values(spark, f"if(id % 5 = 0, {hot_key}, id)", "id % 5")
+    crowded = rows.where(skew.in_crowded_bucket(rows, ["key"]))
+    assert crowded.where("value = 0").count() == 6_000 and crowded.count() < 6_500
+
+
+def test_keys_that_all_repeat_often_are_all_crowded(spark):
+    rows = keyed_values(spark, "id div 20", "1")
+    assert rows.where(~skew.in_crowded_bucket(rows, ["key"])).isEmpty()
+
+
+@pytest.mark.parametrize("n_others", [0, 30_000])
+def test_copies_are_counted_with_equal_nulls_and_exact_texts(spark, n_others):
+    keys = [(None, None), (None, ""), (-1, None), (-1, "a"), (-1, "A"), (-1, "a ")]
+    values = [None, None, 0.0, -0.0, float("nan"), float("nan"), 1.0]
+    odd = [(*key, value) for key in keys for value in values]
+    others = spark.range(n_others).selectExpr("id", "'a'", "1D")
+    rows = frame(spark, "id long, text string, value double", odd).union(others)
+    assert rows_of(dedup.count_copies(rows, ["id", "text"])) == [(n_others + 42, 18, 36)]
+    assert rows_of(dedup.count_copies(rows, rows.columns)) == [(n_others + 42, 18, 18)]
+
+
+def test_copies_are_counted_in_columns_without_an_order(spark):
+    rows = keyed_values(spark, "id % 20000", "map('n', id div 25000)")
+    assert rows_of(dedup.count_copies(rows, ["key"])) == [(30_000, 5_000, 10_000)]
+
+
 def test_every_row_is_either_good_or_bad(scores):
     rules = {
         "no_team": F.isnull("team"),
